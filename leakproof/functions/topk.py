@@ -45,5 +45,5 @@ def sorted_rank(df: DataFrame, order: list[str], rank_col: str = "rank", partiti
         F.sum("__c").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     ).alias("__off"))
     within = Window.partitionBy("__pid").orderBy(*order)
-    ranked = ranged.withColumn("__r", F.row_number().over(within)).join(F.broadcast(offsets), "__pid")
-    return ranked.withColumn(rank_col, (F.col("__r") + F.col("__off")).cast("int")).drop("__pid", "__r", "__off")
+    ranked = ranged.withColumn("__within", F.row_number().over(within)).join(F.broadcast(offsets), "__pid")
+    return ranked.withColumn(rank_col, (F.col("__within") + F.col("__off")).cast("int")).drop("__pid", "__within", "__off")

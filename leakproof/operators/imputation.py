@@ -59,8 +59,10 @@ def impute_report(prepared: DataFrame) -> DataFrame:
     return row.select(F.inline(F.array(
         F.struct(F.lit("point_group").alias("column_name"), F.col("pg").alias("n_filled"),
                  F.lit(None).cast("bigint").alias("n_positive"), F.lit(False).alias("created")),
-        F.struct(F.lit("topology"), F.col("topo"), F.lit(None).cast("bigint"), F.lit(False)),
-        F.struct(F.lit("topology_missing"), F.col("flag"), F.col("pos"), F.lit(False)),
+        F.struct(F.lit("topology").alias("column_name"), F.col("topo").alias("n_filled"),
+                 F.lit(None).cast("bigint").alias("n_positive"), F.lit(False).alias("created")),
+        F.struct(F.lit("topology_missing").alias("column_name"), F.col("flag").alias("n_filled"),
+                 F.col("pos").alias("n_positive"), F.lit(False).alias("created")),
     )))
 
 
@@ -112,6 +114,6 @@ def missing_policy_summary(raw: DataFrame) -> DataFrame:
     pct = lambda c: F.round(F.try_divide(F.lit(100.0) * F.col(c), F.col("full")), 2)
     return row.select(F.inline(F.array(
         F.struct(F.lit("strict").alias("policy"), F.col("strict").alias("rows"), pct("strict").alias("retained_pct")),
-        F.struct(F.lit("main"), F.col("main"), pct("main")),
-        F.struct(F.lit("full"), F.col("full"), pct("full")),
+        F.struct(F.lit("main").alias("policy"), F.col("main").alias("rows"), pct("main").alias("retained_pct")),
+        F.struct(F.lit("full").alias("policy"), F.col("full").alias("rows"), pct("full").alias("retained_pct")),
     )))

@@ -105,8 +105,8 @@ def complete_cases(renamed: DataFrame) -> DataFrame:
                       F.count_if(~miss(inputs + TARGETS)).alias("a"), F.count(F.lit(1)).alias("n"))
     return _stack(row, [
         F.struct(F.lit("inputs").alias("column_set"), F.col("i").alias("n_complete"), F.col("n").alias("n_rows")),
-        F.struct(F.lit("targets"), F.col("t"), F.col("n")),
-        F.struct(F.lit("all"), F.col("a"), F.col("n")),
+        F.struct(F.lit("targets").alias("column_set"), F.col("t").alias("n_complete"), F.col("n").alias("n_rows")),
+        F.struct(F.lit("all").alias("column_set"), F.col("a").alias("n_complete"), F.col("n").alias("n_rows")),
     ])
 
 
@@ -114,7 +114,8 @@ def token_length_profile(prepared: DataFrame) -> DataFrame:
     """count, mean, std, min, percentiles and max of token-list lengths per side."""
     long = prepared.select(F.explode(F.array(
         F.struct(F.lit("node").alias("side"), F.when(F.col("node_tokens").isNotNull(), F.size("node_tokens")).alias("len")),
-        F.struct(F.lit("linker"), F.when(F.col("linker_tokens").isNotNull(), F.size("linker_tokens"))),
+        F.struct(F.lit("linker").alias("side"),
+                 F.when(F.col("linker_tokens").isNotNull(), F.size("linker_tokens")).alias("len")),
     )).alias("__u")).select("__u.side", F.col("__u.len").cast("double").alias("len"))
     basic = long.groupBy("side").agg(F.count("len").alias("count"), F.avg("len").alias("mean"),
                                      F.stddev_samp("len").alias("std"), F.min("len").alias("min"),
