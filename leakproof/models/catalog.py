@@ -6,8 +6,11 @@ by the population std, ``"centre"`` = centre then divide) and a fit function
 ``prediction``.  ``stats`` holds the fitting rows' count, target mean and
 sample std, which several parameter conversions need.
 
-Parameter conversions to Spark ML's objective (labels are standardised
-internally by ``LinearRegression``):
+Linear least-squares models are solved exactly from one distributed Gram
+pass (``custom.ols``, ``ridge_exact``, ``lasso_exact``, ``elastic_net_exact``);
+the Spark ML ``LinearRegression`` equivalents below are kept for pipelines that
+must be saved with Spark ML persistence.  Their parameter conversions to Spark
+ML's objective (labels are standardised internally by ``LinearRegression``):
 
 * ridge ``alpha``: ``regParam = alpha / n * s_y``, elastic-net mixing 0;
 * lasso ``alpha``: ``regParam = alpha``, mixing 1;
@@ -200,19 +203,19 @@ class MeanOfModels(Transformer):
 
 
 def voting(train, label, st, features="scaled"):
-    members = [ridge(train, label, st, features), random_forest(train, label, st, features, trees=60),
+    members = [custom.ridge_exact(train, label, st, features), random_forest(train, label, st, features, trees=60),
                gradient_boosting(train, label, st, features, iters=100, step=0.1, depth=3)]
     return MeanOfModels(members)
 
 
 CATALOG: dict[str, ModelSpec] = {
     "dummy_mean": ModelSpec("dummy_mean", None, dummy_mean),
-    "linear_regression": ModelSpec("linear_regression", None, linear_regression),
-    "ridge": ModelSpec("ridge", "plain", ridge),
-    "lasso": ModelSpec("lasso", "plain", lasso),
-    "elastic_net": ModelSpec("elastic_net", "plain", elastic_net),
+    "linear_regression": ModelSpec("linear_regression", None, custom.ols),
+    "ridge": ModelSpec("ridge", "plain", custom.ridge_exact),
+    "lasso": ModelSpec("lasso", "plain", custom.lasso_exact),
+    "elastic_net": ModelSpec("elastic_net", "plain", custom.elastic_net_exact),
     "bayesian_ridge": ModelSpec("bayesian_ridge", "centre", custom.bayesian_ridge),
-    "huber_regressor": ModelSpec("huber_regressor", "centre", huber),
+    "huber_regressor": ModelSpec("huber_regressor", "centre", custom.huber_exact),
     "sgd_regressor": ModelSpec("sgd_regressor", "plain", custom.sgd_regressor),
     "passive_aggressive_regressor": ModelSpec("passive_aggressive_regressor", "plain", custom.passive_aggressive),
     "kneighbors_regressor": ModelSpec("kneighbors_regressor", "plain", custom.knn),

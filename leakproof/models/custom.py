@@ -433,7 +433,7 @@ def stacking(train, label, st, features="scaled", folds=3, alpha=1.0):
 
     def members(df):
         s = C.fit_stats(df, label)
-        return [C.ridge(df, label, s, features), C.extra_trees(df, label, s, features, trees=40),
+        return [ridge_exact(df, label, s, features), C.extra_trees(df, label, s, features, trees=40),
                 C.gradient_boosting(df, label, s, features, iters=100, step=0.1, depth=3)]
 
     assigned = train.join(kfold_assign(train.select("material_id"), folds), "material_id")
@@ -463,3 +463,100 @@ class StackedModel(Transformer):
         for c, wt in zip(cols, self.w):
             pred = pred + F.col(c) * F.lit(float(wt))
         return out.withColumn("prediction", pred).drop(*cols)
+
+
+# ---------------------------------------------------- exact linear solvers
+
+def ols(train, label, st, features="features"):
+    """Least squares with intercept; the minimum-norm minimiser where X'X is singular."""
+    g = centred_gram(train, features, label)
+    ev, V = np.linalg.eigh(g.xtx)
+    keep = ev > ev.max(initial=0.0) * 1e-12
+    w = V[:, keep] @ ((V[:, keep].T @ g.xty) / ev[keep])
+    return LinearScorer(w, g.y_mean - g.x_mean @ w, features)
+
+
+def ridge_exact(train, label, st, features="scaled", alpha=1.0):
+    """argmin ||y - Xw - b||^2 + alpha ||w||^2 by a direct solve on the centred Gram matrix."""
+    w, b = _ridge_closed_form(train, features, label, alpha)
+    return LinearScorer(w, b, features)
+
+
+def coordinate_descent(g, l1: float, l2: float, max_iter: int = 50000, tol: float = 1e-10) -> np.ndarray:
+    """argmin (1/2n) RSS + l1 |w|_1 + (l2/2) |w|^2 on centred data.
+
+    Accelerated proximal gradient (FISTA with adaptive restart) on the p x p
+    Gram matrix: every step is one vectorised matrix-vector product, so the
+    cost does not depend on the number of rows.  The objective is convex, so
+    the minimiser (and for lasso with p > n, the fitted values) is the one any
+    exact solver reaches.
+    """
+    n = float(g.n)
+    A = g.xtx / n
+    c = g.xty / n
+    L = float(np.linalg.eigvalsh(A).max(initial=0.0)) + l2
+    if L <= 0:
+        return np.zeros_like(c)
+    w = np.zeros_like(c)
+    z = w.copy()
+    t = 1.0
+    for _ in range(max_iter):
+        grad = A @ z - c + l2 * z
+        u = z - grad / L
+        new = np.sign(u) * np.maximum(np.abs(u) - l1 / L, 0.0)
+        if (z - new) @ (new - w) > 0:  # momentum points uphill: restart
+            t = 1.0
+        t_next = (1.0 + np.sqrt(1.0 + 4.0 * t * t)) / 2.0
+        z = new + ((t - 1.0) / t_next) * (new - w)
+        delta = np.abs(new - w).max(initial=0.0)
+        w, t = new, t_next
+        if delta <= tol * max(np.abs(w).max(initial=0.0), 1e-12):
+            break
+    return w
+
+
+def lasso_exact(train, label, st, features="scaled", alpha=0.001):
+    g = centred_gram(train, features, label)
+    w = coordinate_descent(g, alpha, 0.0)
+    return LinearScorer(w, g.y_mean - g.x_mean @ w, features)
+
+
+def elastic_net_exact(train, label, st, features="scaled", alpha=0.001, l1_ratio=0.5):
+    g = centred_gram(train, features, label)
+    w = coordinate_descent(g, alpha * l1_ratio, alpha * (1 - l1_ratio))
+    return LinearScorer(w, g.y_mean - g.x_mean @ w, features)
+
+
+def _huber_terms(eps: float):
+    """Per-row part of sum_i (s + H(r_i/s) s) with s = exp(log_s), and its gradient in (w, b, log_s)."""
+    def loss_grad(X, y, params):
+        w, b, s = params[:-2], params[-2], np.exp(params[-1])
+        r = X @ w + b - y
+        z = np.abs(r) / s
+        inner = z <= eps
+        lo = np.where(inner, s + r * r / s, s + 2 * eps * np.abs(r) - eps * eps * s)
+        dr = np.where(inner, 2 * r / s, 2 * eps * np.sign(r))
+        ds = np.where(inner, 1 - (r / s) ** 2, 1 - eps * eps)
+        g = np.concatenate([X.T @ dr, [dr.sum(), (ds * s).sum()]])
+        return float(lo.sum()), g
+    return loss_grad
+
+
+def huber_exact(train, label, st, features="scaled", alpha=1e-4, epsilon=1.35):
+    """sum_i (s + H(r_i/s) s) + alpha |w|^2, jointly in weights, intercept and scale (L-BFGS)."""
+    data = train.select(vector_to_array(F.col(features)).alias("__x"), F.col(label).cast("double").alias("__y"))
+    p = _n_features(train, features)
+    loss_grad = _huber_terms(epsilon)
+
+    def fun(params):
+        lo, g = gradient_sum(data, p, loss_grad, params)
+        w = params[:-2]
+        g = g.copy()
+        g[:-2] += 2 * alpha * w
+        return lo + alpha * float(w @ w), g
+
+    x0 = np.zeros(p + 2)
+    x0[-2] = st.mean
+    x0[-1] = np.log(max(st.std, 1e-6))
+    params, _, _ = lbfgs(fun, x0, max_iter=500, tol=1e-9)
+    return LinearScorer(params[:-2], params[-2], features)
