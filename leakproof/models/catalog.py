@@ -46,6 +46,9 @@ from leakproof.models import custom
 
 SEED = 42
 MAX_TREE_DEPTH = 30  # MLlib's limit
+# Per-task buffer for split statistics.  It only sets how many nodes one pass
+# grows, not the trees, and keeps concurrent fits within an executor's heap.
+TREE_BUFFER_MB = 64
 
 
 @dataclass
@@ -119,7 +122,7 @@ def poisson(train, label, st, features="scaled", alpha=1.0):
 
 def _tree(features, label, depth, leaf=1, seed=SEED):
     return DecisionTreeRegressor(featuresCol=features, labelCol=label, maxDepth=min(depth, MAX_TREE_DEPTH),
-                                 minInstancesPerNode=leaf, seed=seed)
+                                 minInstancesPerNode=leaf, seed=seed, maxMemoryInMB=TREE_BUFFER_MB)
 
 
 def decision_tree(train, label, st, features="features"):
@@ -129,7 +132,7 @@ def decision_tree(train, label, st, features="features"):
 def _forest(features, label, trees, depth=MAX_TREE_DEPTH, leaf=1, subset="all", bootstrap=True, rate=1.0):
     return RandomForestRegressor(featuresCol=features, labelCol=label, numTrees=trees, maxDepth=min(depth, MAX_TREE_DEPTH),
                                  minInstancesPerNode=leaf, featureSubsetStrategy=subset, bootstrap=bootstrap,
-                                 subsamplingRate=rate, seed=SEED)
+                                 subsamplingRate=rate, seed=SEED, maxMemoryInMB=TREE_BUFFER_MB)
 
 
 def extra_tree(train, label, st, features="features"):
@@ -150,7 +153,7 @@ def bagging(train, label, st, features="features"):
 
 def _gbt(features, label, iters, step, depth, rate=1.0, subset="all", bins=32):
     return GBTRegressor(featuresCol=features, labelCol=label, maxIter=iters, stepSize=step, maxDepth=depth,
-                        subsamplingRate=rate, featureSubsetStrategy=subset, maxBins=bins, seed=SEED)
+                        subsamplingRate=rate, featureSubsetStrategy=subset, maxBins=bins, seed=SEED, maxMemoryInMB=TREE_BUFFER_MB)
 
 
 class MeanStartGBT(Transformer):
