@@ -72,3 +72,44 @@ def winner_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     # At most one winner per target: a handful of rows, safe to broadcast.
     return _pred(spark, data_dir).join(F.broadcast(winners), ["target", "model"], "left_semi") \
         .select("stage", "target", "model", "role", "material_id", "y_true", "y_pred")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# metric jobs return; the tests compare the Spark jobs with it.
+REGRESSION_METRICS_SQL = """
+WITH p AS (
+  SELECT *, (y_pred IS NOT NULL AND NOT isnan(y_pred)) AS ok FROM prediction_rows
+), v AS (
+  SELECT stage, target, model, fold, role, train_fraction, ok,
+         CASE WHEN ok THEN y_pred - y_true END AS e,
+         CASE WHEN ok THEN y_true END AS y,
+         avg(CASE WHEN ok THEN y_true END)
+           OVER (PARTITION BY stage, target, model, fold, role, train_fraction) AS ybar
+  FROM p
+)
+SELECT stage, target, model, fold, role, train_fraction,
+       count(*) FILTER (WHERE ok) AS n,
+       count(*) FILTER (WHERE NOT ok) AS n_dropped,
+       avg(abs(e)) AS mae,
+       sqrt(avg(e * e)) AS rmse,
+       CASE WHEN sum((y - ybar) * (y - ybar)) > 0
+            THEN 1 - sum(e * e) / sum((y - ybar) * (y - ybar)) END AS r2,
+       median(abs(e)) AS median_absolute_error
+FROM v
+GROUP BY stage, target, model, fold, role, train_fraction
+"""
+
+CV_SUMMARY_SQL = f"""
+WITH m AS ({REGRESSION_METRICS_SQL})
+SELECT stage, target, model, role,
+       CAST(count(DISTINCT fold) AS INTEGER) AS fold_count,
+       avg(rmse) AS rmse_mean,
+       CASE WHEN count(rmse) = 1 THEN 0.0 ELSE stddev_samp(rmse) END AS rmse_std,
+       avg(r2) AS r2_mean,
+       CASE WHEN count(r2) = 1 THEN 0.0 ELSE stddev_samp(r2) END AS r2_std,
+       avg(mae) AS mae_mean,
+       CASE WHEN count(mae) = 1 THEN 0.0 ELSE stddev_samp(mae) END AS mae_std
+FROM m
+WHERE stage IN ('kfold', 'groupkfold')
+GROUP BY stage, target, model, role
+"""

@@ -175,3 +175,26 @@ def failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def relaxed_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten materials by id that needed the relaxed grammar."""
     return TK.relaxed_examples(prepared(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the prepared-table checks; the tests compare the jobs with it.
+CHECK_DUPLICATE_IDS_SQL = """
+SELECT material_id, count(*) AS n_rows, count(DISTINCT m) AS n_distinct_rows
+FROM material_prepared AS m
+GROUP BY material_id
+HAVING count(*) > 1
+"""
+
+CHECK_TARGET_NULLS_SQL = """
+WITH u AS (
+  SELECT material_id, 'density' AS target, density AS v FROM material_prepared
+  UNION ALL SELECT material_id, 'pld', pld FROM material_prepared
+  UNION ALL SELECT material_id, 'lcd', lcd FROM material_prepared
+)
+SELECT target,
+       count(*) FILTER (WHERE v IS NULL OR isnan(v)) AS n_null,
+       coalesce(list_slice(list_sort(list_distinct(
+         list(material_id) FILTER (WHERE v IS NULL OR isnan(v)))), 1, 10), []) AS example_ids
+FROM u
+GROUP BY target
+"""

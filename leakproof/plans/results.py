@@ -142,3 +142,14 @@ def scan_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_path(spark, "scan_result_table")
     write_results_csv(res, out)
     return read_results_csv(spark, out, res.schema)
+
+
+# Reference SQL (DuckDB) for failure_summary; the tests compare the job with it.
+FAILURE_SUMMARY_SQL = """
+SELECT stage, model, exception_type, count(*) AS n_failures,
+       arg_max(message, struct_pack(t := recorded_at, r := run_id)) AS last_message,
+       min(recorded_at) AS first_at, max(recorded_at) AS last_at
+FROM run_results
+WHERE message IS NOT NULL
+GROUP BY stage, model, exception_type
+"""

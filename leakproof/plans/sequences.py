@@ -80,3 +80,14 @@ def sequence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(
         "material_id", "split", "node_ids", "node_mask", "linker_ids", "linker_mask", "point_group_id",
         "topology_id", "topology_missing", "density", "pld", "lcd")
+
+
+# Reference SQL (DuckDB) for token_counts; the tests compare the job with it.
+TOKEN_COUNTS_SQL = """
+SELECT side, token, count(*) AS n FROM (
+  SELECT 'node' AS side, unnest(node_tokens) AS token FROM material_prepared
+  UNION ALL
+  SELECT 'linker' AS side, unnest(linker_tokens) AS token FROM material_prepared
+) WHERE token IS NOT NULL
+GROUP BY side, token
+"""
