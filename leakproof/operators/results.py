@@ -7,7 +7,7 @@ catalog's models, so they never grow with the predictions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leakproof.functions.best_row import RUN_IDENTITY, keep_best
@@ -159,14 +159,19 @@ def final_test_report(results: DataFrame) -> DataFrame:
                     (F.col("test_r2") - cv_r2).alias("r2_diff"))
 
 
-def check_result_compat(results: DataFrame, dataset_hash: str | None, split_hash: str | None) -> DataFrame:
-    """First failing reason per row: dataset_hash, split_hash or identity."""
+def compat_reason(dataset_hash: str | None, split_hash: str | None) -> Column:
+    """First failing reason of a result row (dataset_hash, split_hash or identity), null when it may merge."""
     bad_ds = F.col("dataset_hash").isNull() | (F.col("dataset_hash") != F.lit(dataset_hash)) \
         if dataset_hash is not None else F.lit(True)
     bad_sp = F.col("split_hash").isNull() | (F.col("split_hash") != F.lit(split_hash)) \
         if split_hash is not None else F.lit(True)
     bad_id = F.col("stage").isNull() | F.col("target").isNull() | F.col("model").isNull()
-    reason = F.when(bad_ds, "dataset_hash").when(bad_sp, "split_hash").when(bad_id, "identity")
+    return F.when(bad_ds, "dataset_hash").when(bad_sp, "split_hash").when(bad_id, "identity")
+
+
+def check_result_compat(results: DataFrame, dataset_hash: str | None, split_hash: str | None) -> DataFrame:
+    """First failing reason per row: dataset_hash, split_hash or identity."""
+    reason = compat_reason(dataset_hash, split_hash)
     return results.select("run_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
