@@ -127,7 +127,11 @@ class KernelFeatures(Transformer):
             Z = np.exp(-gamma * _sq_dist(X, L)) @ M
             return pd.Series(list(Z))
 
-        return df.withColumn(self.output, array_to_vector(kernel(vector_to_array(F.col(self.features)))))
+        from pyspark.ml.feature import VectorSizeHint
+
+        out = df.withColumn(self.output, array_to_vector(kernel(vector_to_array(F.col(self.features)))))
+        # The UDF's vectors carry no size metadata; later assemblers need it.
+        return VectorSizeHint(inputCol=self.output, size=int(M.shape[1]), handleInvalid="error").transform(out)
 
 
 def _sq_dist(A: np.ndarray, B: np.ndarray) -> np.ndarray:
