@@ -16,6 +16,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml import Transformer
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Correlation, Summarizer
@@ -52,22 +54,29 @@ def centred_gram(df: DataFrame, features: str, label: str) -> Gram:
     return Gram(n=n, x_mean=mean[:p], y_mean=float(mean[p]), xtx=cov[:p, :p], xty=cov[:p, p], yty=float(cov[p, p]))
 
 
-class LinearScorer(Transformer):
-    """prediction = intercept + features . weights, evaluated in the JVM."""
+class LinearScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """prediction = intercept + features . weights, evaluated in the JVM.
 
-    def __init__(self, weights: np.ndarray, intercept: float, features: str = "features",
+    Weights and intercept are ML params, so a pipeline ending in this stage
+    saves and loads with Spark ML persistence.
+    """
+
+    weights = Param(Params._dummy(), "weights", "coefficients in feature order", TypeConverters.toListFloat)
+    intercept = Param(Params._dummy(), "intercept", "constant term", TypeConverters.toFloat)
+    features = Param(Params._dummy(), "features", "input vector column", TypeConverters.toString)
+    output = Param(Params._dummy(), "output", "prediction column", TypeConverters.toString)
+
+    def __init__(self, weights=None, intercept: float = 0.0, features: str = "features",
                  output: str = "prediction"):
         super().__init__()
-        self.weights = np.asarray(weights, dtype=float)
-        self.intercept = float(intercept)
-        self.features = features
-        self.output = output
+        w = [] if weights is None else [float(v) for v in np.asarray(weights, dtype=float)]
+        self._set(weights=w, intercept=float(intercept), features=features, output=output)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        w = F.array(*[F.lit(float(v)) for v in self.weights])
-        x = vector_to_array(F.col(self.features))
+        w = F.array(*[F.lit(float(v)) for v in self.getOrDefault(self.weights)])
+        x = vector_to_array(F.col(self.getOrDefault(self.features)))
         dot = F.aggregate(F.zip_with(x, w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-        return df.withColumn(self.output, F.lit(self.intercept) + dot)
+        return df.withColumn(self.getOrDefault(self.output), F.lit(self.getOrDefault(self.intercept)) + dot)
 
 
 def dense_batches(df: DataFrame, features: str, label: str | None):
