@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
@@ -42,7 +42,9 @@ def centred_gram(df: DataFrame, features: str, label: str) -> Gram:
     p = df.select(F.col(features)).first()[0].size
     if p + 1 > MAX_GRAM_FEATURES:
         raise ValueError(f"{p} features exceed the dense Gram limit of {MAX_GRAM_FEATURES}")
-    both = VectorAssembler(inputCols=[features, label], outputCol="__xy", handleInvalid="keep").transform(df)
+    # Vectors from outside an ML stage carry no size metadata; the assembler needs it.
+    sized = VectorSizeHint(inputCol=features, size=int(p), handleInvalid="error").transform(df)
+    both = VectorAssembler(inputCols=[features, label], outputCol="__xy", handleInvalid="keep").transform(sized)
     stats = both.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("__xy")).alias("s")) \
         .select("s.mean", "s.variance", "s.count").first()
     n = int(stats["count"])
