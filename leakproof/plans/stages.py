@@ -8,6 +8,11 @@ reuse them.  Runs already completed for the current dataset and model
 configuration hashes are skipped; a fit that fails becomes a result row with
 its message and null metrics.
 
+``run_kfold_stage``: five folds over the train rows; for each fold the
+feature steps are refitted on the other folds, every pending run is fitted
+there and scores both sides, and the result row holds fold means and sample
+standard deviations of every metric.
+
 Prediction rows are written to the shared folder first, and every metric is
 computed from those written rows with the same aggregates as
 ``regression_metrics``, so result rows always agree with the stored
@@ -26,6 +31,7 @@ from leakproof.models import catalog as C
 from leakproof.operators import metrics as M
 from leakproof.operators import results as R
 from leakproof.operators.imputation import TARGETS
+from leakproof.operators.splits import kfold_assign
 from leakproof.plans.modeling import FeatureSet
 from leakproof.plans.quality import materialized_benchmark
 from leakproof.session import cut_lineage, fresh_path
@@ -63,8 +69,9 @@ def _fit_one(fs: FeatureSet, name: str, target: str) -> tuple[DataFrame | None,
         data = fs.with_scaling(spec.scaling).filter(F.col(target).isNotNull() & ~F.isnan(F.col(target)))
         model = C.fit(name, data.filter("__fit"), target)
         seconds = time.perf_counter() - start
+        role = F.when(F.col("__fit"), F.lit("train")).otherwise(F.lit("validation"))
         scored = model.transform(data).select(
-            F.col("split").alias("role"), "material_id", F.col(target).alias("y_true"),
+            role.alias("role"), "material_id", F.col(target).alias("y_true"),
             F.col("prediction").cast("double").alias("y_pred"))
         return cut_lineage(scored), seconds, None
     except Exception as exc:  # a failed fit is recorded, not raised
@@ -130,3 +137,88 @@ def run_holdout_stage(spark: SparkSession, data_dir: str, models=None, targets=N
     result.join(cfg, "model", "left").withColumn("dataset_hash", F.lit(dataset_hash)) \
         .withColumn("recorded_at", now).write.mode("append").parquet(f"{out}/store")
     return spark.read.parquet(f"{out}/store").select(*RESULT_COLUMNS)
+
+
+CV_FOLDS = 5
+
+
+def _fold_std(c: str):
+    return F.when(F.count(c) == 1, F.lit(0.0)).otherwise(F.stddev_samp(c))
+
+
+def cv_stage_metrics(pred: DataFrame) -> DataFrame:
+    """Per (stage, target, model): fold count and fold mean and sample std of every metric and side."""
+    base = M.regression_metrics(pred)
+    norm = M.normalized_rmse(pred).select(*[F.col(k).alias(f"__n_{k}") for k in M.RUN_KEYS], "normalized_rmse")
+    both = base.join(norm, [F.col(k).eqNullSafe(F.col(f"__n_{k}")) for k in M.RUN_KEYS], "left")
+    per_fold = both.groupBy("stage", "target", "model", "fold").agg(
+        *[F.max(F.when(F.col("role") == side, F.col(m))).alias(f"{side}_{m}")
+          for side in ("train", "validation") for m in METRICS])
+    aggs = [F.countDistinct("fold").cast("int").alias("fold_count")]
+    for side in ("train", "validation"):
+        for m in METRICS:
+            aggs += [F.avg(f"{side}_{m}").alias(f"cv_{side}_{m}_mean"), _fold_std(f"{side}_{m}").alias(f"cv_{side}_{m}_std")]
+    return per_fold.groupBy("stage", "target", "model").agg(*aggs)
+
+
+CV_RESULT_COLUMNS = (
+    ["stage", "target", "model", "fold_count"]
+    + [f"cv_{side}_{m}_{a}" for side in ("train", "validation") for m in METRICS for a in ("mean", "std")]
+    + ["convergence_warnings", "training_seconds", "message"]
+)
+
+
+def run_kfold_stage(spark: SparkSession, data_dir: str, models=None, targets=None, k: int = CV_FOLDS) -> DataFrame:
+    """Five-fold cross-validation on train rows; features refitted per fold; one result row per run."""
+    stage = "kfold"
+    targets = list(targets or TARGETS)
+    runs, dataset_hash, config_hashes = _planned_runs(spark, data_dir, stage, models, targets)
+    out = fresh_path(spark, "run_kfold_stage")
+    train = materialized_benchmark(spark, data_dir).filter(F.col("split") == "train")
+    folded = cut_lineage(train.join(kfold_assign(train, k=k), "material_id"))
+    folds = [r["fold"] for r in folded.select("fold").distinct().orderBy("fold").collect()]
+    seconds: dict[tuple[str, str], float] = {}
+    messages: dict[tuple[str, str], str] = {}
+    now = F.current_timestamp()
+    for fold in folds:
+        fs = FeatureSet(folded, F.col("fold") != fold)
+
+        def one(run, fs=fs):
+            target, name = run
+            scored, secs, message = _fit_one(fs, name, target)
+            return target, name, scored, secs, message
+
+        with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+            for target, name, scored, secs, message in pool.map(one, runs):
+                seconds[(target, name)] = seconds.get((target, name), 0.0) + secs
+                if message is not None:
+                    messages.setdefault((target, name), message)
+                if scored is not None:
+                    scored.select(F.lit(stage).alias("stage"), F.lit(target).alias("target"), F.lit(name).alias("model"),
+                                  F.lit(int(fold)).alias("fold"), "role",
+                                  F.lit(None).cast("double").alias("train_fraction"), "material_id", "y_true", "y_pred",
+                                  F.lit(dataset_hash).alias("dataset_hash"), now.alias("scored_at")) \
+                        .write.mode("append").parquet(f"{out}/predictions")
+    schema = "stage string, target string, model string, training_seconds double, message string"
+    runs_df = spark.createDataFrame([(stage, t, m, float(seconds.get((t, m), 0.0)), messages.get((t, m)))
+                                     for t, m in runs], schema)
+    ok_runs = [r for r in runs if r not in messages]
+    if ok_runs:
+        metrics = cv_stage_metrics(spark.read.parquet(f"{out}/predictions"))
+        result = runs_df.join(metrics, ["stage", "target", "model"], "left")
+    else:
+        result = runs_df
+    # A run with a failed fold keeps its message and no metrics.
+    metric_cols = [c for c in CV_RESULT_COLUMNS if c.startswith("cv_") or c == "fold_count"]
+    for c in CV_RESULT_COLUMNS:
+        if c not in result.columns:
+            result = result.withColumn(c, F.lit(None).cast("int" if c == "fold_count" else
+                                                           "string" if c == "convergence_warnings" else "double"))
+    failed = F.col("message").isNotNull()
+    result = result.select(*[F.when(failed, F.lit(None)).otherwise(F.col(c)).alias(c) if c in metric_cols else F.col(c)
+                             for c in CV_RESULT_COLUMNS])
+    cfg = spark.createDataFrame([(m, h) for m, h in config_hashes.items()] or [("", None)],
+                                "model string, model_config_hash string")
+    result.join(cfg, "model", "left").withColumn("dataset_hash", F.lit(dataset_hash)) \
+        .withColumn("recorded_at", now).write.mode("append").parquet(f"{out}/store")
+    return spark.read.parquet(f"{out}/store").select(*CV_RESULT_COLUMNS)

@@ -28,3 +28,26 @@ def test_holdout_stage_baseline_and_failures(spark, small_dir):
                         rel_tol=1e-9)
     assert math.isclose(dummy["rmse_gap"], dummy["validation_rmse"] - dummy["train_rmse"], abs_tol=1e-12)
     assert dummy["message"] is None
+
+
+def test_kfold_stage_baseline_is_exact(spark, small_dir):
+    import statistics
+
+    from leakproof.operators.splits import kfold_assign
+
+    out = stages.run_kfold_stage(spark, small_dir, models=["dummy_mean"], targets=["density"]).collect()
+    assert len(out) == 1
+    got = out[0]
+    train = benchmark_rows(spark, small_dir).filter(F.col("split") == "train")
+    folded = train.join(kfold_assign(train, k=5), "material_id").filter(F.col("density").isNotNull()
+                                                                       & ~F.isnan("density"))
+    rows = [(r["fold"], r["density"]) for r in folded.select("fold", "density").collect()]
+    rmses = []
+    for f in sorted({f for f, _ in rows}):
+        fit = [y for g, y in rows if g != f]
+        held = [y for g, y in rows if g == f]
+        m = sum(fit) / len(fit)
+        rmses.append(math.sqrt(sum((y - m) ** 2 for y in held) / len(held)))
+    assert got["fold_count"] == len(rmses)
+    assert math.isclose(got["cv_validation_rmse_mean"], statistics.fmean(rmses), rel_tol=1e-9)
+    assert math.isclose(got["cv_validation_rmse_std"], statistics.stdev(rmses), rel_tol=1e-9)
