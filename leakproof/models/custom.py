@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -305,13 +306,42 @@ def passive_aggressive(train, label, st, features="scaled", C=1.0, epsilon=0.1,
 
 # ----------------------------------------------------------------------- k-NN
 
-class BlockedKNN(Transformer):
+class _KNNWriter(MLWriter):
+    """Saves the k-NN settings as params metadata and its fitting rows as parquet below the model folder."""
+
+    def __init__(self, instance: "BlockedKNN"):
+        super().__init__()
+        self.instance = instance
+
+    def saveImpl(self, path: str) -> None:
+        m = self.instance
+        DefaultParamsWriter.saveMetadata(m, path, self.sparkSession,
+                                         extraMetadata={"features": m.features, "k": m.k, "block_rows": m.block_rows})
+        m.ref.write.mode("overwrite" if self.shouldOverwrite else "errorifexists").parquet(f"{path}/ref")
+
+
+class _KNNReader(MLReader):
+    def __init__(self, cls):
+        super().__init__()
+        self.cls = cls
+
+    def load(self, path: str) -> "BlockedKNN":
+        meta = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        model = self.cls.__new__(self.cls)
+        Transformer.__init__(model)
+        model.ref = self.sparkSession.read.parquet(f"{path}/ref")
+        model.features, model.k, model.block_rows = meta["features"], meta["k"], meta["block_rows"]
+        return model._resetUid(meta["uid"])
+
+
+class BlockedKNN(Transformer, MLWritable, MLReadable):
     """Exact k nearest fitting rows (Euclidean, ties by material_id), inverse-distance weights.
 
     Query rows and fitting rows are cut into blocks by hash; every (query
     block, fitting block) pair meets in one ``cogroup`` task, which computes
     distances in numpy and keeps only its k best candidates per query.
     Candidates (k per query and fitting block) are then merged per query.
+    A saved model holds its fitting rows as parquet.
     """
 
     def __init__(self, ref: DataFrame, features: str, label: str, k: int = 7, block_rows: int = 4096):
@@ -322,6 +352,13 @@ class BlockedKNN(Transformer):
         self.k = k
         self.block_rows = block_rows
 
+    def write(self) -> MLWriter:
+        return _KNNWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _KNNReader(cls)
+
     def _transform(self, df):
         k = self.k
         n_ref = self.ref.count()

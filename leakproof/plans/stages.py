@@ -13,6 +13,17 @@ feature steps are refitted on the other folds, every pending run is fitted
 there and scores both sides, and the result row holds fold means and sample
 standard deviations of every metric.
 
+``run_groupkfold_stage``: the same cross-validation for each target's five
+best leaderboard models, with folds made of whole input-signature groups and a
+check that no signature spans two folds.
+
+``run_learning_curve_stage``: each target's three best models refitted on
+nested fractions of the train rows, with train and validation errors per
+fraction.
+
+``run_final_test``: each target's leaderboard winner refitted on train and
+validation rows, saved, reloaded and scored once on the test rows.
+
 Prediction rows are written to the shared folder first, and every metric is
 computed from those written rows with the same aggregates as
 ``regression_metrics``, so result rows always agree with the stored
@@ -24,6 +35,7 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +43,11 @@ from leakproof.models import catalog as C
 from leakproof.operators import metrics as M
 from leakproof.operators import results as R
 from leakproof.operators.imputation import TARGETS
-from leakproof.operators.splits import kfold_assign
+from leakproof.operators.splits import fraction_samples, group_kfold_assign, kfold_assign
+from leakproof.plans.final import fit_final_pipeline
 from leakproof.plans.modeling import FeatureSet
 from leakproof.plans.quality import materialized_benchmark
+from leakproof.plans.results import top_models as top_models_frame
 from leakproof.session import cut_lineage, fresh_path
 from leakproof.sources.tables import MODEL_CATALOG, RUN_RESULTS, load
 
@@ -168,18 +182,31 @@ CV_RESULT_COLUMNS = (
 )
 
 
-def run_kfold_stage(spark: SparkSession, data_dir: str, models=None, targets=None, k: int = CV_FOLDS) -> DataFrame:
-    """Five-fold cross-validation on train rows; features refitted per fold; one result row per run."""
-    stage = "kfold"
-    targets = list(targets or TARGETS)
-    runs, dataset_hash, config_hashes = _planned_runs(spark, data_dir, stage, models, targets)
-    out = fresh_path(spark, "run_kfold_stage")
-    train = materialized_benchmark(spark, data_dir).filter(F.col("split") == "train")
-    folded = cut_lineage(train.join(kfold_assign(train, k=k), "material_id"))
+def _write_predictions(scored: DataFrame, out: str, stage: str, target: str, name: str, dataset_hash,
+                       fold=None, train_fraction=None) -> None:
+    """Append one run's scored rows to the stage's prediction folder."""
+    scored.select(F.lit(stage).alias("stage"), F.lit(target).alias("target"), F.lit(name).alias("model"),
+                  F.lit(fold).cast("int").alias("fold"), "role",
+                  F.lit(train_fraction).cast("double").alias("train_fraction"), "material_id", "y_true", "y_pred",
+                  F.lit(dataset_hash).alias("dataset_hash"), F.current_timestamp().alias("scored_at")) \
+        .write.mode("append").parquet(f"{out}/predictions")
+
+
+def _append_store(spark: SparkSession, result: DataFrame, out: str, dataset_hash, config_hashes: dict) -> None:
+    """Attach the run's hashes and append the result rows below the stage's store folder."""
+    cfg = spark.createDataFrame([(m, h) for m, h in config_hashes.items()] or [("", None)],
+                                "model string, model_config_hash string")
+    result.join(cfg, "model", "left").withColumn("dataset_hash", F.lit(dataset_hash)) \
+        .withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(f"{out}/store")
+
+
+def _cross_validate(spark: SparkSession, stage: str, folded: DataFrame, runs: list, dataset_hash,
+                    config_hashes: dict, out: str) -> DataFrame:
+    """Fit every run on each fold's complement, score both sides, and reduce to one CV row per run."""
     folds = [r["fold"] for r in folded.select("fold").distinct().orderBy("fold").collect()]
+    workers = max(1, len({t for t, _ in runs}))
     seconds: dict[tuple[str, str], float] = {}
     messages: dict[tuple[str, str], str] = {}
-    now = F.current_timestamp()
     for fold in folds:
         fs = FeatureSet(folded, F.col("fold") != fold)
 
@@ -188,22 +215,18 @@ def run_kfold_stage(spark: SparkSession, data_dir: str, models=None, targets=Non
             scored, secs, message = _fit_one(fs, name, target)
             return target, name, scored, secs, message
 
-        with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+        with ThreadPoolExecutor(max_workers=workers) as pool:
             for target, name, scored, secs, message in pool.map(one, runs):
                 seconds[(target, name)] = seconds.get((target, name), 0.0) + secs
                 if message is not None:
                     messages.setdefault((target, name), message)
                 if scored is not None:
-                    scored.select(F.lit(stage).alias("stage"), F.lit(target).alias("target"), F.lit(name).alias("model"),
-                                  F.lit(int(fold)).alias("fold"), "role",
-                                  F.lit(None).cast("double").alias("train_fraction"), "material_id", "y_true", "y_pred",
-                                  F.lit(dataset_hash).alias("dataset_hash"), now.alias("scored_at")) \
-                        .write.mode("append").parquet(f"{out}/predictions")
+                    _write_predictions(scored, out, stage, target, name, dataset_hash, fold=int(fold))
     schema = "stage string, target string, model string, training_seconds double, message string"
     runs_df = spark.createDataFrame([(stage, t, m, float(seconds.get((t, m), 0.0)), messages.get((t, m)))
                                      for t, m in runs], schema)
     ok_runs = [r for r in runs if r not in messages]
-    if ok_runs:
+    if ok_runs and folds:
         metrics = cv_stage_metrics(spark.read.parquet(f"{out}/predictions"))
         result = runs_df.join(metrics, ["stage", "target", "model"], "left")
     else:
@@ -217,8 +240,182 @@ def run_kfold_stage(spark: SparkSession, data_dir: str, models=None, targets=Non
     failed = F.col("message").isNotNull()
     result = result.select(*[F.when(failed, F.lit(None)).otherwise(F.col(c)).alias(c) if c in metric_cols else F.col(c)
                              for c in CV_RESULT_COLUMNS])
-    cfg = spark.createDataFrame([(m, h) for m, h in config_hashes.items()] or [("", None)],
-                                "model string, model_config_hash string")
-    result.join(cfg, "model", "left").withColumn("dataset_hash", F.lit(dataset_hash)) \
-        .withColumn("recorded_at", now).write.mode("append").parquet(f"{out}/store")
+    _append_store(spark, result, out, dataset_hash, config_hashes)
     return spark.read.parquet(f"{out}/store").select(*CV_RESULT_COLUMNS)
+
+
+def run_kfold_stage(spark: SparkSession, data_dir: str, models=None, targets=None, k: int = CV_FOLDS) -> DataFrame:
+    """Five-fold cross-validation on train rows; features refitted per fold; one result row per run."""
+    stage = "kfold"
+    targets = list(targets or TARGETS)
+    runs, dataset_hash, config_hashes = _planned_runs(spark, data_dir, stage, models, targets)
+    out = fresh_path(spark, "run_kfold_stage")
+    train = materialized_benchmark(spark, data_dir).filter(F.col("split") == "train")
+    folded = cut_lineage(train.join(kfold_assign(train, k=k), "material_id"))
+    return _cross_validate(spark, stage, folded, runs, dataset_hash, config_hashes, out)
+
+
+def _top_runs(spark: SparkSession, data_dir: str, stage: str, k: int, targets,
+              models=None) -> tuple[list, str | None, dict]:
+    """Pending (target, model) runs of a stage: each target's k best leaderboard models, or the given models."""
+    if models is None:
+        best = {(r["target"], r["model"]) for r in top_models_frame(spark, data_dir, k).collect()}
+    else:
+        best = {(t, m) for t in targets for m in models}
+    names = sorted({m for _, m in best})
+    runs, dataset_hash, config_hashes = _planned_runs(spark, data_dir, stage, names, targets)
+    return [r for r in runs if r in best], dataset_hash, config_hashes
+
+
+def signature_leaks(folded: DataFrame) -> int:
+    """Number of input signatures placed in more than one fold, so seen on both sides of some fold."""
+    return folded.groupBy("input_signature").agg(F.countDistinct("fold").alias("__folds")) \
+        .filter(F.col("__folds") > 1).count()
+
+
+GROUP_TOP_K = 5
+
+
+def run_groupkfold_stage(spark: SparkSession, data_dir: str, models=None, targets=None, k: int = CV_FOLDS) -> DataFrame:
+    """Group five-fold CV of each target's five best models; every input signature stays inside one fold.
+
+    Folds come from ``group_kfold_assign`` over the train rows.  Before any
+    fit the job checks that no signature spans two folds and stops if one
+    does.  Fits, fold predictions, metrics and result rows follow the k-fold
+    stage.
+    """
+    stage = "groupkfold"
+    targets = list(targets or TARGETS)
+    runs, dataset_hash, config_hashes = _top_runs(spark, data_dir, stage, GROUP_TOP_K, targets, models)
+    out = fresh_path(spark, "run_groupkfold_stage")
+    train = materialized_benchmark(spark, data_dir).filter(F.col("split") == "train")
+    folded = cut_lineage(train.join(group_kfold_assign(train, k=k).select("material_id", "fold"), "material_id"))
+    leaks = signature_leaks(folded)
+    if leaks:
+        raise ValueError(f"group folds leak: {leaks} input signatures fall into more than one fold")
+    return _cross_validate(spark, stage, folded, runs, dataset_hash, config_hashes, out)
+
+
+CURVE_TOP_K = 3
+CURVE_COLUMNS = ["stage", "target", "model", "train_fraction", "train_rows", "train_rmse", "train_r2",
+                 "validation_rmse", "validation_r2"]
+
+
+def curve_metrics(pred: DataFrame) -> DataFrame:
+    """One row per (stage, target, model, train_fraction): fitting row count and train and validation errors."""
+    base = M.regression_metrics(pred)
+    aggs = [F.max(F.when(F.col("role") == "train", F.col("n"))).cast("long").alias("train_rows")]
+    aggs += [F.max(F.when(F.col("role") == side, F.col(m))).alias(f"{side}_{m}")
+             for side in ("train", "validation") for m in ("rmse", "r2")]
+    return base.groupBy("stage", "target", "model", "train_fraction").agg(*aggs)
+
+
+def run_learning_curve_stage(spark: SparkSession, data_dir: str, models=None, targets=None,
+                             fractions=None) -> DataFrame:
+    """Refit each target's three best models on nested train fractions; errors per fraction.
+
+    For every fraction the feature steps are refitted on that fraction's train
+    rows only and all validation rows are scored.  Every fraction is kept, and
+    the result rows are recomputed from the written predictions.
+    """
+    stage = "learning_curve"
+    targets = list(targets or TARGETS)
+    runs, dataset_hash, config_hashes = _top_runs(spark, data_dir, stage, CURVE_TOP_K, targets, models)
+    out = fresh_path(spark, "run_learning_curve_stage")
+    rows = materialized_benchmark(spark, data_dir)
+    train = rows.filter(F.col("split") == "train")
+    samples = cut_lineage(fraction_samples(train, fractions))
+    levels = [r["train_fraction"] for r in samples.select("train_fraction").distinct().orderBy("train_fraction").collect()]
+    validation = rows.filter(F.col("split") == "validation")
+    messages: dict[tuple[str, str, float], str] = {}
+    for frac in levels:
+        fit_rows = train.join(samples.filter(F.col("train_fraction") == frac).select("material_id"), "material_id")
+        fs = FeatureSet(fit_rows.unionByName(validation), F.col("split") == "train")
+
+        def one(run, fs=fs):
+            target, name = run
+            scored, _, message = _fit_one(fs, name, target)
+            return target, name, scored, message
+
+        with ThreadPoolExecutor(max_workers=max(1, len(targets))) as pool:
+            for target, name, scored, message in pool.map(one, runs):
+                if message is not None:
+                    messages[(target, name, float(frac))] = message
+                if scored is not None:
+                    _write_predictions(scored, out, stage, target, name, dataset_hash, train_fraction=float(frac))
+    schema = "stage string, target string, model string, train_fraction double"
+    keys = spark.createDataFrame([(stage, t, m, float(f)) for t, m in runs for f in levels], schema)
+    if len(messages) < len(runs) * len(levels):
+        result = keys.join(curve_metrics(spark.read.parquet(f"{out}/predictions")),
+                           ["stage", "target", "model", "train_fraction"], "left")
+    else:
+        result = keys
+    for c in CURVE_COLUMNS:
+        if c not in result.columns:
+            result = result.withColumn(c, F.lit(None).cast("long" if c == "train_rows" else "double"))
+    result = result.select(*CURVE_COLUMNS)
+    _append_store(spark, result, out, dataset_hash, config_hashes)
+    return spark.read.parquet(f"{out}/store").select(*CURVE_COLUMNS)
+
+
+FINAL_COLUMNS = ["stage", "target", "model", "test_n", "train_validation_rmse", "train_validation_r2",
+                 "test_mae", "test_rmse", "test_r2", "test_median_absolute_error", "test_normalized_rmse"]
+
+
+def final_metrics(pred: DataFrame) -> DataFrame:
+    """One row per (stage, target, model): fitting-row and test-row metrics of a final run."""
+    base = M.regression_metrics(pred)
+    norm = M.normalized_rmse(pred).select(*[F.col(k).alias(f"__n_{k}") for k in M.RUN_KEYS], "normalized_rmse")
+    both = base.join(norm, [F.col(k).eqNullSafe(F.col(f"__n_{k}")) for k in M.RUN_KEYS], "left")
+    aggs = [F.max(F.when(F.col("role") == "test", F.col("n"))).cast("long").alias("test_n")]
+    aggs += [F.max(F.when(F.col("role") == role, F.col(m))).alias(f"{role}_{m}")
+             for role in ("train_validation", "test") for m in METRICS]
+    return both.groupBy("stage", "target", "model").agg(*aggs)
+
+
+def run_final_test(spark: SparkSession, data_dir: str, models=None, targets=None) -> DataFrame:
+    """Refit each target's leaderboard winner on train and validation rows and score the test rows once.
+
+    The fitted feature steps, scaling and model are saved as one pipeline,
+    loaded back, and the loaded copy scores the test rows, so the recorded
+    metrics belong to the model on disk.  Targets already completed for the
+    current dataset and configuration hashes are skipped.
+    """
+    stage = "final_test"
+    targets = list(targets or TARGETS)
+    runs, dataset_hash, config_hashes = _top_runs(spark, data_dir, stage, 1, targets, models)
+    out = fresh_path(spark, "run_final_test")
+    rows = materialized_benchmark(spark, data_dir)
+    fit_rows = rows.filter(F.col("split").isin("train", "validation"))
+    test_rows = rows.filter(F.col("split") == "test")
+
+    def one(run):
+        target, name = run
+        try:
+            model = fit_final_pipeline(fit_rows, name, target)
+            path = f"{out}/models/{target}"
+            model.write().save(path)
+            loaded = PipelineModel.load(path)
+            labelled = F.col(target).isNotNull() & ~F.isnan(F.col(target))
+            for role, data, scorer in (("train_validation", fit_rows, model), ("test", test_rows, loaded)):
+                scored = scorer.transform(data.filter(labelled)).select(
+                    F.lit(role).alias("role"), "material_id", F.col(target).alias("y_true"),
+                    F.col("prediction").cast("double").alias("y_pred"))
+                _write_predictions(scored, out, stage, target, name, dataset_hash)
+            return target, name, None
+        except Exception as exc:  # a failed fit is recorded, not raised
+            return target, name, f"{type(exc).__name__}: {exc}"[:2000]
+
+    with ThreadPoolExecutor(max_workers=max(1, len(targets))) as pool:
+        outcomes = list(pool.map(one, runs))
+    runs_df = spark.createDataFrame([(stage, t, m, msg) for t, m, msg in outcomes],
+                                    "stage string, target string, model string, message string")
+    if any(msg is None for _, _, msg in outcomes):
+        result = runs_df.join(final_metrics(spark.read.parquet(f"{out}/predictions")), ["stage", "target", "model"], "left")
+    else:
+        result = runs_df
+    for c in FINAL_COLUMNS + ["message"]:
+        if c not in result.columns:
+            result = result.withColumn(c, F.lit(None).cast("long" if c == "test_n" else "double"))
+    _append_store(spark, result.select(*FINAL_COLUMNS, "message"), out, dataset_hash, config_hashes)
+    return spark.read.parquet(f"{out}/store").select(*FINAL_COLUMNS)

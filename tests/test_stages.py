@@ -51,3 +51,83 @@ def test_kfold_stage_baseline_is_exact(spark, small_dir):
     assert got["fold_count"] == len(rmses)
     assert math.isclose(got["cv_validation_rmse_mean"], statistics.fmean(rmses), rel_tol=1e-9)
     assert math.isclose(got["cv_validation_rmse_std"], statistics.stdev(rmses), rel_tol=1e-9)
+
+
+def _labelled(spark, small_dir, target):
+    rows = benchmark_rows(spark, small_dir)
+    return rows.filter(F.col(target).isNotNull() & ~F.isnan(target))
+
+
+def _rmse(ys, m):
+    return math.sqrt(sum((y - m) ** 2 for y in ys) / len(ys))
+
+
+def test_groupkfold_stage_baseline_is_exact_and_folds_keep_signatures(spark, small_dir):
+    import statistics
+
+    from leakproof.operators.splits import group_kfold_assign
+
+    got = stages.run_groupkfold_stage(spark, small_dir, models=["dummy_mean"], targets=["density"]).collect()
+    assert len(got) == 1 and got[0]["stage"] == "groupkfold"
+    train = benchmark_rows(spark, small_dir).filter(F.col("split") == "train")
+    folds = group_kfold_assign(train, k=5)
+    per_sig = {}
+    for r in folds.collect():
+        per_sig.setdefault(r["input_signature"], set()).add(r["fold"])
+    assert all(len(v) == 1 for v in per_sig.values())
+    labelled = train.join(folds.select("material_id", "fold"), "material_id") \
+        .filter(F.col("density").isNotNull() & ~F.isnan("density"))
+    rows = [(r["fold"], r["density"]) for r in labelled.select("fold", "density").collect()]
+    rmses = []
+    for f in sorted({f for f, _ in rows}):
+        fit = [y for g, y in rows if g != f]
+        rmses.append(_rmse([y for g, y in rows if g == f], sum(fit) / len(fit)))
+    assert got[0]["fold_count"] == len(rmses)
+    assert math.isclose(got[0]["cv_validation_rmse_mean"], statistics.fmean(rmses), rel_tol=1e-9)
+    assert math.isclose(got[0]["cv_validation_rmse_std"], statistics.stdev(rmses), rel_tol=1e-9)
+
+
+def test_signature_leak_is_detected(spark):
+    # Made-up fold rows: signature "a" sits in two folds.
+    folded = spark.createDataFrame([("m1", "a", 1), ("m2", "a", 2), ("m3", "b", 2)],
+                                   "material_id string, input_signature string, fold int")
+    assert stages.signature_leaks(folded) == 1
+    assert stages.signature_leaks(folded.filter(F.col("material_id") != "m2")) == 0
+
+
+def test_learning_curve_baseline_is_exact_per_fraction(spark, small_dir):
+    from leakproof.operators.splits import fraction_samples
+
+    got = {r["train_fraction"]: r for r in stages.run_learning_curve_stage(
+        spark, small_dir, models=["dummy_mean"], targets=["density"]).collect()}
+    rows = _labelled(spark, small_dir, "density")
+    train = benchmark_rows(spark, small_dir).filter(F.col("split") == "train")
+    samples = fraction_samples(train).collect()
+    valid = [r["density"] for r in rows.filter(F.col("split") == "validation").select("density").collect()]
+    y = {r["material_id"]: r["density"] for r in rows.filter(F.col("split") == "train").collect()}
+    fractions = sorted({r["train_fraction"] for r in samples})
+    assert sorted(got) == fractions
+    for frac in fractions:
+        fit = [y[r["material_id"]] for r in samples if r["train_fraction"] == frac and r["material_id"] in y]
+        m = sum(fit) / len(fit)
+        row = got[frac]
+        assert row["train_rows"] == len(fit)
+        assert math.isclose(row["train_rmse"], _rmse(fit, m), rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(row["validation_rmse"], _rmse(valid, m), rel_tol=1e-9)
+
+
+def test_final_test_baseline_is_exact(spark, small_dir):
+    import statistics
+
+    got = stages.run_final_test(spark, small_dir, models=["dummy_mean"], targets=["density"]).collect()
+    assert len(got) == 1
+    rows = _labelled(spark, small_dir, "density")
+    fit = [r["density"] for r in rows.filter(F.col("split").isin("train", "validation")).collect()]
+    test = [r["density"] for r in rows.filter(F.col("split") == "test").collect()]
+    m = sum(fit) / len(fit)
+    row = got[0]
+    assert row["stage"] == "final_test" and row["test_n"] == len(test)
+    assert math.isclose(row["train_validation_rmse"], _rmse(fit, m), rel_tol=1e-9)
+    assert math.isclose(row["test_rmse"], _rmse(test, m), rel_tol=1e-9)
+    assert math.isclose(row["test_mae"], sum(abs(v - m) for v in test) / len(test), rel_tol=1e-9)
+    assert math.isclose(row["test_normalized_rmse"], _rmse(test, m) / statistics.stdev(fit), rel_tol=1e-9)
