@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from leakproof.operators import results as R
 from leakproof.session import fresh_path
 from leakproof.sources.results_csv import read_results_csv, write_results_csv
-from leakproof.sources.tables import MODEL_CATALOG, RUN_RESULTS, load
+from leakproof.sources.tables import MODEL_CATALOG, RUN_RESULTS, load, run_results
 
 
-def _results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, RUN_RESULTS)
+def _results(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return run_results(spark, data_dir, store)
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,9 @@ def current_results(spark: SparkSession, data_dir: str, stage: str = "kfold",
         "run_id", "target", "model", "cv_validation_rmse_mean", "cv_validation_r2_mean", "cv_validation_rmse_std")
 
 
-def leaderboard_frame(spark: SparkSession, data_dir: str, dataset_hash: str | None = None) -> DataFrame:
-    res = _results(spark, data_dir)
+def leaderboard_frame(spark: SparkSession, data_dir: str, dataset_hash: str | None = None,
+                      store: str | None = None) -> DataFrame:
+    res = _results(spark, data_dir, store)
     cat = _catalog(spark, data_dir)
     ds = dataset_hash if dataset_hash is not None else R.most_frequent(res, "dataset_hash")
     return R.leaderboard(R.current_results(res, cat, ds, "kfold"), R.current_results(res, cat, ds, "holdout"))
@@ -67,9 +68,9 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard_frame(spark, data_dir).select(*R.LEADERBOARD_COLUMNS)
 
 
-def top_models(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def top_models(spark: SparkSession, data_dir: str, k: int = 5, store: str | None = None) -> DataFrame:
     """The k best models per target."""
-    return R.top_models(leaderboard_frame(spark, data_dir), k)
+    return R.top_models(leaderboard_frame(spark, data_dir, store=store), k)
 
 
 def top5_per_target(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ predictions.  The new result rows are appended below the store folder.
 from __future__ import annotations
 
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -47,9 +48,10 @@ from leakproof.operators.splits import fraction_samples, group_kfold_assign, kfo
 from leakproof.plans.final import fit_final_pipeline
 from leakproof.plans.modeling import FeatureSet
 from leakproof.plans.quality import materialized_benchmark
+from leakproof.plans.results import leaderboard_frame
 from leakproof.plans.results import top_models as top_models_frame
-from leakproof.session import cut_lineage, fresh_path
-from leakproof.sources.tables import MODEL_CATALOG, RUN_RESULTS, load
+from leakproof.session import checkpoint_root, cut_lineage, fresh_path
+from leakproof.sources.tables import MODEL_CATALOG, load, run_results
 
 BASELINE_MODEL = "dummy_mean"
 METRICS = ["mae", "rmse", "r2", "median_absolute_error", "normalized_rmse"]
@@ -61,9 +63,10 @@ RESULT_COLUMNS = (
 )
 
 
-def _planned_runs(spark: SparkSession, data_dir: str, stage: str, models, targets) -> tuple[list, str | None, dict]:
+def _planned_runs(spark: SparkSession, data_dir: str, stage: str, models, targets,
+                  store: str | None = None) -> tuple[list, str | None, dict]:
     """(target, model) pairs still to run, the current dataset hash and each model's config hash."""
-    results = load(spark, data_dir, RUN_RESULTS)
+    results = run_results(spark, data_dir, store)
     catalog = load(spark, data_dir, MODEL_CATALOG)
     dataset_hash = R.most_frequent(results, "dataset_hash")
     enabled = {r["name"]: r["model_config_hash"] for r in
@@ -75,6 +78,13 @@ def _planned_runs(spark: SparkSession, data_dir: str, stage: str, models, target
     return runs, dataset_hash, enabled
 
 
+def _stage_folder(spark: SparkSession, job: str, store: str | None, stage: str) -> str:
+    """Where one stage call writes predictions and result rows: a fresh folder, below ``store`` when given."""
+    if store is None:
+        return fresh_path(spark, job)
+    return f"{store.rstrip('/')}/{stage}/{uuid.uuid4().hex}"
+
+
 def _fit_one(fs: FeatureSet, name: str, target: str) -> tuple[DataFrame | None, float, str | None]:
     """Scores of train and validation rows for one run, its fit seconds and an error message if it failed."""
     start = time.perf_counter()
@@ -104,12 +114,12 @@ def stage_metrics(pred: DataFrame) -> DataFrame:
         .withColumn("rmse_gap", F.col("validation_rmse") - F.col("train_rmse"))
 
 
-def run_holdout_stage(spark: SparkSession, data_dir: str, models=None, targets=None) -> DataFrame:
+def run_holdout_stage(spark: SparkSession, data_dir: str, models=None, targets=None, store: str | None = None) -> DataFrame:
     """Fit on train, score train and validation, one result row per (target, model) run."""
     stage = "holdout"
     targets = list(targets or TARGETS)
-    runs, dataset_hash, config_hashes = _planned_runs(spark, data_dir, stage, models, targets)
-    out = fresh_path(spark, "run_holdout_stage")
+    runs, dataset_hash, config_hashes = _planned_runs(spark, data_dir, stage, models, targets, store)
+    out = _stage_folder(spark, "run_holdout_stage", store, stage)
     schema = "stage string, target string, model string, training_seconds double, message string"
     if not runs:
         return spark.createDataFrame([], schema).select(
@@ -244,26 +254,26 @@ def _cross_validate(spark: SparkSession, stage: str, folded: DataFrame, runs: li
     return spark.read.parquet(f"{out}/store").select(*CV_RESULT_COLUMNS)
 
 
-def run_kfold_stage(spark: SparkSession, data_dir: str, models=None, targets=None, k: int = CV_FOLDS) -> DataFrame:
+def run_kfold_stage(spark: SparkSession, data_dir: str, models=None, targets=None, k: int = CV_FOLDS, store: str | None = None) -> DataFrame:
     """Five-fold cross-validation on train rows; features refitted per fold; one result row per run."""
     stage = "kfold"
     targets = list(targets or TARGETS)
-    runs, dataset_hash, config_hashes = _planned_runs(spark, data_dir, stage, models, targets)
-    out = fresh_path(spark, "run_kfold_stage")
+    runs, dataset_hash, config_hashes = _planned_runs(spark, data_dir, stage, models, targets, store)
+    out = _stage_folder(spark, "run_kfold_stage", store, stage)
     train = materialized_benchmark(spark, data_dir).filter(F.col("split") == "train")
     folded = cut_lineage(train.join(kfold_assign(train, k=k), "material_id"))
     return _cross_validate(spark, stage, folded, runs, dataset_hash, config_hashes, out)
 
 
 def _top_runs(spark: SparkSession, data_dir: str, stage: str, k: int, targets,
-              models=None) -> tuple[list, str | None, dict]:
+              models=None, store: str | None = None) -> tuple[list, str | None, dict]:
     """Pending (target, model) runs of a stage: each target's k best leaderboard models, or the given models."""
     if models is None:
-        best = {(r["target"], r["model"]) for r in top_models_frame(spark, data_dir, k).collect()}
+        best = {(r["target"], r["model"]) for r in top_models_frame(spark, data_dir, k, store=store).collect()}
     else:
         best = {(t, m) for t in targets for m in models}
     names = sorted({m for _, m in best})
-    runs, dataset_hash, config_hashes = _planned_runs(spark, data_dir, stage, names, targets)
+    runs, dataset_hash, config_hashes = _planned_runs(spark, data_dir, stage, names, targets, store)
     return [r for r in runs if r in best], dataset_hash, config_hashes
 
 
@@ -276,7 +286,7 @@ def signature_leaks(folded: DataFrame) -> int:
 GROUP_TOP_K = 5
 
 
-def run_groupkfold_stage(spark: SparkSession, data_dir: str, models=None, targets=None, k: int = CV_FOLDS) -> DataFrame:
+def run_groupkfold_stage(spark: SparkSession, data_dir: str, models=None, targets=None, k: int = CV_FOLDS, store: str | None = None) -> DataFrame:
     """Group five-fold CV of each target's five best models; every input signature stays inside one fold.
 
     Folds come from ``group_kfold_assign`` over the train rows.  Before any
@@ -286,8 +296,8 @@ def run_groupkfold_stage(spark: SparkSession, data_dir: str, models=None, target
     """
     stage = "groupkfold"
     targets = list(targets or TARGETS)
-    runs, dataset_hash, config_hashes = _top_runs(spark, data_dir, stage, GROUP_TOP_K, targets, models)
-    out = fresh_path(spark, "run_groupkfold_stage")
+    runs, dataset_hash, config_hashes = _top_runs(spark, data_dir, stage, GROUP_TOP_K, targets, models, store)
+    out = _stage_folder(spark, "run_groupkfold_stage", store, stage)
     train = materialized_benchmark(spark, data_dir).filter(F.col("split") == "train")
     folded = cut_lineage(train.join(group_kfold_assign(train, k=k).select("material_id", "fold"), "material_id"))
     leaks = signature_leaks(folded)
@@ -311,7 +321,7 @@ def curve_metrics(pred: DataFrame) -> DataFrame:
 
 
 def run_learning_curve_stage(spark: SparkSession, data_dir: str, models=None, targets=None,
-                             fractions=None) -> DataFrame:
+                             fractions=None, store: str | None = None) -> DataFrame:
     """Refit each target's three best models on nested train fractions; errors per fraction.
 
     For every fraction the feature steps are refitted on that fraction's train
@@ -320,8 +330,8 @@ def run_learning_curve_stage(spark: SparkSession, data_dir: str, models=None, ta
     """
     stage = "learning_curve"
     targets = list(targets or TARGETS)
-    runs, dataset_hash, config_hashes = _top_runs(spark, data_dir, stage, CURVE_TOP_K, targets, models)
-    out = fresh_path(spark, "run_learning_curve_stage")
+    runs, dataset_hash, config_hashes = _top_runs(spark, data_dir, stage, CURVE_TOP_K, targets, models, store)
+    out = _stage_folder(spark, "run_learning_curve_stage", store, stage)
     rows = materialized_benchmark(spark, data_dir)
     train = rows.filter(F.col("split") == "train")
     samples = cut_lineage(fraction_samples(train, fractions))
@@ -373,7 +383,7 @@ def final_metrics(pred: DataFrame) -> DataFrame:
     return both.groupBy("stage", "target", "model").agg(*aggs)
 
 
-def run_final_test(spark: SparkSession, data_dir: str, models=None, targets=None) -> DataFrame:
+def run_final_test(spark: SparkSession, data_dir: str, models=None, targets=None, store: str | None = None) -> DataFrame:
     """Refit each target's leaderboard winner on train and validation rows and score the test rows once.
 
     The fitted feature steps, scaling and model are saved as one pipeline,
@@ -383,8 +393,8 @@ def run_final_test(spark: SparkSession, data_dir: str, models=None, targets=None
     """
     stage = "final_test"
     targets = list(targets or TARGETS)
-    runs, dataset_hash, config_hashes = _top_runs(spark, data_dir, stage, 1, targets, models)
-    out = fresh_path(spark, "run_final_test")
+    runs, dataset_hash, config_hashes = _top_runs(spark, data_dir, stage, 1, targets, models, store)
+    out = _stage_folder(spark, "run_final_test", store, stage)
     rows = materialized_benchmark(spark, data_dir)
     fit_rows = rows.filter(F.col("split").isin("train", "validation"))
     test_rows = rows.filter(F.col("split") == "test")
@@ -419,3 +429,44 @@ def run_final_test(spark: SparkSession, data_dir: str, models=None, targets=None
             result = result.withColumn(c, F.lit(None).cast("long" if c == "test_n" else "double"))
     _append_store(spark, result.select(*FINAL_COLUMNS, "message"), out, dataset_hash, config_hashes)
     return spark.read.parquet(f"{out}/store").select(*FINAL_COLUMNS)
+
+
+BENCHMARK_STAGES = ("holdout", "kfold", "groupkfold", "learning_curve", "final_test")
+BENCHMARK_COLUMNS = ["target", "rank", "model", "cv_validation_rmse_mean", "cv_validation_r2_mean",
+                     "validation_rmse", "test_rmse", "test_r2"]
+
+
+def run_benchmark(spark: SparkSession, data_dir: str, store: str | None = None, stages=BENCHMARK_STAGES,
+                  models=None, targets=None) -> DataFrame:
+    """The whole benchmark: validate the inputs, run the chosen stages in order, rank, and test the winners.
+
+    Every stage appends its result rows below ``store`` (by default a fixed
+    folder under the shared checkpoint folder), and every stage reads the
+    given result table together with those rows.  A later stage therefore
+    ranks on what earlier stages produced, and a call after a stop skips each
+    run that is already complete for the current dataset and model hashes.
+    The table it returns is the final leaderboard with the winners' test
+    errors.
+    """
+    from leakproof.plans import quality
+
+    missing = quality.check_schema(spark, data_dir).filter(~F.col("present")).count()
+    if missing:
+        raise ValueError(f"prepared table lacks {missing} required benchmark columns")
+    if quality.check_group_leakage(spark, data_dir).count():
+        raise ValueError("group folds of the train rows leak input signatures")
+    store = store or f"{checkpoint_root(spark)}/leakproof/benchmark_store"
+    runners = {
+        "holdout": lambda: run_holdout_stage(spark, data_dir, models=models, targets=targets, store=store),
+        "kfold": lambda: run_kfold_stage(spark, data_dir, models=models, targets=targets, store=store),
+        "groupkfold": lambda: run_groupkfold_stage(spark, data_dir, targets=targets, store=store),
+        "learning_curve": lambda: run_learning_curve_stage(spark, data_dir, targets=targets, store=store),
+        "final_test": lambda: run_final_test(spark, data_dir, targets=targets, store=store),
+    }
+    for stage in stages:
+        runners[stage]().count()
+    board = leaderboard_frame(spark, data_dir, store=store)
+    tests = run_results(spark, data_dir, store).filter((F.col("stage") == "final_test") & F.col("message").isNull()) \
+        .groupBy("target", "model").agg(F.max_by("test_rmse", "recorded_at").alias("test_rmse"),
+                                        F.max_by("test_r2", "recorded_at").alias("test_r2"))
+    return board.join(tests, ["target", "model"], "left").select(*BENCHMARK_COLUMNS)

@@ -34,3 +34,18 @@ def nan_to_null(df: DataFrame, columns) -> DataFrame:
     for c in columns:
         df = df.withColumn(c, F.when(F.isnan(F.col(c)), F.lit(None).cast("double")).otherwise(F.col(c)))
     return df
+
+
+def run_results(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The result store table, plus the rows stages appended below ``store`` when one is given.
+
+    Stage rows carry a subset of the store's columns; the rest are null.
+    """
+    base = load(spark, data_dir, RUN_RESULTS)
+    if store is None:
+        return base
+    try:
+        extra = spark.read.option("mergeSchema", "true").parquet(f"{store.rstrip('/')}/*/*/store")
+    except Exception:  # nothing appended yet
+        return base
+    return base.unionByName(extra, allowMissingColumns=True)

@@ -131,3 +131,27 @@ def test_final_test_baseline_is_exact(spark, small_dir):
     assert math.isclose(row["test_rmse"], _rmse(test, m), rel_tol=1e-9)
     assert math.isclose(row["test_mae"], sum(abs(v - m) for v in test) / len(test), rel_tol=1e-9)
     assert math.isclose(row["test_normalized_rmse"], _rmse(test, m) / statistics.stdev(fit), rel_tol=1e-9)
+
+
+def test_benchmark_resumes_without_rerunning(spark, small_dir, tmp_path):
+    store = str(tmp_path / "store")
+    kwargs = dict(store=store, stages=("holdout",), models=["ridge"], targets=["density"])
+
+    def appended():
+        try:
+            return spark.read.parquet(f"{store}/holdout/*/store").filter(F.col("model") == "ridge").count()
+        except Exception:
+            return 0
+
+    board = stages.run_benchmark(spark, small_dir, **kwargs)
+    assert set(board.columns) == set(stages.BENCHMARK_COLUMNS)
+    first = appended()
+    assert first <= 1
+    stages.run_benchmark(spark, small_dir, **kwargs)
+    assert appended() == first
+    from leakproof.sources.tables import run_results
+
+    done = run_results(spark, small_dir, store).filter(
+        (F.col("stage") == "holdout") & (F.col("target") == "density") & (F.col("model") == "ridge")
+        & F.col("message").isNull())
+    assert done.count() >= 1
