@@ -223,6 +223,7 @@ CATALOG: dict[str, ModelSpec] = {
     "passive_aggressive_regressor": ModelSpec("passive_aggressive_regressor", "plain", custom.passive_aggressive),
     "kneighbors_regressor": ModelSpec("kneighbors_regressor", "plain", custom.knn),
     "linear_svr": ModelSpec("linear_svr", "plain", custom.linear_svr),
+    "mlp_regressor": ModelSpec("mlp_regressor", "plain", custom.mlp),
     "poisson_regressor": ModelSpec("poisson_regressor", "plain", poisson),
     "svr_rbf": ModelSpec("svr_rbf", "plain", custom.kernel_svr),
     "nu_svr": ModelSpec("nu_svr", "plain", custom.kernel_svr),

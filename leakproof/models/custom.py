@@ -601,3 +601,78 @@ def huber_exact(train, label, st, features="scaled", alpha=1e-4, epsilon=1.35):
     x0[-1] = np.log(max(st.std, 1e-6))
     params, _, _ = lbfgs(fun, x0, max_iter=500, tol=1e-9)
     return LinearScorer(params[:-2], params[-2], features)
+
+
+# ------------------------------------------------------------------------ MLP
+
+# One hidden layer of 100 ReLU units, squared loss, L2 penalty 1e-4 on the
+# weights, full-batch L-BFGS for at most 200 iterations.
+MLP_HIDDEN = 100
+MLP_ALPHA = 1e-4
+MLP_MAX_ITER = 200
+
+
+def mlp_unpack(params: np.ndarray, p: int, h: int):
+    """(W1 p x h, b1 h, w2 h, b2) from the flat parameter vector."""
+    W1 = params[: p * h].reshape(p, h)
+    b1 = params[p * h: p * h + h]
+    w2 = params[p * h + h: p * h + 2 * h]
+    return W1, b1, w2, params[-1]
+
+
+def mlp_loss_grad(p: int, h: int):
+    """Half squared error of a one-hidden-layer ReLU network and its gradient, summed over a batch."""
+    def loss_grad(X, y, params):
+        W1, b1, w2, b2 = mlp_unpack(params, p, h)
+        Z = X @ W1 + b1
+        H = np.maximum(Z, 0.0)
+        r = H @ w2 + b2 - y
+        dZ = np.outer(r, w2) * (Z > 0)
+        g = np.concatenate([(X.T @ dZ).ravel(), dZ.sum(axis=0), H.T @ r, [r.sum()]])
+        return 0.5 * float(r @ r), g
+    return loss_grad
+
+
+class MLPScorer(Transformer):
+    """prediction = relu(x W1 + b1) . w2 + b2, on Arrow batches inside the tasks."""
+
+    def __init__(self, params: np.ndarray, p: int, h: int, features: str, output: str = "prediction"):
+        super().__init__()
+        self.weights, self.p, self.h = params, p, h
+        self.features, self.output = features, output
+
+    def _transform(self, df):
+        W1, b1, w2, b2 = mlp_unpack(self.weights, self.p, self.h)
+
+        @F.pandas_udf("double")
+        def forward(xs: pd.Series) -> pd.Series:
+            if len(xs) == 0:
+                return pd.Series([], dtype=float)
+            X = np.vstack(xs.to_numpy())
+            return pd.Series(np.maximum(X @ W1 + b1, 0.0) @ w2 + b2)
+
+        return df.withColumn(self.output, forward(vector_to_array(F.col(self.features))))
+
+
+def mlp(train, label, st, features="scaled", hidden=MLP_HIDDEN, alpha=MLP_ALPHA, max_iter=MLP_MAX_ITER):
+    """Fit the network on all fitting rows; each loss and gradient is one distributed pass."""
+    data = train.select(vector_to_array(F.col(features)).alias("__x"), F.col(label).cast("double").alias("__y"))
+    p = _n_features(train, features)
+    n, mean_y = data.agg(F.count(F.lit(1)), F.avg("__y")).first()
+    rng = np.random.default_rng(SEED)
+    lim1, lim2 = np.sqrt(6.0 / (p + hidden)), np.sqrt(6.0 / (hidden + 1))
+    x0 = np.concatenate([rng.uniform(-lim1, lim1, p * hidden), rng.uniform(-lim1, lim1, hidden),
+                         rng.uniform(-lim2, lim2, hidden), [float(mean_y or 0.0)]])
+    n_weights = p * hidden
+    loss_grad = mlp_loss_grad(p, hidden)
+
+    def fun(params):
+        lo, g = gradient_sum(data, len(params) - 1, loss_grad, params)
+        W = np.concatenate([params[:n_weights], params[n_weights + hidden: n_weights + 2 * hidden]])
+        pen = np.zeros_like(params)
+        pen[:n_weights] = alpha * params[:n_weights]
+        pen[n_weights + hidden: n_weights + 2 * hidden] = alpha * params[n_weights + hidden: n_weights + 2 * hidden]
+        return (lo + 0.5 * alpha * float(W @ W)) / n, (g + pen) / n
+
+    params, _, _ = lbfgs(fun, x0, max_iter=max_iter)
+    return MLPScorer(params, p, hidden, features)

@@ -144,6 +144,11 @@ def model_linear_svr(spark, data_dir):
     return holdout_model_predictions(spark, data_dir, "linear_svr")
 
 
+def model_mlp(spark, data_dir):
+    """One-hidden-layer ReLU network (100 units) fitted by full-batch L-BFGS."""
+    return holdout_model_predictions(spark, data_dir, "mlp_regressor")
+
+
 def model_sgd(spark, data_dir):
     """Elastic-net linear regression by averaged stochastic passes."""
     return holdout_model_predictions(spark, data_dir, "sgd_regressor")

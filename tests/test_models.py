@@ -80,3 +80,42 @@ def test_ridge_and_ols_match_numpy(spark):
     best = np.linalg.lstsq(np.c_[X, np.ones(60)], y, rcond=None)[0]
     assert np.isclose(np.sqrt(np.mean((ols_pred - y) ** 2)),
                       np.sqrt(np.mean((np.c_[X, np.ones(60)] @ best - y) ** 2)), rtol=1e-6)
+
+
+def test_mlp_gradient_matches_finite_differences():
+    import numpy as np
+
+    from leakproof.models.custom import mlp_loss_grad
+
+    # Made-up batch: 7 rows, 3 inputs, 4 hidden units.
+    rng = np.random.default_rng(0)
+    p, h = 3, 4
+    X, y = rng.normal(size=(7, p)), rng.normal(size=7)
+    params = rng.normal(size=p * h + 2 * h + 1)
+    f = mlp_loss_grad(p, h)
+    _, g = f(X, y, params)
+    eps = 1e-6
+    for i in range(len(params)):
+        d = np.zeros_like(params)
+        d[i] = eps
+        num = (f(X, y, params + d)[0] - f(X, y, params - d)[0]) / (2 * eps)
+        assert abs(num - g[i]) < 1e-5 * max(1.0, abs(num))
+
+
+def test_mlp_fits_a_nonlinear_target(spark):
+    import math
+
+    from pyspark.ml.linalg import Vectors
+
+    from leakproof.models.custom import mlp
+
+    # Made-up rows: y = |x1| + 0.5 x2 on a grid, which a linear model cannot fit.
+    rows = [(f"m{i}", Vectors.dense([a / 10, b / 10]), abs(a / 10) + 0.5 * b / 10)
+            for i, (a, b) in enumerate((a, b) for a in range(-10, 11) for b in range(-5, 6))]
+    train = spark.createDataFrame(rows, ["material_id", "scaled", "y"])
+    model = mlp(train, "y", None, features="scaled", hidden=16)
+    got = model.transform(train).select("y", "prediction").collect()
+    rmse = math.sqrt(sum((r["y"] - r["prediction"]) ** 2 for r in got) / len(got))
+    mean = sum(r["y"] for r in got) / len(got)
+    std = math.sqrt(sum((r["y"] - mean) ** 2 for r in got) / len(got))
+    assert rmse < 0.1 * std
