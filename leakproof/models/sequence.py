@@ -1,0 +1,277 @@
+"""Attention regressor over token id sequences, trained on Spark by parameter averaging.
+
+Each side (node, linker) embeds its padded token ids and pools them with one
+learned attention query: a softmax over the unmasked positions weights the
+token embeddings.  The two pooled vectors, embeddings of the point-group and
+topology indices and the topology-missing flag feed a one-hidden-layer ReLU
+head.  Forward and backward passes are numpy on Arrow batches inside tasks.
+
+Training is data parallel.  Every epoch each partition runs mini-batch AdamW
+over its own rows, starting from the current parameters, and emits its
+parameter vector with its row count; the driver averages those vectors (one
+per task, bounded by the model size, not the data).  A second pass computes
+the loss on rows held out from fitting; training stops once that loss has not
+improved for ``patience`` epochs and the best parameters are kept.  Targets
+are standardised with the fitting rows' mean and standard deviation.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SEED = 42
+
+# Hyperparameters: embedding width, head width, epochs, mini-batch size,
+# early-stopping patience, AdamW step size and weight decay, and the share of
+# fitting rows held out for early stopping.
+EMBEDDING_DIM = 32
+HIDDEN_DIM = 64
+EPOCHS = 30
+BATCH_SIZE = 64
+PATIENCE = 6
+LEARNING_RATE = 1e-3
+WEIGHT_DECAY = 1e-4
+VALIDATION_FRACTION = 0.15
+
+INPUT_COLUMNS = ["node_ids", "node_mask", "linker_ids", "linker_mask", "point_group_id", "topology_id",
+                 "topology_missing"]
+
+
+def param_shapes(vocab: int, n_point_groups: int, n_topologies: int, d: int = EMBEDDING_DIM,
+                 hidden: int = HIDDEN_DIM) -> dict[str, tuple[int, ...]]:
+    """Shape of every parameter block, in the order of the flat vector."""
+    dc = d // 2
+    return {
+        "node_emb": (vocab, d), "node_query": (d,),
+        "linker_emb": (vocab, d), "linker_query": (d,),
+        "pg_emb": (n_point_groups, dc), "topo_emb": (n_topologies, dc),
+        "w1": (2 * d + 2 * dc + 1, hidden), "b1": (hidden,), "w2": (hidden,), "b2": (1,),
+    }
+
+
+def unpack(flat: np.ndarray, shapes: dict) -> dict[str, np.ndarray]:
+    out, at = {}, 0
+    for name, shape in shapes.items():
+        size = int(np.prod(shape))
+        out[name] = flat[at: at + size].reshape(shape)
+        at += size
+    return out
+
+
+def init_params(shapes: dict, seed: int = SEED) -> np.ndarray:
+    rng = np.random.default_rng(seed)
+    parts = []
+    for name, shape in shapes.items():
+        if name.endswith("emb"):
+            block = rng.normal(0.0, 0.1, shape)
+            if name in ("node_emb", "linker_emb"):
+                block[0] = 0.0  # padding id
+        elif name in ("w1",):
+            lim = np.sqrt(6.0 / (shape[0] + shape[1]))
+            block = rng.uniform(-lim, lim, shape)
+        elif name == "w2":
+            lim = np.sqrt(6.0 / (shape[0] + 1))
+            block = rng.uniform(-lim, lim, shape)
+        elif name.endswith("query"):
+            block = rng.normal(0.0, 0.1, shape)
+        else:
+            block = np.zeros(shape)
+        parts.append(block.ravel())
+    return np.concatenate(parts)
+
+
+def batch_arrays(pdf: pd.DataFrame) -> dict[str, np.ndarray]:
+    """Numpy inputs of one Arrow batch of sequence rows."""
+    return {
+        "node_ids": np.vstack(pdf["node_ids"].to_numpy()).astype(np.int64),
+        "node_mask": np.vstack(pdf["node_mask"].to_numpy()).astype(bool),
+        "linker_ids": np.vstack(pdf["linker_ids"].to_numpy()).astype(np.int64),
+        "linker_mask": np.vstack(pdf["linker_mask"].to_numpy()).astype(bool),
+        "pg": pdf["point_group_id"].fillna(0).to_numpy().astype(np.int64),
+        "topo": pdf["topology_id"].fillna(0).to_numpy().astype(np.int64),
+        "missing": pdf["topology_missing"].fillna(0).to_numpy().astype(float),
+    }
+
+
+def _take(arrays: dict, idx) -> dict:
+    return {k: v[idx] for k, v in arrays.items()}
+
+
+def _pool(emb, query, ids, mask):
+    """Attention pooling of one side: weights, pooled vector and gathered embeddings."""
+    X = emb[ids]                                    # (B, L, d)
+    s = X @ query / np.sqrt(emb.shape[1])           # (B, L)
+    s = np.where(mask, s, -np.inf)
+    top = np.max(s, axis=1, keepdims=True)
+    top = np.where(np.isfinite(top), top, 0.0)
+    e = np.where(mask, np.exp(s - top), 0.0)
+    a = e / np.maximum(e.sum(axis=1, keepdims=True), 1e-12)
+    return a, np.einsum("bl,bld->bd", a, X), X
+
+
+def forward(p: dict, b: dict):
+    an, rn, Xn = _pool(p["node_emb"], p["node_query"], b["node_ids"], b["node_mask"])
+    al, rl, Xl = _pool(p["linker_emb"], p["linker_query"], b["linker_ids"], b["linker_mask"])
+    z = np.concatenate([rn, rl, p["pg_emb"][b["pg"]], p["topo_emb"][b["topo"]], b["missing"][:, None]], axis=1)
+    u = z @ p["w1"] + p["b1"]
+    h = np.maximum(u, 0.0)
+    yhat = h @ p["w2"] + p["b2"][0]
+    cache = (an, Xn, al, Xl, z, u, h)
+    return yhat, cache
+
+
+def _pool_backward(dr, a, X, query, ids, demb, dquery):
+    d = X.shape[2]
+    dX = a[:, :, None] * dr[:, None, :]
+    da = np.einsum("bld,bd->bl", X, dr)
+    ds = a * (da - np.sum(a * da, axis=1, keepdims=True))
+    dX += ds[:, :, None] * (query / np.sqrt(d))[None, None, :]
+    dquery += np.einsum("bl,bld->d", ds, X) / np.sqrt(d)
+    np.add.at(demb, ids.ravel(), dX.reshape(-1, d))
+
+
+def loss_and_grad(flat: np.ndarray, shapes: dict, b: dict, y: np.ndarray):
+    """Half squared error summed over the batch and its gradient in the flat parameters."""
+    p = unpack(flat, shapes)
+    grad = np.zeros_like(flat)
+    g = unpack(grad, shapes)  # views into grad
+    yhat, (an, Xn, al, Xl, z, u, h) = forward(p, b)
+    r = yhat - y
+    g["w2"] += h.T @ r
+    g["b2"][0] += r.sum()
+    du = np.outer(r, p["w2"]) * (u > 0)
+    g["w1"] += z.T @ du
+    g["b1"] += du.sum(axis=0)
+    dz = du @ p["w1"].T
+    d = p["node_emb"].shape[1]
+    dc = p["pg_emb"].shape[1]
+    _pool_backward(dz[:, :d], an, Xn, p["node_query"], b["node_ids"], g["node_emb"], g["node_query"])
+    _pool_backward(dz[:, d:2 * d], al, Xl, p["linker_query"], b["linker_ids"], g["linker_emb"], g["linker_query"])
+    np.add.at(g["pg_emb"], b["pg"], dz[:, 2 * d: 2 * d + dc])
+    np.add.at(g["topo_emb"], b["topo"], dz[:, 2 * d + dc: 2 * d + 2 * dc])
+    return 0.5 * float(r @ r), grad
+
+
+def _local_epoch(flat, shapes, arrays, y, epoch, lr, weight_decay, batch_size):
+    """One pass of mini-batch AdamW over a partition's rows, from ``flat``."""
+    ctx = TaskContext.get()
+    part = ctx.partitionId() if ctx is not None else 0
+    rng = np.random.default_rng([SEED, epoch, part])
+    order = rng.permutation(len(y))
+    w = flat.copy()
+    m, v = np.zeros_like(w), np.zeros_like(w)
+    b1, b2, eps = 0.9, 0.999, 1e-8
+    for t, start in enumerate(range(0, len(order), batch_size), start=1):
+        idx = order[start: start + batch_size]
+        _, g = loss_and_grad(w, shapes, _take(arrays, idx), y[idx])
+        g /= len(idx)
+        m = b1 * m + (1 - b1) * g
+        v = b2 * v + (1 - b2) * g * g
+        w -= lr * weight_decay * w
+        w -= lr * (m / (1 - b1 ** t)) / (np.sqrt(v / (1 - b2 ** t)) + eps)
+    return w
+
+
+def _collect_partition(it, label):
+    pdfs = [pdf for pdf in it if len(pdf)]
+    if not pdfs:
+        return None, None
+    pdf = pd.concat(pdfs, ignore_index=True)
+    return batch_arrays(pdf), pdf[label].to_numpy().astype(float)
+
+
+class SequenceAttentionModel:
+    """Fitted parameters and the scaling of the target; scores rows with ``mapInPandas``."""
+
+    def __init__(self, flat: np.ndarray, shapes: dict, y_mean: float, y_std: float, history: list[dict]):
+        self.flat, self.shapes = flat, shapes
+        self.y_mean, self.y_std = y_mean, y_std
+        self.history = history
+
+    def transform(self, df: DataFrame, keep=("material_id",)) -> DataFrame:
+        flat, shapes, mean, std = self.flat, self.shapes, self.y_mean, self.y_std
+        keep = list(keep)
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*keep).schema.fields)
+
+        def score(it):
+            p = unpack(flat, shapes)
+            for pdf in it:
+                if len(pdf) == 0:
+                    continue
+                yhat, _ = forward(p, batch_arrays(pdf))
+                out = pdf[keep].copy()
+                out["prediction"] = yhat * std + mean
+                yield out
+
+        return df.select(*keep, *[c for c in INPUT_COLUMNS if c not in keep]) \
+            .mapInPandas(score, f"{schema}, prediction double")
+
+
+def fit_sequence_model(train: DataFrame, held_out: DataFrame, label: str, vocab: int, n_point_groups: int,
+                       n_topologies: int, epochs: int = EPOCHS, patience: int = PATIENCE,
+                       lr: float = LEARNING_RATE, weight_decay: float = WEIGHT_DECAY,
+                       batch_size: int = BATCH_SIZE) -> SequenceAttentionModel:
+    """Fit on ``train`` with early stopping on ``held_out``; both carry the sequence input columns and ``label``.
+
+    Both frames should be materialised (checkpointed) by the caller: each
+    epoch reads them twice.
+    """
+    shapes = param_shapes(vocab, n_point_groups, n_topologies)
+    stats = train.agg(F.avg(label).alias("m"), F.stddev_samp(label).alias("s")).first()
+    y_mean = float(stats["m"] or 0.0)
+    y_std = float(stats["s"] or 0.0) or 1.0
+    cols = [*INPUT_COLUMNS, ((F.col(label) - y_mean) / y_std).alias("__y")]
+    train_in = train.select(*cols)
+    held_in = held_out.select(*cols)
+    flat = init_params(shapes)
+    size = len(flat)
+
+    best, best_loss, stale, history = flat, np.inf, 0, []
+    for epoch in range(1, epochs + 1):
+        current = flat
+
+        def run_epoch(it, current=current, epoch=epoch):
+            arrays, y = _collect_partition(it, "__y")
+            if arrays is None:
+                return
+            w = _local_epoch(current, shapes, arrays, y, epoch, lr, weight_decay, batch_size)
+            yield pd.DataFrame({"n": [len(y)], "w": [w.tolist()]})
+
+        parts = train_in.mapInPandas(run_epoch, "n long, w array<double>").collect()
+        total = sum(r["n"] for r in parts)
+        if total == 0:
+            break
+        flat = np.sum([np.asarray(r["w"]) * r["n"] for r in parts], axis=0) / total
+        assert flat.shape == (size,)
+        train_loss = _mean_loss(train_in, flat, shapes)
+        held_loss = _mean_loss(held_in, flat, shapes)
+        history.append({"epoch": epoch, "train_loss": train_loss, "validation_loss": held_loss})
+        if held_loss < best_loss:
+            best, best_loss, stale = flat, held_loss, 0
+        else:
+            stale += 1
+            if stale >= patience:
+                break
+    return SequenceAttentionModel(best, shapes, y_mean, y_std, history)
+
+
+def _mean_loss(df: DataFrame, flat: np.ndarray, shapes: dict) -> float:
+    """Mean squared error (standardised target) of ``flat`` over ``df``, one pass."""
+    def partial(it):
+        p = unpack(flat, shapes)
+        sse, n = 0.0, 0
+        for pdf in it:
+            if len(pdf) == 0:
+                continue
+            yhat, _ = forward(p, batch_arrays(pdf))
+            r = yhat - pdf["__y"].to_numpy().astype(float)
+            sse += float(r @ r)
+            n += len(r)
+        yield pd.DataFrame({"sse": [sse], "n": [n]})
+
+    row = df.mapInPandas(partial, "sse double, n long").agg(F.sum("sse"), F.sum("n")).first()
+    return float(row[0]) / row[1] if row[1] else float("nan")

@@ -1,0 +1,76 @@
+"""Attention sequence regressor: exact gradients, learning a token-driven target, and the query's shape."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from leakproof.models import sequence as SQ
+
+
+def _random_batch(rng, n=5, L=7, vocab=9, n_pg=3, n_tp=4):
+    lengths = rng.integers(0, L + 1, n)
+    lengths[0] = 0  # a row with no tokens at all
+    mask = np.arange(L)[None, :] < lengths[:, None]
+    ids = np.where(mask, rng.integers(1, vocab, (n, L)), 0)
+    return {
+        "node_ids": ids, "node_mask": mask,
+        "linker_ids": np.where(mask[::-1], rng.integers(1, vocab, (n, L)), 0), "linker_mask": mask[::-1].copy(),
+        "pg": rng.integers(0, n_pg, n), "topo": rng.integers(0, n_tp, n), "missing": rng.integers(0, 2, n) * 1.0,
+    }
+
+
+def test_gradient_matches_finite_differences():
+    rng = np.random.default_rng(0)
+    shapes = SQ.param_shapes(9, 3, 4, d=4, hidden=5)
+    flat = SQ.init_params(shapes, seed=1) + rng.normal(0, 0.05, sum(int(np.prod(s)) for s in shapes.values()))
+    batch = _random_batch(rng)
+    y = rng.normal(size=5)
+    _, grad = SQ.loss_and_grad(flat, shapes, batch, y)
+    eps = 1e-6
+    for i in rng.choice(len(flat), 60, replace=False):
+        up, down = flat.copy(), flat.copy()
+        up[i] += eps
+        down[i] -= eps
+        num = (SQ.loss_and_grad(up, shapes, batch, y)[0] - SQ.loss_and_grad(down, shapes, batch, y)[0]) / (2 * eps)
+        assert grad[i] == pytest.approx(num, rel=1e-4, abs=1e-6)
+
+
+def test_learns_a_target_carried_by_one_token(spark):
+    # Made-up rows: the target is 3 when token 5 occurs on the node side, else 0.
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(600):
+        n = int(rng.integers(1, 6))
+        node = rng.integers(2, 8, n).tolist()
+        linker = rng.integers(2, 8, int(rng.integers(0, 4))).tolist()
+        y = 3.0 if 5 in node else 0.0
+        pad = lambda t: (t + [0] * 6)[:6]
+        rows.append((f"m{i}", pad(node), [k < len(node) for k in range(6)], pad(linker),
+                     [k < len(linker) for k in range(6)], int(rng.integers(0, 3)), int(rng.integers(0, 2)),
+                     float(rng.integers(0, 2)), y))
+    schema = ("material_id string, node_ids array<int>, node_mask array<boolean>, linker_ids array<int>, "
+              "linker_mask array<boolean>, point_group_id int, topology_id int, topology_missing float, y double")
+    df = spark.createDataFrame(rows, schema).repartition(2)
+    train, held = df.filter("material_id < 'm5'"), df.filter("material_id >= 'm5'")
+    model = SQ.fit_sequence_model(train, held, "y", vocab=8, n_point_groups=3, n_topologies=2, epochs=40,
+                                  lr=1e-2, patience=10)
+    out = model.transform(held, keep=("material_id", "y")).toPandas()
+    rmse = float(np.sqrt(np.mean((out["prediction"] - out["y"]) ** 2)))
+    assert len(out) == held.count()
+    assert rmse < 0.5 * out["y"].std()
+    losses = pd.DataFrame(model.history)["validation_loss"]
+    assert losses.min() < losses.iloc[0]
+
+
+def test_query_scores_every_validation_row(spark, small_dir):
+    from leakproof.plans.sequences import model_sequence_transformer
+    from leakproof.plans.quality import benchmark_rows
+
+    out = model_sequence_transformer(spark, small_dir)
+    assert out.columns == ["target", "material_id", "y_true", "y_pred"]
+    n_val = benchmark_rows(spark, small_dir).filter("split = 'validation'").count()
+    counts = {r["target"]: r["count"] for r in out.groupBy("target").count().collect()}
+    assert counts == {"density": n_val, "pld": n_val, "lcd": n_val}
+    assert out.filter("y_pred is null or isnan(y_pred)").count() == 0
