@@ -56,3 +56,8 @@ def odd_dir(data_root) -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd-rows copy of the tables")
     return path
+
+
+@pytest.fixture(scope="session")
+def mid_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")

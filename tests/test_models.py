@@ -17,11 +17,6 @@ def _rmse(df):
         F.sqrt(F.avg((F.col("y_pred") - F.col("y_true")) ** 2)).alias("rmse")).collect()}
 
 
-@pytest.fixture(scope="module")
-def mid_dir(data_root):
-    return os.path.join(data_root, "sf0.01")
-
-
 @pytest.fixture(scope="module")
 def dummy_rmse(spark, mid_dir):
     return _rmse(modeling.model_dummy(spark, mid_dir))
