@@ -42,7 +42,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leakproof.models import custom
+from leakproof.models import custom, sequence
 
 SEED = 42
 MAX_TREE_DEPTH = 30  # MLlib's limit
@@ -224,6 +224,7 @@ CATALOG: dict[str, ModelSpec] = {
     "kneighbors_regressor": ModelSpec("kneighbors_regressor", "plain", custom.knn),
     "linear_svr": ModelSpec("linear_svr", "plain", custom.linear_svr),
     "mlp_regressor": ModelSpec("mlp_regressor", "plain", custom.mlp),
+    "selfies_transformer": ModelSpec("selfies_transformer", None, sequence.sequence_regressor),
     "poisson_regressor": ModelSpec("poisson_regressor", "plain", poisson),
     "svr_rbf": ModelSpec("svr_rbf", "plain", custom.kernel_svr),
     "nu_svr": ModelSpec("nu_svr", "plain", custom.kernel_svr),

@@ -275,3 +275,67 @@ def _mean_loss(df: DataFrame, flat: np.ndarray, shapes: dict) -> float:
 
     row = df.mapInPandas(partial, "sse double, n long").agg(F.sum("sse"), F.sum("n")).first()
     return float(row[0]) / row[1] if row[1] else float("nan")
+
+
+# ------------------------------------------------------------ catalog model
+
+RAW_COLUMNS = ["node_tokens", "linker_tokens", "point_group", "topology", "topology_missing"]
+
+
+class SequenceScorer:
+    """Numericalises raw token and category columns with the fitting rows' vocabularies, then scores.
+
+    The output keeps every column of the input except vector columns (which
+    Arrow batches do not carry) and adds ``prediction``.
+    """
+
+    def __init__(self, model: SequenceAttentionModel, vocab: DataFrame, lengths: dict, categories: DataFrame):
+        self.model, self.vocab, self.lengths, self.categories = model, vocab, lengths, categories
+
+    def numericalize(self, df: DataFrame) -> DataFrame:
+        from leakproof.operators import tokens as TK
+        out = TK.numericalize_and_pad(df, self.vocab, self.lengths)
+        for c in ("point_group", "topology"):
+            vocab = self.categories.filter(F.col("column") == c).select("value", "index")
+            m = TK.lookup(vocab, "value", "index")
+            if m is not None:
+                out = out.withColumn(f"{c}_id", F.coalesce(F.element_at(m, F.col(c)), F.lit(0)).cast("int"))
+            else:
+                out = out.join(vocab.select(F.col("value").alias(c), F.col("index").alias(f"{c}_id")), c, "left") \
+                    .withColumn(f"{c}_id", F.coalesce(F.col(f"{c}_id"), F.lit(0)).cast("int"))
+        return out.withColumn("topology_missing", F.col("topology_missing").cast("float"))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        from pyspark.ml.linalg import VectorUDT
+        keep = [f.name for f in df.schema.fields if not isinstance(f.dataType, VectorUDT)]
+        return self.model.transform(self.numericalize(df), keep=keep)
+
+
+def sequence_regressor(train: DataFrame, label: str, st, features: str = "features", **fit_args) -> SequenceScorer:
+    """Catalog fit: vocabulary, lengths and category indices from ``train``, then the attention model.
+
+    15% of the fitting rows (lowest hashed ranks of the material id) are held
+    out for early stopping.
+    """
+    from leakproof.functions.ranking import hashed_rank
+    from leakproof.operators import tokens as TK
+    from leakproof.session import cut_lineage
+
+    spark = train.sparkSession
+    train = train.filter(F.col(label).isNotNull())
+    vocab = cut_lineage(TK.build_vocab(spark, train))
+    lengths = {r["side"]: int(r["chosen_length"]) for r in TK.length_stats(train).collect()}
+    categories = cut_lineage(TK.category_vocab(train, "point_group", 1).withColumn("column", F.lit("point_group"))
+                             .unionByName(TK.category_vocab(train, "topology", 1)
+                                          .withColumn("column", F.lit("topology"))))
+    scorer = SequenceScorer(None, vocab, lengths, categories)
+    ranked = hashed_rank(scorer.numericalize(train).select("material_id", *INPUT_COLUMNS, label),
+                         "material_id", SEED, total_col="__n")
+    ranked = cut_lineage(ranked.withColumn("__held", F.col("rank") <= F.round(F.col("__n") * VALIDATION_FRACTION))
+                         .drop("rank", "__n"))
+    sizes = categories.groupBy("column").agg(F.max("index").alias("m")).collect()
+    n_cat = {r["column"]: int(r["m"]) + 1 for r in sizes}
+    n_vocab = int(vocab.agg(F.max("token_id")).first()[0]) + 1
+    scorer.model = fit_sequence_model(ranked.filter(~F.col("__held")), ranked.filter(F.col("__held")), label,
+                                      n_vocab, n_cat.get("point_group", 1), n_cat.get("topology", 1), **fit_args)
+    return scorer

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from leakproof.models import catalog as C
 from leakproof.models.pipeline import fit_feature_pipeline, fit_population_scaler
+from leakproof.models.sequence import RAW_COLUMNS
 from leakproof.operators.imputation import TARGETS
 from leakproof.plans.quality import benchmark_rows
 from leakproof.session import cut_lineage
@@ -28,8 +29,11 @@ class FeatureSet:
     def __init__(self, rows: DataFrame, fit_filter, min_df: int = 2):
         fit_rows = rows.filter(fit_filter)
         self.pipeline = fit_feature_pipeline(fit_rows, min_df)
+        # The sequence model reads the raw token and category columns instead of the vectors.
+        raw = [c for c in RAW_COLUMNS if c in rows.columns]
         vecs = self.pipeline.transform(rows).select(
-            "material_id", "split", *TARGETS, "features", F.when(fit_filter, True).otherwise(False).alias("__fit"))
+            "material_id", "split", *TARGETS, *raw, "features",
+            F.when(fit_filter, True).otherwise(False).alias("__fit"))
         self.vectors = cut_lineage(vecs)
         self._scaled: dict[str, DataFrame] = {}
         self._scalers: dict[str, object] = {}

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakproof.functions.ranking import hashed_rank
 from leakproof.models import sequence as SQ
 from leakproof.operators import tokens as TK
 from leakproof.operators.imputation import TARGETS
@@ -88,25 +87,18 @@ def sequence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_sequence_transformer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation predictions of the attention sequence model for each target.
 
-    Vocabulary, lengths and category indices come from the train rows.  Per
-    target the model is fitted on train rows with a known target; 15% of them
-    (lowest hashed ranks of the material id) are held out for early stopping.
+    Per target the catalog's sequence regressor learns its vocabulary, lengths
+    and category indices from the train rows with a known target, holds 15% of
+    them out for early stopping, and scores every validation row.
     """
-    seq = sequence_rows(spark, data_dir)
-    sizes = seq.agg(F.max(F.array_max("node_ids")).alias("n"), F.max(F.array_max("linker_ids")).alias("l"),
-                    F.max("point_group_id").alias("pg"), F.max("topology_id").alias("tp")).first()
-    vocab = max(int(sizes["n"] or 0), int(sizes["l"] or 0), len(TK.SPECIAL_TOKENS) - 1) + 1
-    n_pg, n_tp = int(sizes["pg"] or 0) + 1, int(sizes["tp"] or 0) + 1
-    validation = seq.filter(F.col("split") == "validation")
+    rows = benchmark_rows(spark, data_dir).filter(F.col("split").isin("train", "validation"))
+    rows = cut_lineage(rows.select("material_id", "split", *TARGETS, *SQ.RAW_COLUMNS))
+    train = rows.filter(F.col("split") == "train")
+    validation = rows.filter(F.col("split") == "validation")
     parts = []
     for target in TARGETS:
-        known = seq.filter((F.col("split") == "train") & F.col(target).isNotNull())
-        ranked = hashed_rank(known, "material_id", SQ.SEED, total_col="__n")
-        held = F.col("rank") <= F.round(F.col("__n") * SQ.VALIDATION_FRACTION)
-        ranked = cut_lineage(ranked.withColumn("__held", held).drop("rank", "__n"))
-        model = SQ.fit_sequence_model(ranked.filter(~F.col("__held")), ranked.filter(F.col("__held")), target,
-                                      vocab, n_pg, n_tp)
-        scored = model.transform(validation, keep=("material_id", target))
+        model = SQ.sequence_regressor(train, target, None)
+        scored = model.transform(validation.select("material_id", target, *SQ.RAW_COLUMNS))
         parts.append(cut_lineage(scored.select(F.lit(target).alias("target"), "material_id",
                                                F.col(target).cast("double").alias("y_true"),
                                                F.col("prediction").alias("y_pred"))))

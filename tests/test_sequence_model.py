@@ -74,3 +74,15 @@ def test_query_scores_every_validation_row(spark, small_dir):
     counts = {r["target"]: r["count"] for r in out.groupBy("target").count().collect()}
     assert counts == {"density": n_val, "pld": n_val, "lcd": n_val}
     assert out.filter("y_pred is null or isnan(y_pred)").count() == 0
+
+
+def test_catalog_entry_runs_in_the_holdout_stage(spark, small_dir, tmp_path):
+    from leakproof.plans import stages
+
+    out = stages.run_holdout_stage(spark, small_dir, models=["selfies_transformer"], targets=["density"],
+                                   store=str(tmp_path / "store"))
+    rows = out.collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert r["model"] == "selfies_transformer" and r["message"] is None
+    assert r["validation_rmse"] is not None and np.isfinite(r["validation_rmse"])
