@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leakproof.models import sequence as SQ
 from leakproof.operators import tokens as TK
 from leakproof.operators.imputation import TARGETS
-from leakproof.plans.quality import benchmark_rows, prepared
+from leakproof.plans.quality import benchmark_rows, materialized_benchmark, prepared
 from leakproof.session import cut_lineage, fresh_path
 
 
@@ -52,8 +52,12 @@ def chosen_lengths(stats: DataFrame) -> dict[str, int]:
 
 
 def numericalize_and_pad(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token ids padded to the chosen lengths, with masks."""
-    rows = benchmark_rows(spark, data_dir)
+    """Token ids padded to the chosen lengths, with masks.
+
+    The vocabulary, the lengths and the ids are three passes over the rows, so
+    the benchmark table is written once and read back by split.
+    """
+    rows = materialized_benchmark(spark, data_dir)
     train = rows.filter(F.col("split") == "train")
     vocab = TK.build_vocab(spark, train)
     lengths = chosen_lengths(TK.length_stats(train))
@@ -63,14 +67,14 @@ def numericalize_and_pad(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train-vocabulary indices of the categoricals, unseen as 0."""
-    rows = benchmark_rows(spark, data_dir)
+    rows = materialized_benchmark(spark, data_dir)
     train = rows.filter(F.col("split") == "train")
     return TK.encode_categories(rows, train).select("material_id", "point_group_id", "topology_id")
 
 
 def sequence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full sequence-model input rows, written partitioned by split."""
-    rows = benchmark_rows(spark, data_dir)
+    rows = materialized_benchmark(spark, data_dir)
     train = rows.filter(F.col("split") == "train")
     vocab = TK.build_vocab(spark, train)
     lengths = chosen_lengths(TK.length_stats(train))
