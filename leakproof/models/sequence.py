@@ -227,6 +227,7 @@ def fit_sequence_model(train: DataFrame, held_out: DataFrame, label: str, vocab:
     cols = [*INPUT_COLUMNS, ((F.col(label) - y_mean) / y_std).alias("__y")]
     train_in = train.select(*cols)
     held_in = held_out.select(*cols)
+    both = train_in.withColumn("__part", F.lit(0)).unionByName(held_in.withColumn("__part", F.lit(1)))
     flat = init_params(shapes)
     size = len(flat)
 
@@ -247,11 +248,12 @@ def fit_sequence_model(train: DataFrame, held_out: DataFrame, label: str, vocab:
             break
         flat = np.sum([np.asarray(r["w"]) * r["n"] for r in parts], axis=0) / total
         assert flat.shape == (size,)
-        train_loss = _mean_loss(train_in, flat, shapes)
-        held_loss = _mean_loss(held_in, flat, shapes)
+        train_loss, held_loss = _mean_losses(both, flat, shapes)
         history.append({"epoch": epoch, "train_loss": train_loss, "validation_loss": held_loss})
-        if held_loss < best_loss:
-            best, best_loss, stale = flat, held_loss, 0
+        # With no held-out rows (a tiny table) the train loss decides.
+        monitored = held_loss if not np.isnan(held_loss) else train_loss
+        if monitored < best_loss:
+            best, best_loss, stale = flat, monitored, 0
         else:
             stale += 1
             if stale >= patience:
@@ -259,22 +261,25 @@ def fit_sequence_model(train: DataFrame, held_out: DataFrame, label: str, vocab:
     return SequenceAttentionModel(best, shapes, y_mean, y_std, history)
 
 
-def _mean_loss(df: DataFrame, flat: np.ndarray, shapes: dict) -> float:
-    """Mean squared error (standardised target) of ``flat`` over ``df``, one pass."""
+def _mean_losses(df: DataFrame, flat: np.ndarray, shapes: dict) -> tuple[float, float]:
+    """Mean squared error (standardised target) of ``flat`` for ``__part`` 0 and 1 of ``df``, one pass."""
     def partial(it):
         p = unpack(flat, shapes)
-        sse, n = 0.0, 0
+        sse, n = np.zeros(2), np.zeros(2, dtype=np.int64)
         for pdf in it:
             if len(pdf) == 0:
                 continue
             yhat, _ = forward(p, batch_arrays(pdf))
-            r = yhat - pdf["__y"].to_numpy().astype(float)
-            sse += float(r @ r)
-            n += len(r)
-        yield pd.DataFrame({"sse": [sse], "n": [n]})
-
-    row = df.mapInPandas(partial, "sse double, n long").agg(F.sum("sse"), F.sum("n")).first()
-    return float(row[0]) / row[1] if row[1] else float("nan")
+            r2 = (yhat - pdf["__y"].to_numpy().astype(float)) ** 2
+            part = pdf["__part"].to_numpy().astype(np.int64)
+            sse += np.bincount(part, weights=r2, minlength=2)
+            n += np.bincount(part, minlength=2)
+        yield pd.DataFrame({"part": [0, 1], "sse": sse, "n": n})
+
+    rows = df.mapInPandas(partial, "part int, sse double, n long").groupBy("part") \
+        .agg(F.sum("sse").alias("sse"), F.sum("n").alias("n")).collect()
+    by = {r["part"]: (r["sse"], r["n"]) for r in rows}
+    return tuple(by[k][0] / by[k][1] if by.get(k, (0, 0))[1] else float("nan") for k in (0, 1))
 
 
 # ------------------------------------------------------------ catalog model

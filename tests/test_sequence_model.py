@@ -86,3 +86,15 @@ def test_catalog_entry_runs_in_the_holdout_stage(spark, small_dir, tmp_path):
     r = rows[0]
     assert r["model"] == "selfies_transformer" and r["message"] is None
     assert r["validation_rmse"] is not None and np.isfinite(r["validation_rmse"])
+
+
+def test_fits_without_held_out_rows(spark):
+    # Made-up rows; the held-out frame is empty, so the train loss drives early stopping.
+    rows = [(f"m{i}", [2 + i % 3, 0], [True, False], [3, 4], [True, True], 0, 1, 0.0, float(i % 3))
+            for i in range(30)]
+    schema = ("material_id string, node_ids array<int>, node_mask array<boolean>, linker_ids array<int>, "
+              "linker_mask array<boolean>, point_group_id int, topology_id int, topology_missing float, y double")
+    df = spark.createDataFrame(rows, schema)
+    model = SQ.fit_sequence_model(df, df.filter("false"), "y", vocab=5, n_point_groups=1, n_topologies=2, epochs=5, lr=1e-2)
+    assert not np.array_equal(model.flat, SQ.init_params(model.shapes))
+    assert all(np.isnan(h["validation_loss"]) for h in model.history)
