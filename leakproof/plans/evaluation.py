@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leakproof.operators import metrics as M
 from leakproof.plans.results import leaderboard_frame
-from leakproof.sources.tables import PREDICTION_ROWS, load
+from leakproof.sources.tables import MATERIAL_PREPARED, PREDICTION_ROWS, load
 
 
 def _pred(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +19,35 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.regression_metrics(_pred(spark, data_dir))
 
 
+def error_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of every stage, target, model and role within each point group and each topology.
+
+    Shows where models fail: per category value the row count, mae, rmse and
+    the rmse relative to the same run's rmse over all its rows.  Categories
+    come from the prepared table, one row per material (the smallest value
+    when a material id repeats), joined on the material id; a missing
+    category is its own group.  Sums and counts combine map-side, so a
+    category holding most rows is never gathered in one task.
+    """
+    cats = load(spark, data_dir, MATERIAL_PREPARED).groupBy("material_id").agg(
+        F.min("point_group").alias("point_group"), F.min("topology").alias("topology"))
+    ok = F.col("y_pred").isNotNull() & ~F.isnan("y_pred") & F.col("y_true").isNotNull() & ~F.isnan("y_true")
+    pred = _pred(spark, data_dir).filter(ok).select(
+        "stage", "target", "model", "role", "material_id", (F.col("y_pred") - F.col("y_true")).alias("e"))
+    both = pred.join(cats, "material_id")
+    long = both.select("stage", "target", "model", "role", "e", F.explode(F.array(
+        F.struct(F.lit("point_group").alias("category"), F.col("point_group").alias("value")),
+        F.struct(F.lit("topology").alias("category"), F.col("topology").alias("value")))).alias("c")) \
+        .select("stage", "target", "model", "role", "c.category", "c.value", "e")
+    g = long.groupBy("stage", "target", "model", "role", "category", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs("e")).alias("mae"), F.sum(F.col("e") * F.col("e")).alias("sse"))
+    run = Window.partitionBy("stage", "target", "model", "role", "category")
+    run_rmse = F.sqrt(F.sum("sse").over(run) / F.sum("n").over(run))
+    rmse = F.sqrt(F.col("sse") / F.col("n"))
+    return g.select("stage", "target", "model", "role", "category", "value", "n", "mae", rmse.alias("rmse"),
+                    F.when(run_rmse > 0, rmse / run_rmse).alias("rmse_ratio"))
+
+
 def normalized_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE over the sample std of the target on the run's fitting rows."""
     return M.normalized_rmse(_pred(spark, data_dir))
@@ -113,3 +142,26 @@ FROM m
 WHERE stage IN ('kfold', 'groupkfold')
 GROUP BY stage, target, model, role
 """
+
+# Reference SQL (DuckDB) for error_by_category; the tests compare the job with it.
+ERROR_BY_CATEGORY_SQL = """
+WITH c AS (
+  SELECT material_id, min(point_group) AS point_group, min(topology) AS topology
+  FROM material_prepared GROUP BY material_id
+), p AS (
+  SELECT p.stage, p.target, p.model, p.role, p.y_pred - p.y_true AS e, c.point_group, c.topology
+  FROM prediction_rows p JOIN c ON p.material_id = c.material_id
+  WHERE p.y_pred IS NOT NULL AND NOT isnan(p.y_pred) AND p.y_true IS NOT NULL AND NOT isnan(p.y_true)
+), u AS (
+  SELECT stage, target, model, role, 'point_group' AS category, point_group AS value, e FROM p
+  UNION ALL
+  SELECT stage, target, model, role, 'topology' AS category, topology AS value, e FROM p
+), g AS (
+  SELECT stage, target, model, role, category, value, count(*) AS n, avg(abs(e)) AS mae, sum(e * e) AS sse
+  FROM u GROUP BY stage, target, model, role, category, value
+)
+SELECT stage, target, model, role, category, value, n, mae, sqrt(sse / n) AS rmse,
+       CASE WHEN sum(sse) OVER w > 0 THEN sqrt(sse / n) / sqrt(sum(sse) OVER w / sum(n) OVER w) END AS rmse_ratio
+FROM g
+WINDOW w AS (PARTITION BY stage, target, model, role, category)
+"""
