@@ -48,6 +48,24 @@ def error_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(run_rmse > 0, rmse / run_rmse).alias("rmse_ratio"))
 
 
+def fold_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of each model's per-fold validation rmse rank across the k-fold and group k-fold stages.
+
+    Within every (stage, target, fold) the models are ranked by validation
+    rmse (1 = best, ties share the lower rank); per target and model the job
+    reports how many folds it was ranked in and the mean, sample std, best and
+    worst rank, so a leader that wins on average but not fold by fold stands out.
+    """
+    m = M.regression_metrics(_pred(spark, data_dir)).filter(
+        F.col("stage").isin("kfold", "groupkfold") & (F.col("role") == "validation") & F.col("rmse").isNotNull())
+    fold = Window.partitionBy("stage", "target", "fold").orderBy("rmse")
+    ranked = m.select("stage", "target", "model", "fold", F.rank().over(fold).alias("r"))
+    return ranked.groupBy("target", "model").agg(
+        F.count(F.lit(1)).alias("n_folds"), F.avg("r").alias("rank_mean"),
+        F.coalesce(F.stddev_samp("r"), F.lit(0.0)).alias("rank_std"),
+        F.min("r").alias("rank_best"), F.max("r").alias("rank_worst"))
+
+
 def normalized_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE over the sample std of the target on the run's fitting rows."""
     return M.normalized_rmse(_pred(spark, data_dir))
@@ -165,3 +183,14 @@ SELECT stage, target, model, role, category, value, n, mae, sqrt(sse / n) AS rms
 FROM g
 WINDOW w AS (PARTITION BY stage, target, model, role, category)
 """
+
+# Reference SQL (DuckDB) for fold_stability; the tests compare the job with it.
+FOLD_STABILITY_SQL = f"""
+WITH m AS ({REGRESSION_METRICS_SQL}), r AS (
+  SELECT target, model, rank() OVER (PARTITION BY stage, target, fold ORDER BY rmse) AS r
+  FROM m WHERE stage IN ('kfold', 'groupkfold') AND role = 'validation' AND rmse IS NOT NULL
+)
+SELECT target, model, count(*) AS n_folds, avg(r) AS rank_mean, coalesce(stddev_samp(r), 0.0) AS rank_std,
+       min(r) AS rank_best, max(r) AS rank_worst
+FROM r GROUP BY target, model
+"""

@@ -16,6 +16,7 @@ CASES = [
     ("regression_metrics", evaluation.regression_metrics, evaluation.REGRESSION_METRICS_SQL),
     ("cv_summary", evaluation.cv_summary, evaluation.CV_SUMMARY_SQL),
     ("error_by_category", evaluation.error_by_category, evaluation.ERROR_BY_CATEGORY_SQL),
+    ("fold_stability", evaluation.fold_stability, evaluation.FOLD_STABILITY_SQL),
     ("check_duplicate_ids", quality.check_duplicate_ids, quality.CHECK_DUPLICATE_IDS_SQL),
     ("check_target_nulls", quality.check_target_nulls, quality.CHECK_TARGET_NULLS_SQL),
     ("token_counts", sequences.token_counts, sequences.TOKEN_COUNTS_SQL),
