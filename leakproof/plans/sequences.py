@@ -88,6 +88,34 @@ def sequence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "topology_id", "topology_missing", "density", "pld", "lcd")
 
 
+def token_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per side and token: rows holding it in train, validation and test, and their shares of each split.
+
+    A token in held-out rows but in no train row (``unseen_in_train``) has no
+    fitted weight or embedding; a large gap between ``train_share`` and
+    ``heldout_share`` marks drift between the splits.  Each row counts a token
+    once; counts combine map-side, and the three split sizes are one small
+    aggregate brought to the driver.
+    """
+    rows = materialized_benchmark(spark, data_dir).filter(F.col("split").isin("train", "validation", "test"))
+    sizes = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    n_train = sizes.get("train", 0)
+    n_held = sizes.get("validation", 0) + sizes.get("test", 0)
+    long = rows.select("split", F.explode(F.array(*[
+        F.struct(F.lit(side).alias("side"), F.array_distinct(F.col(col)).alias("tokens"))
+        for side, col in TK.SIDES.items()])).alias("s")) \
+        .select("split", "s.side", F.explode("s.tokens").alias("token")).filter(F.col("token").isNotNull())
+    counts = long.groupBy("side", "token").agg(
+        *[F.count(F.when(F.col("split") == sp, True)).alias(f"{sp}_rows") for sp in ("train", "validation", "test")])
+    held = F.col("validation_rows") + F.col("test_rows")
+    share = lambda c, n: (F.col(c) / F.lit(n)) if n else F.lit(None).cast("double")
+    return counts.select(
+        "side", "token", "train_rows", "validation_rows", "test_rows",
+        share("train_rows", n_train).alias("train_share"),
+        ((held / F.lit(n_held)) if n_held else F.lit(None).cast("double")).alias("heldout_share"),
+        ((F.col("train_rows") == 0) & (held > 0)).alias("unseen_in_train"))
+
+
 def model_sequence_transformer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation predictions of the attention sequence model for each target.
 

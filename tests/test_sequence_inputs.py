@@ -47,3 +47,28 @@ def test_numericalize_query_matches_brute_force(spark, mid_dir):
         s = src[r["material_id"]]
         assert (r["node_ids"], r["node_mask"]) == tuple(_brute(s["node_tokens"], vocab, lengths["node"]))
         assert (r["linker_ids"], r["linker_mask"]) == tuple(_brute(s["linker_tokens"], vocab, lengths["linker"]))
+
+
+def test_token_drift_matches_brute_force(spark, mid_dir):
+    from collections import Counter
+
+    from leakproof.plans.quality import benchmark_rows
+    from leakproof.plans.sequences import token_drift
+
+    rows = benchmark_rows(spark, mid_dir).filter(F.col("split").isin("train", "validation", "test")) \
+        .select("split", "node_tokens", "linker_tokens").collect()
+    sizes = Counter(r["split"] for r in rows)
+    want = {}
+    for r in rows:
+        for side, col in (("node", "node_tokens"), ("linker", "linker_tokens")):
+            for t in set(r[col] or []) - {None}:
+                want.setdefault((side, t), Counter())[r["split"]] += 1
+    got = {(r["side"], r["token"]): r for r in token_drift(spark, mid_dir).collect()}
+    assert set(got) == set(want)
+    n_held = sizes["validation"] + sizes["test"]
+    for key, c in want.items():
+        g = got[key]
+        assert (g["train_rows"], g["validation_rows"], g["test_rows"]) == (c["train"], c["validation"], c["test"])
+        assert abs(g["train_share"] - c["train"] / sizes["train"]) < 1e-12
+        assert abs(g["heldout_share"] - (c["validation"] + c["test"]) / n_held) < 1e-12
+        assert g["unseen_in_train"] == (c["train"] == 0 and c["validation"] + c["test"] > 0)
