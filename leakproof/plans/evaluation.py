@@ -66,6 +66,31 @@ def fold_stability(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("r").alias("rank_best"), F.max("r").alias("rank_worst"))
 
 
+def signature_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of rows whose input signature also occurs in train, against the other held-out rows.
+
+    A validation or test row with the same inputs as some train row is an easy
+    case (near leakage); per stage, target, model and role the job splits
+    the held-out predictions into those rows (``seen_in_train``) and the rest,
+    with row count, mae and rmse of each.  Train signatures meet held-out rows
+    in a semi join; the flag is kept per material id (any of its rows seen),
+    so a repeated id cannot multiply prediction rows.
+    """
+    from leakproof.plans.quality import benchmark_rows
+
+    rows = benchmark_rows(spark, data_dir).select("material_id", "split", "input_signature")
+    train = rows.filter(F.col("split") == "train").select("input_signature")
+    held = rows.filter(F.col("split").isin("validation", "test"))
+    seen = held.join(train, "input_signature", "left_semi").select("material_id", F.lit(True).alias("s"))
+    flags = held.select("material_id").join(seen, "material_id", "left").groupBy("material_id").agg(
+        F.coalesce(F.max("s"), F.lit(False)).alias("seen_in_train"))
+    ok = F.col("y_pred").isNotNull() & ~F.isnan("y_pred") & F.col("y_true").isNotNull() & ~F.isnan("y_true")
+    pred = _pred(spark, data_dir).filter(ok & F.col("role").isin("validation", "test")).select(
+        "stage", "target", "model", "role", "material_id", (F.col("y_pred") - F.col("y_true")).alias("e"))
+    return pred.join(flags, "material_id").groupBy("stage", "target", "model", "role", "seen_in_train").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs("e")).alias("mae"), F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"))
+
+
 def normalized_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE over the sample std of the target on the run's fitting rows."""
     return M.normalized_rmse(_pred(spark, data_dir))

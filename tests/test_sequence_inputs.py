@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from leakproof.operators import tokens as TK
@@ -72,3 +73,35 @@ def test_token_drift_matches_brute_force(spark, mid_dir):
         assert abs(g["train_share"] - c["train"] / sizes["train"]) < 1e-12
         assert abs(g["heldout_share"] - (c["validation"] + c["test"]) / n_held) < 1e-12
         assert g["unseen_in_train"] == (c["train"] == 0 and c["validation"] + c["test"] > 0)
+
+
+def test_signature_overlap_matches_brute_force(spark, mid_dir):
+    import math
+
+    from leakproof.plans.evaluation import signature_overlap
+    from leakproof.plans.quality import benchmark_rows
+    from leakproof.sources.tables import PREDICTION_ROWS, load
+
+    rows = benchmark_rows(spark, mid_dir).select("material_id", "split", "input_signature").collect()
+    train_sigs = {r["input_signature"] for r in rows if r["split"] == "train"}
+    flag = {}
+    for r in rows:
+        if r["split"] in ("validation", "test"):
+            flag[r["material_id"]] = flag.get(r["material_id"], False) or r["input_signature"] in train_sigs
+    want = {}
+    for p in load(spark, mid_dir, PREDICTION_ROWS).collect():
+        if p["role"] not in ("validation", "test") or p["material_id"] not in flag:
+            continue
+        if p["y_pred"] is None or p["y_true"] is None or math.isnan(p["y_pred"]) or math.isnan(p["y_true"]):
+            continue
+        key = (p["stage"], p["target"], p["model"], p["role"], flag[p["material_id"]])
+        want.setdefault(key, []).append(p["y_pred"] - p["y_true"])
+    got = {(r["stage"], r["target"], r["model"], r["role"], r["seen_in_train"]): r
+           for r in signature_overlap(spark, mid_dir).collect()}
+    assert set(got) == set(want) and any(k[-1] for k in want)
+    for key, errs in want.items():
+        g = got[key]
+        assert g["n"] == len(errs)
+        # Relative bounds: a diverged model's errors reach 1e10 or more.
+        assert g["rmse"] == pytest.approx(math.sqrt(sum(e * e for e in errs) / len(errs)), rel=1e-9, abs=1e-9)
+        assert g["mae"] == pytest.approx(sum(abs(e) for e in errs) / len(errs), rel=1e-9, abs=1e-9)
