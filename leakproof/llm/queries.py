@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakproof.llm import exact_dedup, mixing, near_dedup, packing, repeats, url_rules
+from leakproof.llm import exact_dedup, mixing, near_dedup, neighbours, packing, quality, repeats, toxicity, url_rules
 from leakproof.sources.tables import load
 
 # Which sites' pages a crawl may use; the longest fitting rule decides.
@@ -24,14 +24,14 @@ CRAWL_RULES = (
 )
 
 
-def _ranks_path() -> str:
+def ranks_path() -> str:
     """The vocabulary of the byte-level tokenizer, in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's tokens lie in sequences of 2048, with a checksum of every piece."""
-    pieces = packing.pack(load(spark, data_dir, "documents"), _ranks_path(), length=2048, end_id=1)
+    pieces = packing.pack(load(spark, data_dir, "documents"), ranks_path(), length=2048, end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
@@ -60,3 +60,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are 85 % alike in their runs of five words, and which one stays."""
     return near_dedup.near_duplicates(load(spark, data_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be labelled toxic."""
+    return toxicity.toxicity_scores(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be labelled as good text."""
+    return quality.quality_scores(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest neighbours of every hundredth vector among all others."""
+    return neighbours.nearest(load(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)

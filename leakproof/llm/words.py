@@ -21,6 +21,7 @@ SLICE_BYTES = 1 << 20
 SPACES = b" \t\n\v\f\r"
 
 _IS_SPACE = np.isin(np.arange(256), list(SPACES))
+_IS_LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 # Odd, so that each power has an inverse modulo 2**64.
@@ -38,8 +39,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_codes(seed: int) -> np.ndarray:
-    return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x2545F4914F6CDD1D) + np.uint64(seed))
+_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x2545F4914F6CDD1D))
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -105,13 +105,16 @@ def slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Itera
         begun += len(chunk)
 
 
-def words(texts: Texts, lower: bool = False, seed: int = 0) -> Words:
-    """Every word of the slice with a 64-bit hash of its bytes; ``lower`` first lower-cases A to Z."""
+def words(texts: Texts, lower: bool = False, letters: bool = False) -> Words:
+    """Every word of the slice with a 64-bit hash of its bytes; ``lower`` first lower-cases A to Z.
+
+    With ``letters``, words are runs of ASCII letters and of bytes beyond ASCII instead.
+    """
     data = _LOWER[texts.data] if lower else texts.data
     n = len(data)
     if not n:
         return Words(np.zeros(len(texts) + 1, np.int64), *(np.empty(0, np.int64),) * 2, np.empty(0, np.uint64))
-    solid = ~_IS_SPACE[data]
+    solid = _IS_LETTER[data] if letters else ~_IS_SPACE[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     edges = texts.starts[:-1][texts.starts[:-1] < n]
@@ -121,12 +124,17 @@ def words(texts: Texts, lower: bool = False, seed: int = 0) -> Words:
     last = edges[edges > 0] - 1
     ends[last] = solid[last]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return Words(np.searchsorted(start, texts.starts), start, end, span_hashes(data, start, [end])[0])
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, ends: list[np.ndarray]) -> list[np.ndarray]:
+    """Hashes of the bytes from ``start`` up to each of ``ends``."""
+    n = len(data)
     power, inverse = _base_powers(n)
     total = np.empty(n + 1, np.uint64)
     total[0] = 0
-    np.cumsum(_byte_codes(seed)[data] * power[:n], out=total[1:])
-    hashes = mix((total[end] - total[start]) * inverse[start])
-    return Words(np.searchsorted(start, texts.starts), start, end, hashes)
+    np.cumsum(_BYTE_CODES[data] * power[:n], out=total[1:])
+    return [mix((total[end] - total[start]) * inverse[start]) for end in ends]
 
 
 def runs(hashes: np.ndarray, k: int) -> np.ndarray:
