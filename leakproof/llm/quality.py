@@ -89,7 +89,7 @@ def hinge_model(rows: list[np.ndarray], y: np.ndarray, scale: np.ndarray, cost:
 
 def fit(rows: list[np.ndarray], y: np.ndarray) -> tuple[np.ndarray, float]:
     """A weight for each feature and a bias whose sum is the log odds of class 1."""
-    if y.min(initial=1) == y.max(initial=0):
+    if y.min(initial=1) >= y.max(initial=0):
         return np.zeros(FEATURES), float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
     # Every fourth row only calibrates.
     use = np.arange(len(y)) % 4 != 0 if len(y) >= 40 else np.ones(len(y), bool)

@@ -83,7 +83,7 @@ def _count(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.RecordB
             blocks, first = np.unique(touched // np.uint64(_BLOCK), return_index=True)
             for b, cut in zip(blocks.tolist(), np.split((touched % np.uint64(_BLOCK)).astype("<u2"), first[1:])):
                 part.append((row * cells + b * _BLOCK) // _PART)
-                block.append(b * _BLOCK % _PART)
+                block.append((row * cells + b * _BLOCK) % _PART)
                 values.append(cut.tobytes())
         held.clear()
         return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(block, pa.int32()), pa.array(values, pa.binary())],

@@ -129,7 +129,7 @@ def label_model(votes: np.ndarray, labels: np.ndarray, passes: int = 30) -> np.n
         on, off = np.log(rates[0] / rates[1]), np.log((1 - rates[0]) / (1 - rates[1]))
         prior = np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5))
         toxic = sigmoid(prior + told + votes @ (on * weight) + (1 - votes) @ (off * weight))
-        if np.abs(toxic - before).max() < 1e-6:
+        if np.abs(toxic - before).max(initial=0) < 1e-6:
             break
     return toxic
 

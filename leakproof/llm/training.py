@@ -85,7 +85,7 @@ def logistic(rows: list[np.ndarray], target: np.ndarray, n_features: int, penalt
     most = max((len(r) for r in rows), default=0) + 1
     rate = 4 / most / (np.bincount(feature, minlength=n_features) + 4 * penalty)
     weights = ahead = np.zeros(n_features)
-    bias = ahead_bias = float(np.log((target.sum() + 0.5) / (len(target) - target.sum() + 0.5)))
+    bias = ahead_bias = float(np.log((target.sum() + 0.5) / (len(target) - target.sum() + 1.5)))
     for step in range(steps):
         off = sigmoid(ahead_bias + np.bincount(owner, ahead[feature], len(rows))) - target
         new = ahead - rate * (np.bincount(feature, off[owner], n_features) + penalty * ahead)
