@@ -46,6 +46,10 @@ def is_missing_number(c: Column) -> Column:
     return c.isNull() | F.isnan(c)
 
 
+# A whole bracketed list of quoted strings with backslash escapes; a comma may follow the last.
+STRING_LIST = (r"""(?s)^\[\s*(?:(?:'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+")\s*(?:,\s*(?=['"\]])|(?=\])))*+\]$""")
+
+
 def parse_list_literal(c: Column) -> Column:
     """Parse a cell holding a list literal, bare text or nothing into a clean array.
 
@@ -55,11 +59,10 @@ def parse_list_literal(c: Column) -> Column:
     item.  Items are trimmed; empty and none/nan items are dropped.
     """
     trimmed = F.trim(c)
-    looks_like_list = trimmed.startswith("[") & trimmed.endswith("]")
-    # from_json with single quotes allowed reads Python-style string lists;
-    # anything that is not a list of strings (e.g. "[Cu]") comes back null.
+    looks_like_list = trimmed.rlike(STRING_LIST)
+    # from_json reads only the first list and unquoted numbers too, so the form of the whole is checked first.
     parsed = F.from_json(
-        trimmed, "array<string>", {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
+        F.regexp_replace(trimmed, r",\s*\]$", "]"), "array<string>", {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
     )
     items = (
         F.when(c.isNull() | (trimmed == ""), F.array().cast("array<string>"))

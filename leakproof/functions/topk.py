@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leakproof.session import cut_lineage
+
 # Sub-groups a group is spread over before its k smallest values are merged.
 SPREAD = 256
 
@@ -36,14 +38,16 @@ def sorted_rank(df: DataFrame, order: list[str], rank_col: str = "rank", partiti
     Rows are range-partitioned on the order columns (partition i holds smaller
     keys than partition i+1), ranked inside each partition, and shifted by the
     row counts of the partitions before them (a table of one row per
-    partition).  The range exchange is shared by both branches of the plan.
+    partition).  Range bounds come from a sample, and another read of the plan
+    may draw other bounds, so the partitioned rows are written once with their
+    partition number and both steps read those.
     """
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id()))
     sizes = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__c"))
     offsets = sizes.select("__pid", F.coalesce(
         F.sum("__c").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     ).alias("__off"))
     within = Window.partitionBy("__pid").orderBy(*order)
     ranked = ranged.withColumn("__within", F.row_number().over(within)).join(F.broadcast(offsets), "__pid")
-    return ranked.withColumn(rank_col, (F.col("__within") + F.col("__off")).cast("int")).drop("__pid", "__within", "__off")
+    return ranked.withColumn(rank_col, F.col("__within") + F.col("__off")).drop("__pid", "__within", "__off")

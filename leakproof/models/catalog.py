@@ -7,16 +7,9 @@ by the population std, ``"centre"`` = centre then divide) and a fit function
 sample std, which several parameter conversions need.
 
 Linear least-squares models are solved exactly from one distributed Gram
-pass (``custom.ols``, ``ridge_exact``, ``lasso_exact``, ``elastic_net_exact``);
-the Spark ML ``LinearRegression`` equivalents below are kept for pipelines that
-must be saved with Spark ML persistence.  Their parameter conversions to Spark
-ML's objective (labels are standardised internally by ``LinearRegression``):
-
-* ridge ``alpha``: ``regParam = alpha / n * s_y``, elastic-net mixing 0;
-* lasso ``alpha``: ``regParam = alpha``, mixing 1;
-* elastic net ``alpha, r``: ``l1 = alpha r``, ``l2 = alpha (1 - r) s_y``,
-  ``regParam = l1 + l2``, mixing ``l1 / (l1 + l2)``;
-* huber ``alpha``: ``regParam = alpha / n``;
+pass (``custom.ols``, ``ridge_exact``, ``lasso_exact``, ``elastic_net_exact``).
+Spark ML's objective scales one penalty differently:
+
 * poisson ``alpha``: ``regParam = alpha``-scaled to the GLM's 1/n loss.
 
 Tree models map to MLlib trees; MLlib caps depth at 30 and has no random
@@ -25,24 +18,20 @@ split thresholds, so the randomised trees use random feature subsets only.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
     GeneralizedLinearRegression,
-    LinearRegression,
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leakproof.models import custom, sequence
+from leakproof.models import custom
 
 SEED = 42
 MAX_TREE_DEPTH = 30  # MLlib's limit
@@ -80,34 +69,6 @@ def dummy_mean(train, label, st: FitStats, features="features"):
     return SQLTransformer(statement=f"SELECT *, CAST({st.mean!r} AS DOUBLE) AS prediction FROM __THIS__")
 
 
-def _linreg(features, label, reg, mix, loss="squaredError", epsilon=1.35, max_iter=500):
-    return LinearRegression(featuresCol=features, labelCol=label, regParam=reg, elasticNetParam=mix,
-                            standardization=False, solver="l-bfgs", loss=loss, epsilon=epsilon,
-                            maxIter=max_iter, tol=1e-9)
-
-
-def linear_regression(train, label, st, features="features"):
-    return _linreg(features, label, 0.0, 0.0, max_iter=1000).fit(train)
-
-
-def ridge(train, label, st, features="scaled", alpha=1.0):
-    return _linreg(features, label, alpha / st.n * max(st.std, 1e-12), 0.0).fit(train)
-
-
-def lasso(train, label, st, features="scaled", alpha=0.001):
-    return _linreg(features, label, alpha, 1.0, max_iter=3000).fit(train)
-
-
-def elastic_net(train, label, st, features="scaled", alpha=0.001, l1_ratio=0.5):
-    l1 = alpha * l1_ratio
-    l2 = alpha * (1 - l1_ratio) * max(st.std, 1e-12)
-    return _linreg(features, label, l1 + l2, l1 / (l1 + l2), max_iter=3000).fit(train)
-
-
-def huber(train, label, st, features="scaled", alpha=1e-4, epsilon=1.35):
-    return _linreg(features, label, alpha / st.n, 0.0, loss="huber", epsilon=epsilon, max_iter=1000).fit(train)
-
-
 class NegativeTargetError(ValueError):
     pass
 
@@ -156,22 +117,10 @@ def _gbt(features, label, iters, step, depth, rate=1.0, subset="all", bins=32):
                         subsamplingRate=rate, featureSubsetStrategy=subset, maxBins=bins, seed=SEED, maxMemoryInMB=TREE_BUFFER_MB)
 
 
-class MeanStartGBT(Transformer):
-    """Boosted trees fitted to residuals from the target mean: prediction = mean + trees."""
-
-    def __init__(self, model, mean: float):
-        super().__init__()
-        self.model = model
-        self.mean = mean
-
-    def _transform(self, df):
-        return self.model.transform(df).withColumn("prediction", F.col("prediction") + F.lit(self.mean))
-
-
 def _boost_from_mean(est, train, label, st):
+    """Boosted trees fitted to residuals from the target mean: prediction = mean + trees."""
     resid = train.withColumn("__resid", F.col(label) - F.lit(st.mean))
-    model = est.setLabelCol("__resid").fit(resid)
-    return MeanStartGBT(model, st.mean)
+    return custom.combined([est.setLabelCol("__resid").fit(resid)], f"{st.mean!r}D + __member0")
 
 
 def gradient_boosting(train, label, st, features="features", iters=150, step=0.05, depth=3):
@@ -194,21 +143,15 @@ def catboost_preset(train, label, st, features="features"):
     return _boost_from_mean(_gbt(features, label, 250, 0.1, 6), train, label, st)
 
 
-class MeanOfModels(Transformer):
-    def __init__(self, models):
-        super().__init__()
-        self.models = models
-
-    def _transform(self, df):
-        from leakproof.models.custom import add_member_predictions
-        out, cols = add_member_predictions(df, self.models)
-        return out.withColumn("prediction", sum((F.col(c) for c in cols), F.lit(0.0)) / len(cols)).drop(*cols)
-
-
 def voting(train, label, st, features="scaled"):
     members = [custom.ridge_exact(train, label, st, features), random_forest(train, label, st, features, trees=60),
                gradient_boosting(train, label, st, features, iters=100, step=0.1, depth=3)]
-    return MeanOfModels(members)
+    return custom.combined(members, "(__member0 + __member1 + __member2) / 3")
+
+
+def sequence_model(train, label, st, features="features"):
+    raise NotImplementedError("attention models over token sequences need a deep-learning library, which this one doesn't use; "
+                              "take the inputs from sequence_rows")
 
 
 CATALOG: dict[str, ModelSpec] = {
@@ -224,7 +167,7 @@ CATALOG: dict[str, ModelSpec] = {
     "kneighbors_regressor": ModelSpec("kneighbors_regressor", "plain", custom.knn),
     "linear_svr": ModelSpec("linear_svr", "plain", custom.linear_svr),
     "mlp_regressor": ModelSpec("mlp_regressor", "plain", custom.mlp),
-    "selfies_transformer": ModelSpec("selfies_transformer", None, sequence.sequence_regressor),
+    "selfies_transformer": ModelSpec("selfies_transformer", None, sequence_model),
     "poisson_regressor": ModelSpec("poisson_regressor", "plain", poisson),
     "svr_rbf": ModelSpec("svr_rbf", "plain", custom.kernel_svr),
     "nu_svr": ModelSpec("nu_svr", "plain", custom.kernel_svr),

@@ -16,19 +16,35 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leakproof.functions.ranking import hashed_rank
-from leakproof.models.linalg import LinearScorer, centred_gram, gradient_sum, lbfgs
+from leakproof.session import cut_lineage
+from leakproof.models.linalg import LinearScorer, centred_gram, gradient_sum, largest_eigenvalue, lbfgs, not_converged, solve_shifted
 
 SEED = 42
 
 
+def combined(models, expression: str) -> PipelineModel:
+    """Several fitted models as one: ``expression`` is SQL over their predictions ``__member0``, ``__member1``, ...
+
+    Only stages that Spark ML can save are used, so the result can be saved whenever its members can.
+    """
+    stages = []
+    for i, m in enumerate(models):
+        stages += [m, SQLTransformer(statement=f"SELECT * EXCEPT (prediction), prediction AS __member{i} FROM __THIS__")]
+    members = ", ".join(f"__member{i}" for i in range(len(models)))
+    return PipelineModel([*stages, SQLTransformer(
+        statement=f"SELECT * EXCEPT ({members}), CAST({expression} AS DOUBLE) AS prediction FROM __THIS__")])
+
+
 def add_member_predictions(df: DataFrame, models) -> tuple[DataFrame, list[str]]:
     out = df
     cols = []
@@ -47,6 +63,8 @@ def _n_features(df: DataFrame, features: str) -> int:
 def bayesian_ridge(train, label, st, features="scaled", max_iter=300, tol=1e-3):
     """Evidence maximisation of noise (alpha) and weight (lambda) precisions on centred data."""
     g = centred_gram(train, features, label)
+    if not isinstance(g.xtx, np.ndarray):
+        raise ValueError(f"evidence maximisation needs all eigenvalues, which {len(g.xty)} features are too many for")
     ev, V = np.linalg.eigh(g.xtx)
     ev = np.maximum(ev, 0.0)
     vty = V.T @ g.xty
@@ -84,10 +102,11 @@ def pls(train, label, st, features="scaled", components=8):
         r = w.copy()
         for rj, pj in zip(R, P):
             r = r - (pj @ w) * rj
-        tt = float(r @ g.xtx @ r)
+        gr = g.xtx @ r
+        tt = float(r @ gr)
         if tt <= 1e-12:
             break
-        pv = g.xtx @ r / tt
+        pv = gr / tt
         q = float(r @ xty) / tt
         xty = xty - pv * q * tt
         R.append(r)
@@ -99,26 +118,29 @@ def pls(train, label, st, features="scaled", components=8):
 
 def _ridge_closed_form(train, features, label, alpha):
     g = centred_gram(train, features, label)
-    w = np.linalg.solve(g.xtx + alpha * np.eye(len(g.xty)), g.xty)
+    w = solve_shifted(g.xtx, alpha, g.xty)
     return w, g.y_mean - g.x_mean @ w
 
 
-class KernelFeatures(Transformer):
+class KernelFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """RBF features against landmarks mapped through K_LL^(-1/2), in an Arrow-batched pandas UDF."""
 
-    def __init__(self, landmarks: np.ndarray, gamma: float, features: str, output: str = "__kf"):
+    landmarks = Param(Params._dummy(), "landmarks", "landmark vectors, one after the other", TypeConverters.toListFloat)
+    width = Param(Params._dummy(), "width", "length of a landmark vector", TypeConverters.toInt)
+    gamma = Param(Params._dummy(), "gamma", "kernel width", TypeConverters.toFloat)
+    features = Param(Params._dummy(), "features", "input vector column", TypeConverters.toString)
+    output = Param(Params._dummy(), "output", "kernel feature column", TypeConverters.toString)
+
+    def __init__(self, landmarks: np.ndarray | None = None, gamma: float = 1.0, features: str = "features", output: str = "__kf"):
         super().__init__()
-        self.landmarks = landmarks
-        self.gamma = gamma
-        self.features = features
-        self.output = output
-        K = np.exp(-gamma * _sq_dist(landmarks, landmarks))
-        ev, V = np.linalg.eigh(K)
-        ev = np.maximum(ev, 1e-12)
-        self.map = V @ np.diag(1.0 / np.sqrt(ev)) @ V.T
+        L = np.zeros((0, 1)) if landmarks is None else landmarks
+        self._set(landmarks=L.ravel().tolist(), width=int(L.shape[1]), gamma=float(gamma), features=features, output=output)
 
     def _transform(self, df):
-        L, gamma, M = self.landmarks, self.gamma, self.map
+        L = np.array(self.getOrDefault(self.landmarks)).reshape(-1, self.getOrDefault(self.width))
+        gamma, features, output = (self.getOrDefault(p) for p in (self.gamma, self.features, self.output))
+        ev, V = np.linalg.eigh(np.exp(-gamma * _sq_dist(L, L)))
+        M = V @ np.diag(1.0 / np.sqrt(np.maximum(ev, 1e-12))) @ V.T
 
         @F.pandas_udf("array<double>")
         def kernel(xs: pd.Series) -> pd.Series:
@@ -128,11 +150,9 @@ class KernelFeatures(Transformer):
             Z = np.exp(-gamma * _sq_dist(X, L)) @ M
             return pd.Series(list(Z))
 
-        from pyspark.ml.feature import VectorSizeHint
-
-        out = df.withColumn(self.output, array_to_vector(kernel(vector_to_array(F.col(self.features)))))
+        out = df.withColumn(output, array_to_vector(kernel(vector_to_array(F.col(features)))))
         # The UDF's vectors carry no size metadata; later assemblers need it.
-        return VectorSizeHint(inputCol=self.output, size=int(M.shape[1]), handleInvalid="error").transform(out)
+        return VectorSizeHint(inputCol=output, size=int(M.shape[1]), handleInvalid="error").transform(out)
 
 
 def _sq_dist(A: np.ndarray, B: np.ndarray) -> np.ndarray:
@@ -146,22 +166,11 @@ def _landmarks(train, features, k):
     return np.array([r["x"] for r in rows], dtype=float)
 
 
-class Chain(Transformer):
-    def __init__(self, *stages):
-        super().__init__()
-        self.stages = stages
-
-    def _transform(self, df):
-        for s in self.stages:
-            df = s.transform(df)
-        return df
-
-
 def nystroem_ridge(train, label, st, features="scaled", components=512, alpha=1.0):
     L = _landmarks(train, features, components)
     kf = KernelFeatures(L, 1.0 / L.shape[1], features)
     w, b = _ridge_closed_form(kf.transform(train), "__kf", label, alpha)
-    return Chain(kf, LinearScorer(w, b, "__kf"))
+    return PipelineModel([kf, LinearScorer(w, b, "__kf")])
 
 
 # ------------------------------------------------------------ gradient models
@@ -214,7 +223,7 @@ def kernel_svr(train, label, st, features="scaled", components=512, C=1.0, epsil
     gamma = 1.0 / (L.shape[1] * var) if var > 0 else 1.0 / L.shape[1]
     kf = KernelFeatures(L, gamma, features)
     w, b = _fit_linear(kf.transform(train), "__kf", label, _eps_insensitive(epsilon, C), 1.0)
-    return Chain(kf, LinearScorer(w, b, "__kf"))
+    return PipelineModel([kf, LinearScorer(w, b, "__kf")])
 
 
 # -------------------------------------------------------------- online models
@@ -226,12 +235,13 @@ def _online_epochs(train, features, label, step_fn, loss_fn, max_epochs, tol, se
     params = np.zeros(p + 1)
     best = np.inf
     stall = 0
+    steps = 0    # updates that the step size has shrunk by, over all passes
     for epoch in range(max_epochs):
         current = params.copy()
 
-        def run(it, current=current, epoch=epoch):
+        def run(it, current=current, epoch=epoch, t0=steps):
             prm = current.copy()
-            loss, count, t0 = 0.0, 0, epoch
+            loss, count = 0.0, 0
             rng = np.random.default_rng(seed + epoch)
             for pdf in it:
                 if len(pdf) == 0:
@@ -248,6 +258,7 @@ def _online_epochs(train, features, label, step_fn, loss_fn, max_epochs, tol, se
         weights = np.array([r["n"] for r in parts], dtype=float)
         if weights.sum() == 0:
             break
+        steps += int(weights.max())
         params = np.average(np.array([r["w"] for r in parts]), axis=0, weights=weights)
         total = float(sum(r["loss"] for r in parts)) / weights.sum()
         if not np.all(np.isfinite(params)):
@@ -259,6 +270,8 @@ def _online_epochs(train, features, label, step_fn, loss_fn, max_epochs, tol, se
         else:
             stall = 0
         best = min(best, total)
+    else:
+        not_converged(f"stopped after {max_epochs} passes over the rows")
     return params
 
 
@@ -361,44 +374,46 @@ class BlockedKNN(Transformer, MLWritable, MLReadable):
 
     def _transform(self, df):
         k = self.k
-        n_ref = self.ref.count()
-        n_q = df.count()
-        rb = max(1, -(-n_ref // self.block_rows))
-        qb = max(1, -(-n_q // self.block_rows))
+        # Ids may repeat, so each row to score gets a number of its own, written down with it.
+        df = cut_lineage(df.withColumn("__row", F.monotonically_increasing_id()))
+        rb = max(1, -(-self.ref.count() // self.block_rows))
+        qb = max(1, -(-df.count() // self.block_rows))
         ref = self.ref.withColumn("__rb", F.abs(F.hash("material_id")) % rb) \
             .withColumn("__qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-        q = df.select(F.col("material_id").alias("__qid"), vector_to_array(F.col(self.features)).alias("__qx")) \
-            .withColumn("__qb", F.abs(F.hash("__qid")) % qb) \
+        q = df.select("__row", vector_to_array(F.col(self.features)).alias("__qx")) \
+            .withColumn("__qb", (F.col("__row") % qb).cast("int")) \
             .withColumn("__rb", F.explode(F.sequence(F.lit(0), F.lit(rb - 1))))
 
         def best(qpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-            if len(qpdf) == 0 or len(rpdf) == 0:
-                return pd.DataFrame({"__qid": [], "__d": [], "__rid": [], "__y": []})
-            Q = np.vstack(qpdf["__qx"].to_numpy())
-            R = np.vstack(rpdf["__x"].to_numpy())
-            rid = rpdf["material_id"].to_numpy()
-            ry = rpdf["__y"].to_numpy()
-            D = np.sqrt(_sq_dist(Q, R))
-            out = []
-            kk = min(k, len(rid))
-            for i, qid in enumerate(qpdf["__qid"].to_numpy()):
-                order = np.lexsort((rid, D[i]))[:kk]
-                out.append(pd.DataFrame({"__qid": qid, "__d": D[i][order], "__rid": rid[order], "__y": ry[order]}))
-            return pd.concat(out, ignore_index=True)
+            out = {"__row": [], "__d": [], "__rid": [], "__y": []}
+            if len(qpdf) and len(rpdf):
+                Q, R = np.vstack(qpdf["__qx"].to_numpy()), np.vstack(rpdf["__x"].to_numpy())
+                rid, ry = rpdf["material_id"].to_numpy(), rpdf["__y"].to_numpy()
+                rough = _sq_dist(Q, R)
+                # The product form is off by rounding; whatever it can't rule out is measured again by subtraction.
+                slack = 1e-9 * ((Q * Q).sum(1) + (R * R).sum(1).max())
+                for i, row in enumerate(qpdf["__row"].to_numpy()):
+                    limit = np.partition(rough[i], min(k, len(rid)) - 1)[min(k, len(rid)) - 1] + slack[i]
+                    near = np.flatnonzero(rough[i] <= limit)
+                    exact = np.sqrt(((R[near] - Q[i]) ** 2).sum(1))
+                    order = np.lexsort((rid[near], exact))[:k]
+                    out["__row"] += [row] * len(order)
+                    out["__d"] += exact[order].tolist()
+                    out["__rid"] += rid[near[order]].tolist()
+                    out["__y"] += ry[near[order]].tolist()
+            return pd.DataFrame(out).astype({"__row": "int64", "__d": "float64", "__y": "float64"})
 
         cands = q.groupBy("__qb", "__rb").cogroup(ref.groupBy("__qb", "__rb")).applyInPandas(
-            best, "__qid string, __d double, __rid string, __y double")
-        w = Window.partitionBy("__qid").orderBy("__d", "__rid")
+            best, "__row bigint, __d double, __rid string, __y double")
+        w = Window.partitionBy("__row").orderBy("__d", "__rid")
         top = cands.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= k)
         zero = F.col("__d") == 0
-        pred = top.groupBy("__qid").agg(
+        pred = top.groupBy("__row").agg(
             F.count_if(zero).alias("__nz"), F.avg(F.when(zero, F.col("__y"))).alias("__zy"),
             F.sum(F.when(~zero, F.col("__y") / F.col("__d"))).alias("__num"),
             F.sum(F.when(~zero, 1.0 / F.col("__d"))).alias("__den"))
-        pred = pred.select(F.col("__qid").alias("material_id"),
-                           F.when(F.col("__nz") > 0, F.col("__zy")).otherwise(F.col("__num") / F.col("__den"))
-                           .alias("prediction"))
-        return df.join(pred, "material_id", "left")
+        pred = pred.select("__row", F.when(F.col("__nz") > 0, F.col("__zy")).otherwise(F.col("__num") / F.col("__den")).alias("prediction"))
+        return df.join(pred, "__row", "left").drop("__row")
 
 
 def knn(train, label, st, features="scaled", k=7):
@@ -407,62 +422,45 @@ def knn(train, label, st, features="scaled", k=7):
 
 # ------------------------------------------------------------------- AdaBoost
 
-class WeightedMedianTrees(Transformer):
-    def __init__(self, trees, weights, features):
-        super().__init__()
-        self.trees = trees
-        self.weights = np.asarray(weights, dtype=float)
-        self.features = features
-
-    def _transform(self, df):
-        out, cols = add_member_predictions(df, self.trees)
-        total = float(self.weights.sum())
-        preds = F.array(*[F.struct(F.col(c).alias("p"), F.lit(float(wt)).alias("w"))
-                          for c, wt in zip(cols, self.weights)])
-        ordered = F.array_sort(preds)
-        cum = F.transform(ordered, lambda s, i: F.aggregate(F.slice(ordered, 1, i + 1), F.lit(0.0),
-                                                           lambda acc, e: acc + e["w"]))
-        idx = F.array_position(F.transform(cum, lambda c: c >= F.lit(0.5 * total)), True)
-        return out.withColumn("prediction", F.element_at(ordered, idx.cast("int"))["p"]).drop(*cols)
+def weighted_median(trees, weights) -> PipelineModel:
+    """Boosted trees whose prediction is the median of theirs by weight."""
+    for i, tree in enumerate(trees):
+        tree.setPredictionCol(f"__member{i}")
+    votes = ", ".join(f"named_struct('p', __member{i}, 'w', {float(w)!r}D)" for i, w in enumerate(weights))
+    half = 0.5 * float(sum(weights))
+    median = (f"aggregate(array_sort(array({votes})), named_struct('w', 0D, 'p', CAST(NULL AS DOUBLE)), "
+              f"(s, v) -> named_struct('w', s.w + v.w, 'p', coalesce(s.p, if(s.w + v.w >= {half!r}D, v.p, NULL))), s -> s.p)")
+    members = ", ".join(f"__member{i}" for i in range(len(trees)))
+    return PipelineModel([*trees, SQLTransformer(statement=f"SELECT * EXCEPT ({members}), {median} AS prediction FROM __THIS__")])
 
 
 def adaboost(train, label, st, features="features", rounds=150, learning_rate=0.05, depth=3):
-    """AdaBoost.R2 with linear loss on weighted depth-3 MLlib trees; prediction = weighted median."""
-    data = train.select("material_id", features, label).withColumn("__w", F.lit(1.0 / max(st.n, 1))).cache()
+    """AdaBoost.R2 with linear loss on weighted depth-3 MLlib trees; prediction = weighted median.
+
+    Besides the tree's own jobs a round is one aggregate: the largest error, the weighted sum of
+    errors and the sum of weights give the average loss, and weights needn't add up to one.
+    """
+    data = train.select(features, label).withColumn("__w", F.lit(1.0)).persist()
     trees, weights = [], []
-    try:
-        for r in range(rounds):
-            tree = DecisionTreeRegressor(featuresCol=features, labelCol=label, weightCol="__w", maxDepth=depth,
-                                         seed=SEED + r).fit(data)
-            scored = tree.transform(data).withColumn("__e", F.abs(F.col("prediction") - F.col(label)))
-            emax = scored.agg(F.max("__e")).first()[0] or 0.0
-            if emax <= 0:
-                trees.append(tree)
-                weights.append(1.0)
-                break
-            scored = scored.withColumn("__l", F.col("__e") / F.lit(emax))
-            avg_loss = scored.agg(F.sum(F.col("__w") * F.col("__l")) / F.sum("__w")).first()[0]
-            if avg_loss >= 0.5:
-                if not trees:
-                    trees.append(tree)
-                    weights.append(1.0)
-                break
-            beta = max(avg_loss / (1.0 - avg_loss), 1e-12)
-            trees.append(tree)
-            weights.append(learning_rate * np.log(1.0 / beta))
-            new = scored.select("material_id", features, label,
-                                (F.col("__w") * F.pow(F.lit(beta), (1.0 - F.col("__l")) * learning_rate)).alias("__w"))
-            total = new.agg(F.sum("__w")).first()[0]
-            nxt = new.withColumn("__w", F.col("__w") / F.lit(total))
-            # Each round's weights depend on the last; a reliable checkpoint every
-            # few rounds keeps the lineage short if an executor is lost.
-            nxt = nxt.checkpoint(eager=True) if (r + 1) % 10 == 0 else nxt.cache()
-            nxt.count()
-            data.unpersist()
-            data = nxt
-    finally:
+    for r in range(rounds):
+        tree = DecisionTreeRegressor(featuresCol=features, labelCol=label, weightCol="__w", maxDepth=depth, seed=SEED + r).fit(data)
+        scored = tree.transform(data).select(features, label, "__w", F.abs(F.col("prediction") - F.col(label)).alias("__e")).persist()
+        worst, error, total = scored.agg(F.max("__e"), F.sum(F.col("__w") * F.col("__e")), F.sum("__w")).first()
         data.unpersist()
-    return WeightedMedianTrees(trees, weights, features)
+        data = scored
+        loss = error / worst / total if worst else 0.0
+        if loss >= 0.5 and trees:
+            break
+        beta = max(loss / (1.0 - loss), 1e-12) if loss < 0.5 else 1.0
+        trees.append(tree)
+        weights.append(learning_rate * np.log(1.0 / beta) if 0 < loss < 0.5 else 1.0)
+        if not worst or loss >= 0.5:
+            break
+        data = scored.select(features, label, (F.col("__w") * F.pow(F.lit(beta), (1.0 - F.col("__e") / worst) * learning_rate)).alias("__w"))
+        # Each round's weights depend on the last; a reliable checkpoint now and then keeps the lineage short.
+        data = cut_lineage(data) if (r + 1) % 10 == 0 else data.persist()
+    data.unpersist()
+    return weighted_median(trees, weights)
 
 
 # ------------------------------------------------------------------- stacking
@@ -485,25 +483,9 @@ def stacking(train, label, st, features="scaled", folds=3, alpha=1.0):
         scored, cols = add_member_predictions(held, members(fit_part))
         part = scored.select(label, *cols)
         oof = part if oof is None else oof.unionByName(part)
-    from pyspark.ml.feature import VectorAssembler
     meta = VectorAssembler(inputCols=[f"__member{i}" for i in range(3)], outputCol="__meta").transform(oof)
     w, b = _ridge_closed_form(meta, "__meta", label, alpha)
-    return StackedModel(members(train), w, b)
-
-
-class StackedModel(Transformer):
-    def __init__(self, models, w, b):
-        super().__init__()
-        self.models = models
-        self.w = w
-        self.b = b
-
-    def _transform(self, df):
-        out, cols = add_member_predictions(df, self.models)
-        pred = F.lit(float(self.b))
-        for c, wt in zip(cols, self.w):
-            pred = pred + F.col(c) * F.lit(float(wt))
-        return out.withColumn("prediction", pred).drop(*cols)
+    return combined(members(train), " + ".join([f"{float(b)!r}D", *(f"{float(x)!r}D * __member{i}" for i, x in enumerate(w))]))
 
 
 # ---------------------------------------------------- exact linear solvers
@@ -511,6 +493,9 @@ class StackedModel(Transformer):
 def ols(train, label, st, features="features"):
     """Least squares with intercept; the minimum-norm minimiser where X'X is singular."""
     g = centred_gram(train, features, label)
+    if not isinstance(g.xtx, np.ndarray):
+        w = solve_shifted(g.xtx, 0.0, g.xty)
+        return LinearScorer(w, g.y_mean - g.x_mean @ w, features)
     ev, V = np.linalg.eigh(g.xtx)
     keep = ev > ev.max(initial=0.0) * 1e-12
     w = V[:, keep] @ ((V[:, keep].T @ g.xty) / ev[keep])
@@ -526,23 +511,22 @@ def ridge_exact(train, label, st, features="scaled", alpha=1.0):
 def coordinate_descent(g, l1: float, l2: float, max_iter: int = 50000, tol: float = 1e-10) -> np.ndarray:
     """argmin (1/2n) RSS + l1 |w|_1 + (l2/2) |w|^2 on centred data.
 
-    Accelerated proximal gradient (FISTA with adaptive restart) on the p x p
-    Gram matrix: every step is one vectorised matrix-vector product, so the
-    cost does not depend on the number of rows.  The objective is convex, so
+    Accelerated proximal gradient (FISTA with adaptive restart): every step is
+    one product with the Gram matrix, which for very many features is a pass
+    over the rows instead.  The objective is convex, so
     the minimiser (and for lasso with p > n, the fitted values) is the one any
     exact solver reaches.
     """
     n = float(g.n)
-    A = g.xtx / n
     c = g.xty / n
-    L = float(np.linalg.eigvalsh(A).max(initial=0.0)) + l2
+    L = largest_eigenvalue(g.xtx, len(c)) / n + l2
     if L <= 0:
         return np.zeros_like(c)
     w = np.zeros_like(c)
     z = w.copy()
     t = 1.0
     for _ in range(max_iter):
-        grad = A @ z - c + l2 * z
+        grad = (g.xtx @ z) / n - c + l2 * z
         u = z - grad / L
         new = np.sign(u) * np.maximum(np.abs(u) - l1 / L, 0.0)
         if (z - new) @ (new - w) > 0:  # momentum points uphill: restart
@@ -553,6 +537,8 @@ def coordinate_descent(g, l1: float, l2: float, max_iter: int = 50000, tol: floa
         w, t = new, t_next
         if delta <= tol * max(np.abs(w).max(initial=0.0), 1e-12):
             break
+    else:
+        not_converged(f"proximal gradient stopped after {max_iter} iterations")
     return w
 
 
@@ -633,16 +619,20 @@ def mlp_loss_grad(p: int, h: int):
     return loss_grad
 
 
-class MLPScorer(Transformer):
+class MLPScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """prediction = relu(x W1 + b1) . w2 + b2, on Arrow batches inside the tasks."""
 
-    def __init__(self, params: np.ndarray, p: int, h: int, features: str, output: str = "prediction"):
+    weights = Param(Params._dummy(), "weights", "all parameters, flat", TypeConverters.toListFloat)
+    inputs = Param(Params._dummy(), "inputs", "number of features", TypeConverters.toInt)
+    hidden = Param(Params._dummy(), "hidden", "number of hidden units", TypeConverters.toInt)
+    features = Param(Params._dummy(), "features", "input vector column", TypeConverters.toString)
+
+    def __init__(self, params=None, p: int = 0, h: int = 0, features: str = "features"):
         super().__init__()
-        self.weights, self.p, self.h = params, p, h
-        self.features, self.output = features, output
+        self._set(weights=[] if params is None else params.tolist(), inputs=p, hidden=h, features=features)
 
     def _transform(self, df):
-        W1, b1, w2, b2 = mlp_unpack(self.weights, self.p, self.h)
+        W1, b1, w2, b2 = mlp_unpack(np.array(self.getOrDefault(self.weights)), self.getOrDefault(self.inputs), self.getOrDefault(self.hidden))
 
         @F.pandas_udf("double")
         def forward(xs: pd.Series) -> pd.Series:
@@ -651,7 +641,7 @@ class MLPScorer(Transformer):
             X = np.vstack(xs.to_numpy())
             return pd.Series(np.maximum(X @ W1 + b1, 0.0) @ w2 + b2)
 
-        return df.withColumn(self.output, forward(vector_to_array(F.col(self.features))))
+        return df.withColumn("prediction", forward(vector_to_array(F.col(self.getOrDefault(self.features)))))
 
 
 def mlp(train, label, st, features="scaled", hidden=MLP_HIDDEN, alpha=MLP_ALPHA, max_iter=MLP_MAX_ITER):

@@ -1,8 +1,9 @@
 """Distributed building blocks for models Spark ML does not ship.
 
-* ``centred_gram``: X'X, X'y and y'y of centred data from Spark's distributed
-  covariance (``Correlation`` runs a tree aggregate on the executors); only the
-  p x p result reaches the driver, and p is checked first.
+* ``centred_gram``: X'X, X'y and y'y of centred data.  Up to
+  ``MAX_GRAM_FEATURES`` features, X'X is a matrix from Spark's distributed
+  covariance; beyond, it is a ``RowsProduct``, which multiplies by a vector in
+  one pass over the rows and never forms a p x p matrix.
 * ``LinearScorer``: intercept + x.w as a JVM expression over the feature vector.
 * ``gradient_sum``: loss and gradient of a per-row loss summed over the rows by
   ``mapInPandas`` partials and one aggregate, for full-batch optimisers.
@@ -11,6 +12,7 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.ml.feature import VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,20 +30,78 @@ from pyspark.sql import functions as F
 MAX_GRAM_FEATURES = 8192
 
 
+class RowsProduct:
+    """Centred X'X as an operator: ``self @ v`` is one distributed pass."""
+
+    def __init__(self, data: DataFrame, n: int, mean: np.ndarray):
+        self.data, self.n, self.mean = data, n, mean
+
+    def __matmul__(self, v: np.ndarray) -> np.ndarray:
+        _, product = gradient_sum(self.data, len(v), lambda X, y, p: (0.0, X.T @ (X @ p)), v)
+        return product - self.n * self.mean * (self.mean @ v)
+
+
+def solve_shifted(xtx, shift: float, b: np.ndarray, tol: float = 1e-10) -> np.ndarray:
+    """(X'X + shift I)^-1 b: directly for a matrix, by conjugate gradients for a ``RowsProduct``.
+
+    Started at zero, conjugate gradients give the minimum-norm solution where X'X is singular.
+    """
+    if isinstance(xtx, np.ndarray):
+        return np.linalg.solve(xtx + shift * np.eye(len(b)), b)
+    x, r = np.zeros_like(b), b.copy()
+    d, rr = r.copy(), float(r @ r)
+    stop = tol * tol * rr
+    for _ in range(len(b)):
+        if rr <= stop:
+            break
+        ad = xtx @ d + shift * d
+        step = rr / float(d @ ad)
+        x += step * d
+        r -= step * ad
+        rr, before = float(r @ r), rr
+        d = r + rr / before * d
+    return x
+
+
+def largest_eigenvalue(xtx, p: int, rounds: int = 50) -> float:
+    """Of a matrix exactly; of a ``RowsProduct`` by power iteration, a little above the last estimate."""
+    if isinstance(xtx, np.ndarray):
+        return float(np.linalg.eigvalsh(xtx).max(initial=0.0))
+    v, size = np.random.default_rng(0).normal(size=p), 0.0
+    for _ in range(rounds):
+        v = xtx @ (v / max(np.linalg.norm(v), 1e-300))
+        size, before = float(np.linalg.norm(v)), size
+        if abs(size - before) <= 1e-3 * size:
+            break
+    return 1.05 * size
+
+
+_THREAD = threading.local()
+
+
+def not_converged(text: str) -> None:
+    """Notes that the fit running in this thread stopped before it converged."""
+    _THREAD.warnings = [*getattr(_THREAD, "warnings", []), text]
+
+
+def take_warnings() -> list[str]:
+    """What was noted in this thread since the last call."""
+    found, _THREAD.warnings = getattr(_THREAD, "warnings", []), []
+    return found
+
+
 @dataclass
 class Gram:
     n: int
     x_mean: np.ndarray
     y_mean: float
-    xtx: np.ndarray   # centred X'X
+    xtx: np.ndarray | RowsProduct   # centred X'X
     xty: np.ndarray   # centred X'y
     yty: float        # centred y'y
 
 
 def centred_gram(df: DataFrame, features: str, label: str) -> Gram:
     p = df.select(F.col(features)).first()[0].size
-    if p + 1 > MAX_GRAM_FEATURES:
-        raise ValueError(f"{p} features exceed the dense Gram limit of {MAX_GRAM_FEATURES}")
     # Vectors from outside an ML stage carry no size metadata; the assembler needs it.
     sized = VectorSizeHint(inputCol=features, size=int(p), handleInvalid="error").transform(df)
     both = VectorAssembler(inputCols=[features, label], outputCol="__xy", handleInvalid="keep").transform(sized)
@@ -49,6 +109,11 @@ def centred_gram(df: DataFrame, features: str, label: str) -> Gram:
         .select("s.mean", "s.variance", "s.count").first()
     n = int(stats["count"])
     mean = stats["mean"].toArray()
+    if p + 1 > MAX_GRAM_FEATURES:
+        data = df.select(vector_to_array(F.col(features)).alias("__x"), F.col(label).cast("double").alias("__y"))
+        _, xty = gradient_sum(data, p, lambda X, y, _: (0.0, X.T @ y), np.zeros(p))
+        yty = float(stats["variance"].toArray()[p]) * (n - 1)
+        return Gram(n, mean[:p], float(mean[p]), RowsProduct(data, n, mean[:p]), xty - n * mean[:p] * mean[p], yty)
     std = np.sqrt(np.maximum(stats["variance"].toArray(), 0.0))
     corr = Correlation.corr(both, "__xy").first()[0].toArray()
     corr = np.nan_to_num(corr, nan=0.0)
@@ -81,12 +146,6 @@ class LinearScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return df.withColumn(self.getOrDefault(self.output), F.lit(self.getOrDefault(self.intercept)) + dot)
 
 
-def dense_batches(df: DataFrame, features: str, label: str | None):
-    """Arrow batches of (X, y) as numpy arrays inside a task."""
-    cols = [vector_to_array(F.col(features)).alias("__x")] + ([F.col(label).cast("double").alias("__y")] if label else [])
-    return df.select(*cols)
-
-
 def gradient_sum(data: DataFrame, p: int, loss_grad, params: np.ndarray) -> tuple[float, np.ndarray]:
     """Sum of a per-row loss and its gradient over the rows, one job.
 
@@ -108,10 +167,8 @@ def gradient_sum(data: DataFrame, p: int, loss_grad, params: np.ndarray) -> tupl
         yield pd.DataFrame({"loss": [total], "grad": [grad.tolist()]})
 
     parts = data.mapInPandas(partial, "loss double, grad array<double>")
-    rows = parts.collect()
-    loss = float(sum(r["loss"] for r in rows))
-    grad = np.sum([np.asarray(r["grad"]) for r in rows], axis=0) if rows else np.zeros(len(params))
-    return loss, grad
+    total = parts.agg(F.sum("loss"), Summarizer.sum(array_to_vector(F.col("grad")))).first()
+    return float(total[0] or 0.0), total[1].toArray()
 
 
 def lbfgs(fun, x0: np.ndarray, max_iter: int = 200, tol: float = 1e-7, memory: int = 10):
@@ -155,4 +212,6 @@ def lbfgs(fun, x0: np.ndarray, max_iter: int = 200, tol: float = 1e-7, memory: i
         x, f, g = xn, fn, gn
         if converged or np.linalg.norm(g) < 1e-10:
             break
+    else:
+        not_converged(f"L-BFGS stopped after {max_iter} iterations")
     return x, f, it

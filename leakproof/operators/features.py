@@ -20,9 +20,6 @@ MIN_DF = 2
 # Feature blocks in matrix order, with the long-form side/column they come from.
 BLOCKS = ["node_tfidf", "linker_tfidf", "point_group", "topology", "topology_missing"]
 
-# Largest lookup table joined by broadcast after a size check.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def words(text: Column) -> Column:
     """Whitespace tokens, case kept."""
@@ -43,11 +40,6 @@ def term_counts(rows: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).groupBy("material_id", "side", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a lookup table only after counting it; larger ones stay shuffle joins (AQE handles skew)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def fit_idf(tf: DataFrame, fit_ids: DataFrame, min_df: int = MIN_DF) -> DataFrame:
     """(side, term, idf) over the fitting rows: terms in at least ``min_df`` documents, idf = ln((1+n)/(1+df)) + 1."""
     n = fit_ids.count()
@@ -60,7 +52,7 @@ def tfidf_weights(rows: DataFrame, fit_ids: DataFrame, min_df: int = MIN_DF) ->
     """L2-normalised TF-IDF weights of vocabulary terms per row and side (non-zero only)."""
     tf = term_counts(rows)
     idf = fit_idf(tf, fit_ids, min_df)
-    raw = tf.join(maybe_broadcast(idf.select("side", "term", "idf")), ["side", "term"], "inner") \
+    raw = tf.join(idf.select("side", "term", "idf"), ["side", "term"], "inner") \
         .withColumn("__w", F.col("tf") * F.col("idf"))
     # The norm is per (row, side): a window over one row's terms.
     norm = F.sqrt(F.sum(F.col("__w") * F.col("__w")).over(Window.partitionBy("material_id", "side")))
@@ -72,8 +64,8 @@ def one_hot_indices(rows: DataFrame, fit_rows: DataFrame) -> DataFrame:
     out = rows.select("material_id", *CATEGORICALS)
     for c in CATEGORICALS:
         cats = sorted_rank(fit_rows.select(F.col(c).alias("__v")).filter(F.col("__v").isNotNull()).distinct(),
-                           ["__v"], "__i").select(F.col("__v").alias(c), (F.col("__i") - 1).alias(f"{c}_index"))
-        out = out.join(maybe_broadcast(cats), c, "left")
+                           ["__v"], "__i").select(F.col("__v").alias(c), (F.col("__i") - 1).cast("int").alias(f"{c}_index"))
+        out = out.join(cats, c, "left")
     return out.select("material_id", *[f"{c}_index" for c in CATEGORICALS])
 
 
@@ -108,21 +100,34 @@ def feature_matrix(rows: DataFrame, fit_rows: DataFrame, min_df: int = MIN_DF) -
     for p in parts[1:]:
         long = long.unionByName(p)
     names = feature_names(rows, fit_rows, min_df)
-    matrix = long.filter(F.col("value") != 0).join(maybe_broadcast(names.select("feature", "feature_index")),
+    matrix = long.filter(F.col("value") != 0).join(names.select("feature", "feature_index"),
                                                    "feature", "inner")
     return matrix.select("material_id", "feature_index", "feature", "value"), names
 
 
-def standardize_long(matrix: DataFrame, fit_ids: DataFrame) -> DataFrame:
+def standardize_long(matrix: DataFrame, fit_ids: DataFrame, center: bool = False, names: DataFrame | None = None) -> DataFrame:
     """Scale each feature by its population std over the fitting rows (absent entries are 0; std 0 -> 1).
 
     Without centring, only present entries change, so the output stays sparse.
+    With ``center`` every row has an entry for every feature of ``names``, the
+    feature table, since absent entries become non-zero too; that is a dense
+    matrix, as large as rows times features.
     """
     n = fit_ids.count()
-    stats = matrix.join(fit_ids, "material_id", "left_semi").groupBy("feature").agg(
-        (F.sum("value") / n).alias("__mean"), (F.sum(F.col("value") * F.col("value")) / n).alias("__ex2"))
-    std = F.sqrt(F.greatest(F.col("__ex2") - F.col("__mean") * F.col("__mean"), F.lit(0.0)))
-    stats = stats.select("feature", F.when(std > 0, std).otherwise(F.lit(1.0)).alias("__std"))
-    j = matrix.join(maybe_broadcast(stats), "feature", "left")
-    scale = F.coalesce(F.col("__std"), F.lit(1.0))
-    return j.select("material_id", "feature", (F.col("value") / scale).alias("value_scaled"))
+    fitted = matrix.join(fit_ids, "material_id", "left_semi")
+    means = fitted.groupBy("feature").agg((F.sum("value") / n).alias("__mean"))
+    # Squared deviations, absent entries included; a difference of squares would give constants a tiny std.
+    off = F.col("value") - F.col("__mean")
+    spread = fitted.join(means, "feature").groupBy("feature", "__mean").agg(F.sum(off * off).alias("__ss"), F.count(F.lit(1)).alias("__c"))
+    var = (F.col("__ss") + (F.lit(n) - F.col("__c")) * F.col("__mean") * F.col("__mean")) / n
+    stats = spread.select("feature", "__mean", F.sqrt(var).alias("__s")) \
+        .withColumn("__std", F.when(F.col("__s") > F.abs("__mean") * 1e-12, F.col("__s")).otherwise(1.0))
+    if not center:
+        scaled = matrix.join(stats, "feature", "left")
+        return scaled.select("material_id", "feature", (F.col("value") / F.coalesce("__std", F.lit(1.0))).alias("value_scaled"))
+    # One array of all features, joined to the rows' ids, spells out the dense matrix.
+    listed = names.select("feature").join(stats, "feature", "left").select("feature", F.coalesce("__mean", F.lit(0.0)).alias("m"), F.coalesce("__std", F.lit(1.0)).alias("s"))
+    every = listed.agg(F.collect_list(F.struct("feature", "m", "s")).alias("__all"))
+    dense = matrix.select("material_id").distinct().join(F.broadcast(every)).select("material_id", F.explode("__all").alias("f")).select("material_id", "f.*")
+    return dense.join(matrix.select("material_id", "feature", "value"), ["material_id", "feature"], "left") \
+        .select("material_id", "feature", ((F.coalesce("value", F.lit(0.0)) - F.col("m")) / F.col("s")).alias("value_scaled"))

@@ -66,11 +66,13 @@ def current_results(results: DataFrame, catalog: DataFrame, dataset_hash: str |
 
 
 def leaderboard(kfold_current: DataFrame, holdout_current: DataFrame) -> DataFrame:
-    """Per target: CV rmse asc, CV r2 desc, holdout rmse asc, CV rmse std asc (nulls last), model."""
+    """Empty when either input is.  Per target: CV rmse asc, CV r2 desc, holdout rmse asc, CV rmse std asc (nulls last), model."""
     cv = kfold_current.select("target", "model", "cv_validation_rmse_mean", "cv_validation_r2_mean",
                               "cv_validation_rmse_std", "cv_validation_normalized_rmse_mean")
     ho = holdout_current.select("target", "model", "validation_rmse", "validation_r2")
-    j = cv.join(ho, ["target", "model"], "left")
+    # One row that says whether there are holdout results at all; without any there is no board.
+    held = ho.agg(F.count(F.lit(1)).alias("__held"))
+    j = cv.join(ho, ["target", "model"], "left").join(F.broadcast(held), F.col("__held") > 0).drop("__held")
     w = Window.partitionBy("target").orderBy(
         F.col("cv_validation_rmse_mean").asc_nulls_last(), F.col("cv_validation_r2_mean").desc_nulls_last(),
         F.col("validation_rmse").asc_nulls_last(), F.col("cv_validation_rmse_std").asc_nulls_last(),

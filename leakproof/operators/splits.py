@@ -84,6 +84,13 @@ def stratified_sample(rows: DataFrame, k: int = 24, seed: int = 42) -> DataFrame
     return ranked.select("split", "material_id", "rank")
 
 
+def explain_pools(train: DataFrame, validation: DataFrame, n_background: int = 100, n_explain: int = 500, seed: int = 42) -> DataFrame:
+    """Train rows as background and validation rows to explain, each the first by hashed rank."""
+    first = lambda rows, n, role: hashed_rank(rows.select("material_id"), "material_id", seed, limit=n) \
+        .select("material_id", F.lit(role).alias("role"), "rank")
+    return first(train, n_background, "background").unionByName(first(validation, n_explain, "explain"))
+
+
 def pool_sample(validation: DataFrame, n_background: int = 100, n_explain: int = 500, seed: int = 42) -> DataFrame:
     """Disjoint background (ranks 1..100) and explain (101..600) pools of validation rows."""
     ranked = hashed_rank(validation.select("material_id"), "material_id", seed, limit=n_background + n_explain)

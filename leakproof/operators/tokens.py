@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leakproof.functions.quantiles import exact_percentiles
 from leakproof.functions.text import MOL_SEP, bracket_tokens, parse_list_literal
 from leakproof.functions.topk import smallest_k, sorted_rank
 
@@ -169,7 +170,8 @@ def numericalize_and_pad(rows: DataFrame, vocab: DataFrame, lengths: dict[str, i
 
 def length_stats(train: DataFrame) -> DataFrame:
     """count, mean, median, p99, max of token counts per side, and the chosen padded length."""
-    from leakproof.functions.quantiles import exact_percentiles
+    if train.isEmpty():
+        raise ValueError("no train rows to take token lengths from")
     long = train.select(F.explode(F.array(*[F.struct(F.lit(s).alias("side"), F.size(c).cast("double").alias("len"))
                                             for s, c in SIDES.items()])).alias("__u")).select("__u.*")
     basic = long.groupBy("side").agg(F.count(F.lit(1)).alias("count"), F.avg("len").alias("mean"),

@@ -67,28 +67,29 @@ def fold_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signature_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out error of rows whose input signature also occurs in train, against the other held-out rows.
-
-    A validation or test row with the same inputs as some train row is an easy
-    case (near leakage); per stage, target, model and role the job splits
-    the held-out predictions into those rows (``seen_in_train``) and the rest,
-    with row count, mae and rmse of each.  Train signatures meet held-out rows
-    in a semi join; the flag is kept per material id (any of its rows seen),
-    so a repeated id cannot multiply prediction rows.
+    """Held-out error of rows whose inputs also occur in the run's fitting rows, against its other held-out rows.
+
+    A held-out row with the same input signature as some fitting row is an easy
+    case (near leakage).  Fitting rows are the train materials, for the final
+    test the validation ones too, less those that the run's own fold holds out.
+    Per stage, target, model and role the job gives row count, mae and rmse of
+    both kinds.
     """
     from leakproof.plans.quality import benchmark_rows
 
-    rows = benchmark_rows(spark, data_dir).select("material_id", "split", "input_signature")
-    train = rows.filter(F.col("split") == "train").select("input_signature")
-    held = rows.filter(F.col("split").isin("validation", "test"))
-    seen = held.join(train, "input_signature", "left_semi").select("material_id", F.lit(True).alias("s"))
-    flags = held.select("material_id").join(seen, "material_id", "left").groupBy("material_id").agg(
-        F.coalesce(F.max("s"), F.lit(False)).alias("seen_in_train"))
+    rows = benchmark_rows(spark, data_dir).groupBy("material_id").agg(
+        F.min("input_signature").alias("signature"), F.min("split").alias("split"))
+    fit_counts = rows.groupBy("signature").agg(F.count_if(F.col("split") == "train").alias("train"),
+                                               F.count_if(F.col("split").isin("train", "validation")).alias("both"))
     ok = F.col("y_pred").isNotNull() & ~F.isnan("y_pred") & F.col("y_true").isNotNull() & ~F.isnan("y_true")
-    pred = _pred(spark, data_dir).filter(ok & F.col("role").isin("validation", "test")).select(
-        "stage", "target", "model", "role", "material_id", (F.col("y_pred") - F.col("y_true")).alias("e"))
-    return pred.join(flags, "material_id").groupBy("stage", "target", "model", "role", "seen_in_train").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.abs("e")).alias("mae"), F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"))
+    run = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("stage", "target", "model", "role", "fold", "train_fraction")])
+    held = _pred(spark, data_dir).filter(F.col("role").isin("validation", "test")).join(rows, "material_id").select(
+        "stage", "target", "model", "role", run.alias("run"), "material_id", "signature", "split", ok.alias("ok"), (F.col("y_pred") - F.col("y_true")).alias("e"))
+    own = held.groupBy("run", "signature").agg(F.countDistinct(F.when(F.col("split") == "train", F.col("material_id"))).alias("own"))
+    fitted = F.when(F.col("stage") == "final_test", F.col("both")).otherwise(F.col("train"))
+    return held.filter("ok").join(own, ["run", "signature"]).join(fit_counts, "signature") \
+        .groupBy("stage", "target", "model", "role", (fitted > F.col("own")).alias("seen_in_train")).agg(
+            F.count(F.lit(1)).alias("n"), F.avg(F.abs("e")).alias("mae"), F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"))
 
 
 def normalized_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +143,7 @@ def winner_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction rows of each target's rank-1 model."""
     winners = leaderboard_frame(spark, data_dir).filter(F.col("rank") == 1).select("target", "model")
     # At most one winner per target: a handful of rows, safe to broadcast.
-    return _pred(spark, data_dir).join(F.broadcast(winners), ["target", "model"], "left_semi") \
-        .select("stage", "target", "model", "role", "material_id", "y_true", "y_pred")
+    return _pred(spark, data_dir).join(F.broadcast(winners), ["target", "model"], "left_semi")
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what the

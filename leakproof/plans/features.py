@@ -43,10 +43,10 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/matrix")
 
 
-def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matrix entries divided by each feature's population std over train rows (no centring)."""
+def standardize_features(spark: SparkSession, data_dir: str, center: bool = False) -> DataFrame:
+    """Matrix entries divided by each feature's population std over train rows, centred first if asked."""
     rows, fit = _rows(spark, data_dir)
-    matrix, _ = FE.feature_matrix(rows, fit)
+    matrix, names = FE.feature_matrix(rows, fit)
     out = fresh_path(spark, "standardize_features")
     matrix.write.parquet(out)
-    return FE.standardize_long(spark.read.parquet(out), fit.select("material_id"))
+    return FE.standardize_long(spark.read.parquet(out), fit.select("material_id"), center, names)

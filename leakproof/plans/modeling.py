@@ -8,6 +8,7 @@ concurrently from driver threads; each fit is an ordinary Spark job.
 
 from __future__ import annotations
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,9 @@ from pyspark.sql import functions as F
 
 from leakproof.models import catalog as C
 from leakproof.models.pipeline import fit_feature_pipeline, fit_population_scaler
-from leakproof.models.sequence import RAW_COLUMNS
 from leakproof.operators.imputation import TARGETS
 from leakproof.plans.quality import benchmark_rows
-from leakproof.session import cut_lineage
+from leakproof.session import cut_lineage, fresh_path
 
 PREDICTION_SCHEMA = "target string, material_id string, y_true double, y_pred double"
 
@@ -29,23 +29,23 @@ class FeatureSet:
     def __init__(self, rows: DataFrame, fit_filter, min_df: int = 2):
         fit_rows = rows.filter(fit_filter)
         self.pipeline = fit_feature_pipeline(fit_rows, min_df)
-        # The sequence model reads the raw token and category columns instead of the vectors.
-        raw = [c for c in RAW_COLUMNS if c in rows.columns]
         vecs = self.pipeline.transform(rows).select(
-            "material_id", "split", *TARGETS, *raw, "features",
+            "material_id", "split", *TARGETS, "features",
             F.when(fit_filter, True).otherwise(False).alias("__fit"))
         self.vectors = cut_lineage(vecs)
+        self._lock = threading.Lock()    # fits of several threads share one scaling
         self._scaled: dict[str, DataFrame] = {}
         self._scalers: dict[str, object] = {}
 
     def with_scaling(self, scaling: str | None) -> DataFrame:
         if scaling is None:
             return self.vectors
-        if scaling not in self._scaled:
-            scaler = fit_population_scaler(self.vectors.filter("__fit"), center=(scaling == "centre"))
-            self._scalers[scaling] = scaler
-            self._scaled[scaling] = cut_lineage(scaler.transform(self.vectors))
-        return self._scaled[scaling]
+        with self._lock:
+            if scaling not in self._scaled:
+                scaler = fit_population_scaler(self.vectors.filter("__fit"), center=(scaling == "centre"))
+                self._scalers[scaling] = scaler
+                self._scaled[scaling] = cut_lineage(scaler.transform(self.vectors))
+            return self._scaled[scaling]
 
     def scaler(self, scaling: str | None):
         self.with_scaling(scaling)
@@ -65,8 +65,9 @@ def fit_and_score(fs: FeatureSet, name: str, target: str, score_filter) -> DataF
 def holdout_model_predictions(spark: SparkSession, data_dir: str, name: str, targets=None) -> DataFrame:
     """Validation predictions of one model for every target (fitted on train rows).
 
-    A target whose fit fails (for example the count model on a negative
-    target) contributes no rows.
+    A target whose fit fails (the count model on a negative target, or an online
+    model that diverges) contributes no rows; why it failed is written beside
+    the job's other files, as target, model, exception type and message.
     """
     targets = targets or TARGETS
     rows = benchmark_rows(spark, data_dir).filter(F.col("split").isin("train", "validation"))
@@ -75,7 +76,10 @@ def holdout_model_predictions(spark: SparkSession, data_dir: str, name: str, tar
     def one(t):
         try:
             return cut_lineage(fit_and_score(fs, name, t, F.col("split") == "validation"))
-        except C.NegativeTargetError:
+        except (C.NegativeTargetError, FloatingPointError) as failed:
+            spark.createDataFrame([(t, name, type(failed).__name__, str(failed))],
+                                  "target string, model string, exception_type string, message string") \
+                .write.parquet(fresh_path(spark, "failed_fits"))
             return None
 
     with ThreadPoolExecutor(max_workers=len(targets)) as pool:

@@ -27,9 +27,7 @@ def current_hashes(spark: SparkSession, data_dir: str) -> tuple[str | None, str
 
 def dedup_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """One best row per run identity."""
-    return R.dedup_best_run(_results(spark, data_dir)).select(
-        "run_id", "stage", "target", "model", "dataset_hash", "model_config_hash", "validation_rmse",
-        "cv_validation_rmse_mean", "test_rmse", "training_seconds", "message")
+    return R.dedup_best_run(_results(spark, data_dir))
 
 
 def completed_runs(spark: SparkSession, data_dir: str, dataset_hash: str | None = None) -> DataFrame:
@@ -132,9 +130,7 @@ def merge_result_tables(spark: SparkSession, data_dir: str, dataset_hash: str |
     out = fresh_path(spark, "merge_result_tables")
     rejected.write.parquet(f"{out}/rejected")
     merged.write.parquet(f"{out}/store")
-    return spark.read.parquet(f"{out}/store").select(
-        "run_id", "stage", "target", "model", "dataset_hash", "model_config_hash", "validation_rmse",
-        "cv_validation_rmse_mean", "test_rmse", "training_seconds", "message")
+    return spark.read.parquet(f"{out}/store")
 
 
 def scan_result_table(spark: SparkSession, data_dir: str) -> DataFrame:

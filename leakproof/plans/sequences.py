@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakproof.models import sequence as SQ
 from leakproof.operators import tokens as TK
-from leakproof.operators.imputation import TARGETS
 from leakproof.plans.quality import benchmark_rows, materialized_benchmark, prepared
 from leakproof.session import cut_lineage, fresh_path
 
@@ -116,30 +114,6 @@ def token_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         ((F.col("train_rows") == 0) & (held > 0)).alias("unseen_in_train"))
 
 
-def model_sequence_transformer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation predictions of the attention sequence model for each target.
-
-    Per target the catalog's sequence regressor learns its vocabulary, lengths
-    and category indices from the train rows with a known target, holds 15% of
-    them out for early stopping, and scores every validation row.
-    """
-    rows = benchmark_rows(spark, data_dir).filter(F.col("split").isin("train", "validation"))
-    rows = cut_lineage(rows.select("material_id", "split", *TARGETS, *SQ.RAW_COLUMNS))
-    train = rows.filter(F.col("split") == "train")
-    validation = rows.filter(F.col("split") == "validation")
-    parts = []
-    for target in TARGETS:
-        model = SQ.sequence_regressor(train, target, None)
-        scored = model.transform(validation.select("material_id", target, *SQ.RAW_COLUMNS))
-        parts.append(cut_lineage(scored.select(F.lit(target).alias("target"), "material_id",
-                                               F.col(target).cast("double").alias("y_true"),
-                                               F.col("prediction").alias("y_pred"))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 # Reference SQL (DuckDB) for token_counts; the tests compare the job with it.
 TOKEN_COUNTS_SQL = """
 SELECT side, token, count(*) AS n FROM (

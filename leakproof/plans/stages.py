@@ -24,23 +24,27 @@ fraction.
 ``run_final_test``: each target's leaderboard winner refitted on train and
 validation rows, saved, reloaded and scored once on the test rows.
 
-Prediction rows are written to the shared folder first, and every metric is
-computed from those written rows with the same aggregates as
-``regression_metrics``, so result rows always agree with the stored
-predictions.  The new result rows are appended below the store folder.
+As soon as a run ends, its prediction rows are written to a folder of their own,
+its metrics are computed from those written rows with the same aggregates as
+``regression_metrics``, and its result row is stored.  So result rows always agree
+with the stored predictions, and a stage that is stopped and called again with the
+same ``store`` fits only what is left, failed runs included.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakproof.models import catalog as C
+from leakproof.models.linalg import take_warnings
 from leakproof.operators import metrics as M
 from leakproof.operators import results as R
 from leakproof.operators.imputation import TARGETS
@@ -61,45 +65,115 @@ RESULT_COLUMNS = (
     + [f"{role}_{m}" for role in ("train", "validation") for m in METRICS]
     + ["r2_gap", "rmse_gap", "training_seconds", "message"]
 )
-
-
-def _planned_runs(spark: SparkSession, data_dir: str, stage: str, models, targets,
-                  store: str | None = None) -> tuple[list, str | None, dict]:
-    """(target, model) pairs still to run, the current dataset hash and each model's config hash."""
+# Types of result columns that aren't numbers with a fraction.
+COLUMN_TYPES = {"stage": "string", "target": "string", "model": "string", "message": "string", "exception_type": "string",
+                "convergence_warnings": "string", "convergence_reached": "boolean", "fold_count": "int",
+                "train_rows": "bigint", "test_n": "bigint"}
+
+
+@dataclass(frozen=True)
+class Stage:
+    """One call of a stage: where it writes, and what its result rows say they were made from."""
+
+    spark: SparkSession
+    name: str
+    out: str
+    columns: list[str]
+    dataset_hash: str | None
+    split_hash: str | None
+    config_hashes: dict[str, str]
+
+    def write_predictions(self, scored: DataFrame, part: str, target: str, model: str, fold=None, train_fraction=None) -> None:
+        """Append scored rows to the run's own folder, so that runs of several threads never share one."""
+        scored.select(F.lit(self.name).alias("stage"), F.lit(target).alias("target"), F.lit(model).alias("model"),
+                      F.lit(fold).cast("int").alias("fold"), "role", F.lit(train_fraction).cast("double").alias("train_fraction"),
+                      "material_id", "y_true", "y_pred", F.lit(self.dataset_hash).cast("string").alias("dataset_hash"),
+                      F.current_timestamp().alias("scored_at")).write.mode("append").parquet(f"{self.out}/predictions/{part}")
+
+    def store(self, part: str, metrics: Callable[[DataFrame], DataFrame], error: Exception | None, **values) -> None:
+        """Write the run's result row: metrics of its written predictions, or nulls and the error's whole message."""
+        if error is None:
+            row = metrics(self.spark.read.parquet(f"{self.out}/predictions/{part}"))
+        else:
+            row = self.spark.range(1).select()
+            values |= {"message": f"{type(error).__name__}: {error}", "exception_type": type(error).__name__}
+        values |= {"stage": self.name, "dataset_hash": self.dataset_hash, "split_hash": self.split_hash,
+                   "model_config_hash": self.config_hashes.get(values["model"])}
+        for name in dict.fromkeys([*self.columns, *values, "message", "exception_type"]):
+            if name in values or name not in row.columns:
+                kind = COLUMN_TYPES.get(name, "string" if name.endswith("_hash") else "double")
+                row = row.withColumn(name, F.lit(values.get(name)).cast(kind))
+        row.withColumn("run_id", F.lit(uuid.uuid4().int >> 65)).withColumn("recorded_at", F.current_timestamp()) \
+            .write.parquet(f"{self.out}/store/{part}")
+
+    def run_all(self, one: Callable, runs: list) -> DataFrame:
+        """Runs ``one`` for each run, as many at a time as there are cores, and returns the stored rows."""
+        with ThreadPoolExecutor(max_workers=max(1, min(len(runs), self.spark.sparkContext.defaultParallelism))) as pool:
+            list(pool.map(lambda run: one(*run), runs))
+        if not runs:
+            return self.spark.createDataFrame([], ", ".join(f"{c} {COLUMN_TYPES.get(c, 'double')}" for c in self.columns))
+        return self.spark.read.parquet(f"{self.out}/store/*").select(*self.columns)
+
+
+def _open_stage(spark: SparkSession, data_dir: str, name: str, columns: list[str], store: str | None, dataset_hash: str | None) -> Stage:
+    """``dataset_hash`` defaults to that of the result store's current rows, as in the other jobs over the store."""
     results = run_results(spark, data_dir, store)
-    catalog = load(spark, data_dir, MODEL_CATALOG)
-    dataset_hash = R.most_frequent(results, "dataset_hash")
-    enabled = {r["name"]: r["model_config_hash"] for r in
-               catalog.filter(F.col("enabled")).select("name", "model_config_hash").collect()}
-    names = [BASELINE_MODEL] + sorted(enabled) if models is None else list(models)
-    done = {(r["target"], r["model"]) for r in R.completed_runs(results, catalog, dataset_hash)
-            .filter(F.col("stage") == stage).select("target", "model").collect()}
-    runs = [(t, m) for t in targets for m in names if (t, m) not in done]
-    return runs, dataset_hash, enabled
-
-
-def _stage_folder(spark: SparkSession, job: str, store: str | None, stage: str) -> str:
-    """Where one stage call writes predictions and result rows: a fresh folder, below ``store`` when given."""
-    if store is None:
-        return fresh_path(spark, job)
-    return f"{store.rstrip('/')}/{stage}/{uuid.uuid4().hex}"
-
-
-def _fit_one(fs: FeatureSet, name: str, target: str) -> tuple[DataFrame | None, float, str | None]:
-    """Scores of train and validation rows for one run, its fit seconds and an error message if it failed."""
+    hashes = {r["name"]: r["model_config_hash"] for r in
+              load(spark, data_dir, MODEL_CATALOG).filter("enabled").select("name", "model_config_hash").collect()}
+    out = fresh_path(spark, f"run_{name}_stage") if store is None else f"{store.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+    return Stage(spark, name, out, columns, dataset_hash or R.most_frequent(results, "dataset_hash"),
+                 R.most_frequent(results, "split_hash"), hashes)
+
+
+def _pending(stage: Stage, data_dir: str, store: str | None, runs: list, extra: tuple[str, ...] = ()) -> list:
+    """The runs (target, model and the values of ``extra``) without a successful result for the current hashes."""
+    keys = ["target", "model", *extra]
+    rows = run_results(stage.spark, data_dir, store).filter((F.col("stage") == stage.name) & F.col("message").isNull())
+    config = stage.spark.createDataFrame([*stage.config_hashes.items(), (BASELINE_MODEL, None)], "model string, __current string")
+    # The catalog is a fixed, small table; the baseline has no settings and so no hash.
+    rows = rows.join(F.broadcast(config), "model").filter(
+        F.col("dataset_hash").isNull() | F.col("model_config_hash").isNull() & (F.col("model") != BASELINE_MODEL)
+        | (F.col("dataset_hash") == F.lit(stage.dataset_hash)) & F.col("model_config_hash").eqNullSafe(F.col("__current")))
+    done = {tuple(r) for r in rows.select(*keys).distinct().collect()}
+    return [r for r in runs if tuple(r) not in done]
+
+
+def _all_runs(stage: Stage, models, targets) -> list:
+    names = [BASELINE_MODEL, *sorted(stage.config_hashes)] if models is None else list(models)
+    return [(t, m) for t in targets for m in names]
+
+
+def _top_runs(stage: Stage, data_dir: str, k: int, models, targets, store: str | None) -> list:
+    """Each target's k best leaderboard models, or the given models."""
+    if models is not None:
+        return _all_runs(stage, models, targets)
+    best = top_models_frame(stage.spark, data_dir, k, store=store).select("target", "model").collect()
+    return [tuple(r) for r in best if r["target"] in targets]
+
+
+def _fit_and_score(fs: FeatureSet, name: str, target: str) -> DataFrame:
+    """Scores of the fitting rows (role train) and all others (validation)."""
+    data = fs.with_scaling(C.spec(name).scaling).filter(F.col(target).isNotNull() & ~F.isnan(F.col(target)))
+    model = C.fit(name, data.filter("__fit"), target)
+    role = F.when(F.col("__fit"), F.lit("train")).otherwise(F.lit("validation"))
+    return model.transform(data).select(role.alias("role"), "material_id", F.col(target).alias("y_true"),
+                                        F.col("prediction").cast("double").alias("y_pred"))
+
+
+def _fit_parts(stage: Stage, target: str, name: str, parts: list[tuple[FeatureSet, dict]], metrics) -> None:
+    """Fit one run on each of its feature sets, write the scores, and store its result row."""
+    part, error = uuid.uuid4().hex, None
+    take_warnings()
     start = time.perf_counter()
     try:
-        spec = C.spec(name)
-        data = fs.with_scaling(spec.scaling).filter(F.col(target).isNotNull() & ~F.isnan(F.col(target)))
-        model = C.fit(name, data.filter("__fit"), target)
-        seconds = time.perf_counter() - start
-        role = F.when(F.col("__fit"), F.lit("train")).otherwise(F.lit("validation"))
-        scored = model.transform(data).select(
-            role.alias("role"), "material_id", F.col(target).alias("y_true"),
-            F.col("prediction").cast("double").alias("y_pred"))
-        return cut_lineage(scored), seconds, None
-    except Exception as exc:  # a failed fit is recorded, not raised
-        return None, time.perf_counter() - start, f"{type(exc).__name__}: {exc}"[:2000]
+        for fs, keys in parts:
+            stage.write_predictions(_fit_and_score(fs, name, target), part, target, name, **keys)
+    except Exception as failed:  # recorded as the run's result
+        error = failed
+    seconds, warned = time.perf_counter() - start, sorted(set(take_warnings()))
+    fraction = parts[0][1].get("train_fraction")
+    stage.store(part, metrics, error, target=target, model=name, training_seconds=seconds, convergence_reached=not warned,
+                convergence_warnings="|".join(warned) or None, **({} if fraction is None else {"train_fraction": fraction}))
 
 
 def stage_metrics(pred: DataFrame) -> DataFrame:
@@ -114,53 +188,14 @@ def stage_metrics(pred: DataFrame) -> DataFrame:
         .withColumn("rmse_gap", F.col("validation_rmse") - F.col("train_rmse"))
 
 
-def run_holdout_stage(spark: SparkSession, data_dir: str, models=None, targets=None, store: str | None = None) -> DataFrame:
+def run_holdout_stage(spark: SparkSession, data_dir: str, models=None, targets=None, store: str | None = None,
+                      dataset_hash: str | None = None) -> DataFrame:
     """Fit on train, score train and validation, one result row per (target, model) run."""
-    stage = "holdout"
-    targets = list(targets or TARGETS)
-    runs, dataset_hash, config_hashes = _planned_runs(spark, data_dir, stage, models, targets, store)
-    out = _stage_folder(spark, "run_holdout_stage", store, stage)
-    schema = "stage string, target string, model string, training_seconds double, message string"
-    if not runs:
-        return spark.createDataFrame([], schema).select(
-            *[F.lit(None).cast("double").alias(c) if c not in ("stage", "target", "model", "message", "training_seconds")
-              else F.col(c) for c in RESULT_COLUMNS])
-
+    stage = _open_stage(spark, data_dir, "holdout", RESULT_COLUMNS, store, dataset_hash)
+    runs = _pending(stage, data_dir, store, _all_runs(stage, models, targets or TARGETS))
     rows = materialized_benchmark(spark, data_dir).filter(F.col("split").isin("train", "validation"))
     fs = FeatureSet(rows, F.col("split") == "train")
-
-    def one(run):
-        target, name = run
-        scored, seconds, message = _fit_one(fs, name, target)
-        return target, name, scored, seconds, message
-
-    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
-        outcomes = list(pool.map(one, runs))
-
-    now = F.current_timestamp()
-    for target, name, scored, _, _ in outcomes:
-        if scored is not None:
-            scored.select(F.lit(stage).alias("stage"), F.lit(target).alias("target"), F.lit(name).alias("model"),
-                          F.lit(None).cast("int").alias("fold"), "role", F.lit(None).cast("double").alias("train_fraction"),
-                          "material_id", "y_true", "y_pred", F.lit(dataset_hash).alias("dataset_hash"),
-                          now.alias("scored_at")).write.mode("append").parquet(f"{out}/predictions")
-
-    runs_df = spark.createDataFrame([(stage, t, m, float(s), msg) for t, m, _, s, msg in outcomes], schema)
-    if any(o[2] is not None for o in outcomes):
-        written = spark.read.parquet(f"{out}/predictions")
-        metrics = stage_metrics(written)
-        result = runs_df.join(metrics, ["stage", "target", "model"], "left")
-    else:
-        result = runs_df
-        for c in RESULT_COLUMNS:
-            if c not in result.columns:
-                result = result.withColumn(c, F.lit(None).cast("double"))
-    result = result.select(*RESULT_COLUMNS)
-    cfg = spark.createDataFrame([(m, h) for m, h in config_hashes.items()] or [("", None)],
-                                "model string, model_config_hash string")
-    result.join(cfg, "model", "left").withColumn("dataset_hash", F.lit(dataset_hash)) \
-        .withColumn("recorded_at", now).write.mode("append").parquet(f"{out}/store")
-    return spark.read.parquet(f"{out}/store").select(*RESULT_COLUMNS)
+    return stage.run_all(lambda target, name: _fit_parts(stage, target, name, [(fs, {})], stage_metrics), runs)
 
 
 CV_FOLDS = 5
@@ -192,89 +227,20 @@ CV_RESULT_COLUMNS = (
 )
 
 
-def _write_predictions(scored: DataFrame, out: str, stage: str, target: str, name: str, dataset_hash,
-                       fold=None, train_fraction=None) -> None:
-    """Append one run's scored rows to the stage's prediction folder."""
-    scored.select(F.lit(stage).alias("stage"), F.lit(target).alias("target"), F.lit(name).alias("model"),
-                  F.lit(fold).cast("int").alias("fold"), "role",
-                  F.lit(train_fraction).cast("double").alias("train_fraction"), "material_id", "y_true", "y_pred",
-                  F.lit(dataset_hash).alias("dataset_hash"), F.current_timestamp().alias("scored_at")) \
-        .write.mode("append").parquet(f"{out}/predictions")
-
-
-def _append_store(spark: SparkSession, result: DataFrame, out: str, dataset_hash, config_hashes: dict) -> None:
-    """Attach the run's hashes and append the result rows below the stage's store folder."""
-    cfg = spark.createDataFrame([(m, h) for m, h in config_hashes.items()] or [("", None)],
-                                "model string, model_config_hash string")
-    result.join(cfg, "model", "left").withColumn("dataset_hash", F.lit(dataset_hash)) \
-        .withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(f"{out}/store")
-
-
-def _cross_validate(spark: SparkSession, stage: str, folded: DataFrame, runs: list, dataset_hash,
-                    config_hashes: dict, out: str) -> DataFrame:
-    """Fit every run on each fold's complement, score both sides, and reduce to one CV row per run."""
-    folds = [r["fold"] for r in folded.select("fold").distinct().orderBy("fold").collect()]
-    workers = max(1, len({t for t, _ in runs}))
-    seconds: dict[tuple[str, str], float] = {}
-    messages: dict[tuple[str, str], str] = {}
-    for fold in folds:
-        fs = FeatureSet(folded, F.col("fold") != fold)
-
-        def one(run, fs=fs):
-            target, name = run
-            scored, secs, message = _fit_one(fs, name, target)
-            return target, name, scored, secs, message
-
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            for target, name, scored, secs, message in pool.map(one, runs):
-                seconds[(target, name)] = seconds.get((target, name), 0.0) + secs
-                if message is not None:
-                    messages.setdefault((target, name), message)
-                if scored is not None:
-                    _write_predictions(scored, out, stage, target, name, dataset_hash, fold=int(fold))
-    schema = "stage string, target string, model string, training_seconds double, message string"
-    runs_df = spark.createDataFrame([(stage, t, m, float(seconds.get((t, m), 0.0)), messages.get((t, m)))
-                                     for t, m in runs], schema)
-    ok_runs = [r for r in runs if r not in messages]
-    if ok_runs and folds:
-        metrics = cv_stage_metrics(spark.read.parquet(f"{out}/predictions"))
-        result = runs_df.join(metrics, ["stage", "target", "model"], "left")
-    else:
-        result = runs_df
-    # A run with a failed fold keeps its message and no metrics.
-    metric_cols = [c for c in CV_RESULT_COLUMNS if c.startswith("cv_") or c == "fold_count"]
-    for c in CV_RESULT_COLUMNS:
-        if c not in result.columns:
-            result = result.withColumn(c, F.lit(None).cast("int" if c == "fold_count" else
-                                                           "string" if c == "convergence_warnings" else "double"))
-    failed = F.col("message").isNotNull()
-    result = result.select(*[F.when(failed, F.lit(None)).otherwise(F.col(c)).alias(c) if c in metric_cols else F.col(c)
-                             for c in CV_RESULT_COLUMNS])
-    _append_store(spark, result, out, dataset_hash, config_hashes)
-    return spark.read.parquet(f"{out}/store").select(*CV_RESULT_COLUMNS)
-
-
-def run_kfold_stage(spark: SparkSession, data_dir: str, models=None, targets=None, k: int = CV_FOLDS, store: str | None = None) -> DataFrame:
-    """Five-fold cross-validation on train rows; features refitted per fold; one result row per run."""
-    stage = "kfold"
-    targets = list(targets or TARGETS)
-    runs, dataset_hash, config_hashes = _planned_runs(spark, data_dir, stage, models, targets, store)
-    out = _stage_folder(spark, "run_kfold_stage", store, stage)
-    train = materialized_benchmark(spark, data_dir).filter(F.col("split") == "train")
-    folded = cut_lineage(train.join(kfold_assign(train, k=k), "material_id"))
-    return _cross_validate(spark, stage, folded, runs, dataset_hash, config_hashes, out)
+def _cross_validate(stage: Stage, folded: DataFrame, runs: list) -> DataFrame:
+    """Fit every run on each fold's complement and score both sides; features are refitted per fold."""
+    folds = [r["fold"] for r in folded.select("fold").distinct().orderBy("fold").collect()] if runs else []
+    sets = [(FeatureSet(folded, F.col("fold") != fold), {"fold": int(fold)}) for fold in folds]
+    return stage.run_all(lambda target, name: _fit_parts(stage, target, name, sets, cv_stage_metrics), runs)
 
 
-def _top_runs(spark: SparkSession, data_dir: str, stage: str, k: int, targets,
-              models=None, store: str | None = None) -> tuple[list, str | None, dict]:
-    """Pending (target, model) runs of a stage: each target's k best leaderboard models, or the given models."""
-    if models is None:
-        best = {(r["target"], r["model"]) for r in top_models_frame(spark, data_dir, k, store=store).collect()}
-    else:
-        best = {(t, m) for t in targets for m in models}
-    names = sorted({m for _, m in best})
-    runs, dataset_hash, config_hashes = _planned_runs(spark, data_dir, stage, names, targets, store)
-    return [r for r in runs if r in best], dataset_hash, config_hashes
+def run_kfold_stage(spark: SparkSession, data_dir: str, models=None, targets=None, k: int = CV_FOLDS, store: str | None = None,
+                    dataset_hash: str | None = None) -> DataFrame:
+    """Five-fold cross-validation on train rows; features refitted per fold; one result row per run."""
+    stage = _open_stage(spark, data_dir, "kfold", CV_RESULT_COLUMNS, store, dataset_hash)
+    runs = _pending(stage, data_dir, store, _all_runs(stage, models, targets or TARGETS))
+    train = materialized_benchmark(spark, data_dir).filter(F.col("split") == "train")
+    return _cross_validate(stage, cut_lineage(train.join(kfold_assign(train, k=k), "material_id")), runs)
 
 
 def signature_leaks(folded: DataFrame) -> int:
@@ -286,24 +252,20 @@ def signature_leaks(folded: DataFrame) -> int:
 GROUP_TOP_K = 5
 
 
-def run_groupkfold_stage(spark: SparkSession, data_dir: str, models=None, targets=None, k: int = CV_FOLDS, store: str | None = None) -> DataFrame:
+def run_groupkfold_stage(spark: SparkSession, data_dir: str, models=None, targets=None, k: int = CV_FOLDS, store: str | None = None,
+                         dataset_hash: str | None = None) -> DataFrame:
     """Group five-fold CV of each target's five best models; every input signature stays inside one fold.
 
-    Folds come from ``group_kfold_assign`` over the train rows.  Before any
-    fit the job checks that no signature spans two folds and stops if one
-    does.  Fits, fold predictions, metrics and result rows follow the k-fold
-    stage.
+    Before any fit the job checks that no signature spans two folds and stops if one does.
     """
-    stage = "groupkfold"
-    targets = list(targets or TARGETS)
-    runs, dataset_hash, config_hashes = _top_runs(spark, data_dir, stage, GROUP_TOP_K, targets, models, store)
-    out = _stage_folder(spark, "run_groupkfold_stage", store, stage)
+    stage = _open_stage(spark, data_dir, "groupkfold", CV_RESULT_COLUMNS, store, dataset_hash)
+    runs = _pending(stage, data_dir, store, _top_runs(stage, data_dir, GROUP_TOP_K, models, targets or TARGETS, store))
     train = materialized_benchmark(spark, data_dir).filter(F.col("split") == "train")
     folded = cut_lineage(train.join(group_kfold_assign(train, k=k).select("material_id", "fold"), "material_id"))
     leaks = signature_leaks(folded)
     if leaks:
         raise ValueError(f"group folds leak: {leaks} input signatures fall into more than one fold")
-    return _cross_validate(spark, stage, folded, runs, dataset_hash, config_hashes, out)
+    return _cross_validate(stage, folded, runs)
 
 
 CURVE_TOP_K = 3
@@ -320,52 +282,26 @@ def curve_metrics(pred: DataFrame) -> DataFrame:
     return base.groupBy("stage", "target", "model", "train_fraction").agg(*aggs)
 
 
-def run_learning_curve_stage(spark: SparkSession, data_dir: str, models=None, targets=None,
-                             fractions=None, store: str | None = None) -> DataFrame:
+def run_learning_curve_stage(spark: SparkSession, data_dir: str, models=None, targets=None, fractions=None, store: str | None = None,
+                             dataset_hash: str | None = None) -> DataFrame:
     """Refit each target's three best models on nested train fractions; errors per fraction.
 
     For every fraction the feature steps are refitted on that fraction's train
-    rows only and all validation rows are scored.  Every fraction is kept, and
-    the result rows are recomputed from the written predictions.
+    rows only and all validation rows are scored.  Each fraction of a run is
+    stored, and after a failure tried again, by itself.
     """
-    stage = "learning_curve"
-    targets = list(targets or TARGETS)
-    runs, dataset_hash, config_hashes = _top_runs(spark, data_dir, stage, CURVE_TOP_K, targets, models, store)
-    out = _stage_folder(spark, "run_learning_curve_stage", store, stage)
+    stage = _open_stage(spark, data_dir, "learning_curve", CURVE_COLUMNS, store, dataset_hash)
+    top = _top_runs(stage, data_dir, CURVE_TOP_K, models, targets or TARGETS, store)
     rows = materialized_benchmark(spark, data_dir)
-    train = rows.filter(F.col("split") == "train")
+    train, validation = (rows.filter(F.col("split") == s) for s in ("train", "validation"))
     samples = cut_lineage(fraction_samples(train, fractions))
     levels = [r["train_fraction"] for r in samples.select("train_fraction").distinct().orderBy("train_fraction").collect()]
-    validation = rows.filter(F.col("split") == "validation")
-    messages: dict[tuple[str, str, float], str] = {}
-    for frac in levels:
-        fit_rows = train.join(samples.filter(F.col("train_fraction") == frac).select("material_id"), "material_id")
-        fs = FeatureSet(fit_rows.unionByName(validation), F.col("split") == "train")
-
-        def one(run, fs=fs):
-            target, name = run
-            scored, _, message = _fit_one(fs, name, target)
-            return target, name, scored, message
-
-        with ThreadPoolExecutor(max_workers=max(1, len(targets))) as pool:
-            for target, name, scored, message in pool.map(one, runs):
-                if message is not None:
-                    messages[(target, name, float(frac))] = message
-                if scored is not None:
-                    _write_predictions(scored, out, stage, target, name, dataset_hash, train_fraction=float(frac))
-    schema = "stage string, target string, model string, train_fraction double"
-    keys = spark.createDataFrame([(stage, t, m, float(f)) for t, m in runs for f in levels], schema)
-    if len(messages) < len(runs) * len(levels):
-        result = keys.join(curve_metrics(spark.read.parquet(f"{out}/predictions")),
-                           ["stage", "target", "model", "train_fraction"], "left")
-    else:
-        result = keys
-    for c in CURVE_COLUMNS:
-        if c not in result.columns:
-            result = result.withColumn(c, F.lit(None).cast("long" if c == "train_rows" else "double"))
-    result = result.select(*CURVE_COLUMNS)
-    _append_store(spark, result, out, dataset_hash, config_hashes)
-    return spark.read.parquet(f"{out}/store").select(*CURVE_COLUMNS)
+    runs = _pending(stage, data_dir, store, [(t, m, f) for f in levels for t, m in top], ("train_fraction",))
+    sets = {}
+    for f in sorted({f for _, _, f in runs}):
+        fit_rows = train.join(samples.filter(F.col("train_fraction") == f).select("material_id"), "material_id")
+        sets[f] = FeatureSet(fit_rows.unionByName(validation), F.col("split") == "train")
+    return stage.run_all(lambda target, name, f: _fit_parts(stage, target, name, [(sets[f], {"train_fraction": float(f)})], curve_metrics), runs)
 
 
 FINAL_COLUMNS = ["stage", "target", "model", "test_n", "train_validation_rmse", "train_validation_r2",
@@ -383,7 +319,8 @@ def final_metrics(pred: DataFrame) -> DataFrame:
     return both.groupBy("stage", "target", "model").agg(*aggs)
 
 
-def run_final_test(spark: SparkSession, data_dir: str, models=None, targets=None, store: str | None = None) -> DataFrame:
+def run_final_test(spark: SparkSession, data_dir: str, models=None, targets=None, store: str | None = None,
+                   dataset_hash: str | None = None) -> DataFrame:
     """Refit each target's leaderboard winner on train and validation rows and score the test rows once.
 
     The fitted feature steps, scaling and model are saved as one pipeline,
@@ -391,44 +328,28 @@ def run_final_test(spark: SparkSession, data_dir: str, models=None, targets=None
     metrics belong to the model on disk.  Targets already completed for the
     current dataset and configuration hashes are skipped.
     """
-    stage = "final_test"
-    targets = list(targets or TARGETS)
-    runs, dataset_hash, config_hashes = _top_runs(spark, data_dir, stage, 1, targets, models, store)
-    out = _stage_folder(spark, "run_final_test", store, stage)
+    stage = _open_stage(spark, data_dir, "final_test", FINAL_COLUMNS, store, dataset_hash)
+    runs = _pending(stage, data_dir, store, _top_runs(stage, data_dir, 1, models, targets or TARGETS, store))
     rows = materialized_benchmark(spark, data_dir)
     fit_rows = rows.filter(F.col("split").isin("train", "validation"))
     test_rows = rows.filter(F.col("split") == "test")
 
-    def one(run):
-        target, name = run
+    def one(target: str, name: str) -> None:
+        part, error, start = uuid.uuid4().hex, None, time.perf_counter()
         try:
             model = fit_final_pipeline(fit_rows, name, target)
-            path = f"{out}/models/{target}"
+            path = f"{stage.out}/models/{target}"
             model.write().save(path)
-            loaded = PipelineModel.load(path)
             labelled = F.col(target).isNotNull() & ~F.isnan(F.col(target))
-            for role, data, scorer in (("train_validation", fit_rows, model), ("test", test_rows, loaded)):
-                scored = scorer.transform(data.filter(labelled)).select(
+            for role, data, scorer in (("train_validation", fit_rows, model), ("test", test_rows, PipelineModel.load(path))):
+                stage.write_predictions(scorer.transform(data.filter(labelled)).select(
                     F.lit(role).alias("role"), "material_id", F.col(target).alias("y_true"),
-                    F.col("prediction").cast("double").alias("y_pred"))
-                _write_predictions(scored, out, stage, target, name, dataset_hash)
-            return target, name, None
-        except Exception as exc:  # a failed fit is recorded, not raised
-            return target, name, f"{type(exc).__name__}: {exc}"[:2000]
-
-    with ThreadPoolExecutor(max_workers=max(1, len(targets))) as pool:
-        outcomes = list(pool.map(one, runs))
-    runs_df = spark.createDataFrame([(stage, t, m, msg) for t, m, msg in outcomes],
-                                    "stage string, target string, model string, message string")
-    if any(msg is None for _, _, msg in outcomes):
-        result = runs_df.join(final_metrics(spark.read.parquet(f"{out}/predictions")), ["stage", "target", "model"], "left")
-    else:
-        result = runs_df
-    for c in FINAL_COLUMNS + ["message"]:
-        if c not in result.columns:
-            result = result.withColumn(c, F.lit(None).cast("long" if c == "test_n" else "double"))
-    _append_store(spark, result.select(*FINAL_COLUMNS, "message"), out, dataset_hash, config_hashes)
-    return spark.read.parquet(f"{out}/store").select(*FINAL_COLUMNS)
+                    F.col("prediction").cast("double").alias("y_pred")), part, target, name)
+        except Exception as failed:  # recorded as the run's result
+            error = failed
+        stage.store(part, final_metrics, error, target=target, model=name, training_seconds=time.perf_counter() - start)
+
+    return stage.run_all(one, runs)
 
 
 BENCHMARK_STAGES = ("holdout", "kfold", "groupkfold", "learning_curve", "final_test")

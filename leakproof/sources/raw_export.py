@@ -65,8 +65,7 @@ def latest_export(raw: DataFrame) -> DataFrame:
     largest density wins, null and NaN last.  Written as ``max(struct)`` per
     material so a material exported many times combines map-side.
     """
-    cols = ["material_id", "info_smiles_nodes", "info_smiles_linkers", "info_symmetry_pointgroup",
-            "info_topology", "info_density", "info_pld", "info_lcd", "exported_at"]
+    cols = raw.columns
     dens = F.col("info_density")
     dens_ok = dens.isNotNull() & ~F.isnan(dens)
     key = F.struct(

@@ -7,6 +7,7 @@ Catalyst; no job reads a column it does not need.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,9 @@ def run_results(spark: SparkSession, data_dir: str, store: str | None = None) ->
     if store is None:
         return base
     try:
-        extra = spark.read.option("mergeSchema", "true").parquet(f"{store.rstrip('/')}/*/*/store")
-    except Exception:  # nothing appended yet
-        return base
+        extra = spark.read.option("mergeSchema", "true").parquet(f"{store.rstrip('/')}/*/*/store/*")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return base  # nothing appended yet
     return base.unionByName(extra, allowMissingColumns=True)

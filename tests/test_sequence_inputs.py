@@ -82,20 +82,20 @@ def test_signature_overlap_matches_brute_force(spark, mid_dir):
     from leakproof.plans.quality import benchmark_rows
     from leakproof.sources.tables import PREDICTION_ROWS, load
 
-    rows = benchmark_rows(spark, mid_dir).select("material_id", "split", "input_signature").collect()
-    train_sigs = {r["input_signature"] for r in rows if r["split"] == "train"}
-    flag = {}
-    for r in rows:
-        if r["split"] in ("validation", "test"):
-            flag[r["material_id"]] = flag.get(r["material_id"], False) or r["input_signature"] in train_sigs
-    want = {}
+    rows = {r["material_id"]: r for r in benchmark_rows(spark, mid_dir).select("material_id", "split", "input_signature").collect()}
+    held = {}
     for p in load(spark, mid_dir, PREDICTION_ROWS).collect():
-        if p["role"] not in ("validation", "test") or p["material_id"] not in flag:
-            continue
-        if p["y_pred"] is None or p["y_true"] is None or math.isnan(p["y_pred"]) or math.isnan(p["y_true"]):
-            continue
-        key = (p["stage"], p["target"], p["model"], p["role"], flag[p["material_id"]])
-        want.setdefault(key, []).append(p["y_pred"] - p["y_true"])
+        if p["role"] in ("validation", "test") and p["material_id"] in rows:
+            held.setdefault((p["stage"], p["target"], p["model"], p["role"], p["fold"], p["train_fraction"]), []).append(p)
+    want = {}
+    for run, predictions in held.items():
+        out = {p["material_id"] for p in predictions}
+        splits = ("train", "validation") if run[0] == "final_test" else ("train",)
+        fitted = {r["input_signature"] for i, r in rows.items() if r["split"] in splits and (i not in out or r["split"] != "train")}
+        for p in predictions:
+            if p["y_pred"] is None or p["y_true"] is None or math.isnan(p["y_pred"]) or math.isnan(p["y_true"]):
+                continue
+            want.setdefault((*run[:4], rows[p["material_id"]]["input_signature"] in fitted), []).append(p["y_pred"] - p["y_true"])
     got = {(r["stage"], r["target"], r["model"], r["role"], r["seen_in_train"]): r
            for r in signature_overlap(spark, mid_dir).collect()}
     assert set(got) == set(want) and any(k[-1] for k in want)

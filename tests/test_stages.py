@@ -139,7 +139,7 @@ def test_benchmark_resumes_without_rerunning(spark, small_dir, tmp_path):
 
     def appended():
         try:
-            return spark.read.parquet(f"{store}/holdout/*/store").filter(F.col("model") == "ridge").count()
+            return spark.read.parquet(f"{store}/holdout/*/store/*").filter(F.col("model") == "ridge").count()
         except Exception:
             return 0
 
