@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leakproof.functions.quantiles import exact_percentiles
 from leakproof.operators import metrics as M
 from leakproof.plans.results import leaderboard_frame
+from leakproof.session import fresh_path
 from leakproof.sources.tables import MATERIAL_PREPARED, PREDICTION_ROWS, load
 
 
@@ -146,6 +148,53 @@ def winner_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pred(spark, data_dir).join(F.broadcast(winners), ["target", "model"], "left_semi")
 
 
+def _finite(c: str) -> Column:
+    return F.coalesce(~F.isnan(c) & (F.abs(c) < float("inf")), F.lit(False))
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each target's winner really beats the other models in cross-validation.
+
+    Models are compared on the materials that both have predicted as held-out
+    rows, by the difference of their mean squared errors there: its mean, the
+    standard error of that mean, and the share of materials where the winner is
+    strictly better.  A mean difference within two standard errors is no proof.
+    """
+    winners = leaderboard_frame(spark, data_dir).filter(F.col("rank") == 1).select("target", F.col("model").alias("winner"))
+    held = _pred(spark, data_dir).filter((F.col("stage") == "kfold") & (F.col("role") == "validation") & _finite("y_true") & _finite("y_pred"))
+    errors = held.groupBy("target", "model", "material_id").agg(F.avg((F.col("y_pred") - F.col("y_true")) ** 2).alias("error"))
+    # At most one winner per target.
+    errors = errors.join(F.broadcast(winners), "target")
+    best = errors.filter("model = winner").select("target", "material_id", F.col("error").alias("best"))
+    both = errors.filter("model <> winner").join(best, ["target", "material_id"])
+    off = F.col("error") - F.col("best")
+    return both.groupBy("target", "model", "winner").agg(
+        F.count(F.lit(1)).alias("n_materials"), F.avg(off).alias("mean_difference"),
+        (F.stddev_samp(off) / F.sqrt(F.count(F.lit(1)))).alias("standard_error"),
+        F.avg((F.col("best") < F.col("error")).cast("double")).alias("winner_better_share"))
+
+
+def prediction_intervals(spark: SparkSession, data_dir: str, coverage: float = 90) -> DataFrame:
+    """Final-test predictions with an interval that should hold the true value in ``coverage`` percent of cases.
+
+    The half width is an order statistic of the same model's absolute errors on
+    held-out rows of the cross-validation (split conformal prediction), null
+    where there are too few of them.  The share of rows that do lie inside, per
+    target and model, is written beside the job's other files.
+    """
+    pred = _pred(spark, data_dir).filter(_finite("y_true") & _finite("y_pred")).withColumn("error", F.abs(F.col("y_pred") - F.col("y_true")))
+    widths = exact_percentiles(pred.filter((F.col("stage") == "kfold") & (F.col("role") == "validation")), ["target", "model"], "error",
+                               {"half_width": lambda n: F.ceil(F.lit(float(coverage)) * (n + 1) / 100) - 1})
+    # One row per target and model.
+    rows = pred.filter((F.col("stage") == "final_test") & (F.col("role") == "test")) \
+        .join(F.broadcast(widths.select("target", "model", "half_width")), ["target", "model"], "left")
+    out = rows.select("target", "model", "material_id", "y_true", "y_pred", "half_width", (F.col("y_pred") - F.col("half_width")).alias("lower"),
+                      (F.col("y_pred") + F.col("half_width")).alias("upper"), (F.col("error") <= F.col("half_width")).alias("inside"))
+    out.groupBy("target", "model").agg(F.avg(F.col("inside").cast("double")).alias("share_inside")) \
+        .write.parquet(fresh_path(spark, "interval_coverage"))
+    return out
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # metric jobs return; the tests compare the Spark jobs with it.
 REGRESSION_METRICS_SQL = """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leakproof.functions.text import MISSING_POINT_GROUP, MISSING_TOPOLOGY, is_missing_text
 from leakproof.functions.text import parse_list_literal as parse_list
 from leakproof.operators import imputation as I
 from leakproof.operators import profiling as P
@@ -121,3 +122,35 @@ def prepared_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     write_jsonl(prepared, out)
     back = spark.read.schema(prepared.schema).json(out)
     return roundtrip_report(prepared, back)
+
+
+# What a refresh compares, in the order in which changes are listed.
+COMPARED = ["node_smiles_list", "linker_smiles_list", "point_group", "topology", "density", "pld", "lcd"]
+
+
+def _comparable(df: DataFrame) -> DataFrame:
+    """One row per material: its compared columns, missing values all null, and whether its rows differ in them."""
+    text = lambda c: F.when(~is_missing_text(F.col(c)) & ~F.col(c).isin(MISSING_POINT_GROUP, MISSING_TOPOLOGY), F.col(c)).alias(c)
+    number = lambda c: F.when(~F.isnan(c), F.col(c)).alias(c)
+    values = F.struct(*COMPARED[:2], *map(text, COMPARED[2:4]), *map(number, COMPARED[4:]))
+    return df.groupBy("material_id").agg(F.min(values).alias("row"), (~F.min(values).eqNullSafe(F.max(values))).alias("conflict"))
+
+
+def plan_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to do about each material, after a new export, so that only what changed is encoded again."""
+    raw = read_raw(spark, data_dir)
+    newest = raw.groupBy("material_id").agg(F.max("exported_at").alias("exported_at"))
+    raw = raw.join(newest, ["material_id", "exported_at"]).select(
+        "material_id", parse_list(F.col("info_smiles_nodes")).alias("node_smiles_list"), parse_list(F.col("info_smiles_linkers")).alias("linker_smiles_list"),
+        F.col("info_symmetry_pointgroup").alias("point_group"), F.col("info_topology").alias("topology"),
+        F.col("info_density").alias("density"), F.col("info_pld").alias("pld"), F.col("info_lcd").alias("lcd"))
+    new = _comparable(raw).select("material_id", F.col("row").alias("new"), F.col("conflict").alias("new_conflict"))
+    old = _comparable(load(spark, data_dir, MATERIAL_PREPARED)).select("material_id", F.col("row").alias("old"), F.col("conflict").alias("old_conflict"))
+    both = new.join(old, "material_id", "full_outer")
+    changed = F.filter(F.array(*[F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in COMPARED]), lambda c: c.isNotNull())
+    no_list = (F.size("new.node_smiles_list") == 0) | (F.size("new.linker_smiles_list") == 0)
+    action = F.when(F.coalesce("new_conflict", F.lit(False)) | F.coalesce("old_conflict", F.lit(False)), "conflict") \
+        .when(F.col("old").isNull() & no_list, "unusable").when(F.col("old").isNull(), "add").when(F.col("new").isNull() | no_list, "remove") \
+        .when(F.arrays_overlap(changed, F.array(*map(F.lit, COMPARED[:2]))), "encode").when(F.size(changed) > 0, "update").otherwise("keep")
+    return both.select("material_id", action.alias("action"), changed.alias("changed")).select(
+        "material_id", "action", F.when(F.col("action").isin("encode", "update"), F.col("changed")).otherwise(F.array().cast("array<string>")).alias("changed_columns"))

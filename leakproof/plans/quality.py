@@ -14,7 +14,7 @@ from leakproof.operators import validation as V
 from leakproof.operators.splits import group_kfold_assign
 from leakproof.session import fresh_path
 from leakproof.sources.raw_export import read_raw
-from leakproof.sources.tables import MATERIAL_PREPARED, PREDICTION_ROWS, SPLIT_ASSIGNMENTS, load
+from leakproof.sources.tables import MATERIAL_PREPARED, MODEL_CATALOG, PREDICTION_ROWS, SPLIT_ASSIGNMENTS, load
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,3 +198,23 @@ SELECT target,
 FROM u
 GROUP BY target
 """
+
+
+def run_manifest(spark: SparkSession, data_dir: str, random_seed: int = 42) -> DataFrame:
+    """What a benchmark run is made from, in one row, also written as one JSON object."""
+    rows = benchmark_rows(spark, data_dir)
+    sizes = rows.agg(F.count(F.lit(1)).alias("dataset_row_count"),
+                     *[F.count_if(F.col("split") == s).alias(f"{s}_rows") for s in ("train", "validation", "test")])
+    # Distinct names and versions of a fixed, small catalog.
+    models = load(spark, data_dir, MODEL_CATALOG).agg(
+        F.array_sort(F.collect_set(F.when(F.col("enabled"), F.col("name")))).alias("enabled_algorithms"),
+        F.array_join(F.array_sort(F.collect_set("model_registry_version")), "|").alias("model_registry_version"))
+    hashes = [d.select(F.col("digest_sum").cast("decimal(38,0)").alias(name)) for name, d in
+              (("dataset_hash", ID.dataset_hash(rows)), ("split_hash", ID.split_hash(splits(spark, data_dir))))]
+    # Each side is a single row.
+    row = sizes.crossJoin(models).crossJoin(hashes[0]).crossJoin(hashes[1]).select(
+        F.lit(random_seed).alias("random_seed"), "dataset_row_count", "dataset_hash", "split_hash", "train_rows", "validation_rows",
+        "test_rows", "enabled_algorithms", "model_registry_version")
+    out = fresh_path(spark, "run_manifest")
+    row.write.json(out)
+    return spark.read.schema(row.schema).json(out)
