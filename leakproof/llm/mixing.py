@@ -98,13 +98,13 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
         "seats", F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("bigint"))
     blocks = apportion(blocks, ["all"], "target", "seats", ["rank"]).select("rank", F.col("quota").alias("source_blocks"))
     shard = F.pmod(F.shiftright("draw", 20), F.col("shards")).alias("shard")
-    shards = sizes.join(F.broadcast(targets), sizes["source"].eqNullSafe(targets["source"])) \
-        .groupBy("rank", shard).agg(F.sum("size").alias("shard_size")).join(F.broadcast(blocks), "rank")
+    shards = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])) \
+        .groupBy("rank", shard).agg(F.sum("size").alias("shard_size")).join(blocks, "rank")
     quotas = written(apportion(shards, ["rank"], "shard_size", "source_blocks", ["shard"]), "shard-quotas") \
         .select("rank", "shard", "shard_size", F.least(F.col("quota") * block_words, F.col("shard_size") * most_copies).alias("quota"))
 
     dealt = docs.select(row, F.col("source").alias("source"), "doc_id", draw.alias("draw"), word_count(F.col("text")).alias("size"))
-    dealt = dealt.join(F.broadcast(targets), dealt["source"].eqNullSafe(targets["source"])) \
+    dealt = dealt.join(targets, dealt["source"].eqNullSafe(targets["source"])) \
         .select("row", "doc_id", "draw", "size", "rank", "source_size", "target", shard)
     placed = dealt.join(quotas, ["rank", "shard"])
     # The order within a shard is the draw's; what comes before a document is a running sum.
