@@ -7,7 +7,7 @@ into one task, so the rank is built in three distributed steps:
 1. every row gets a bucket: the first ``BUCKET_DIGITS`` hex digits of its hash;
 2. rows are counted per (group, bucket) and a running offset is taken over that
    small table (at most ``16 ** BUCKET_DIGITS`` rows per group, whatever the
-   data size), which is then broadcast;
+   data size), which is then joined back;
 3. ``row_number`` within each (group, bucket) plus the bucket's offset is the
    rank.
 
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Hex digits of the hash that form a bucket: 65,536 buckets, so the broadcast
+# Hex digits of the hash that form a bucket: 65,536 buckets, so the
 # offset table stays below 65,536 rows per group at any data size.
 BUCKET_DIGITS = 4
 
@@ -59,7 +59,7 @@ def hashed_rank(df: DataFrame, key: str, seed: int = 42, groups: tuple[str, ...]
     if limit is not None:
         offsets = offsets.filter(F.col("__bucket_offset") < limit)
     offsets = offsets.drop("__bucket_rows")
-    joined = hashed.join(F.broadcast(offsets), [*groups, b], "inner")
+    joined = hashed.join(offsets, [*groups, b], "inner")
     within = Window.partitionBy(*groups, b).orderBy(F.col(h), F.col(key))
     ranked = joined.withColumn(rank_col, (F.row_number().over(within) + F.col("__bucket_offset")).cast("int"))
     if limit is not None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +20,6 @@ PAD_ID, UNK_ID = 0, 1
 # Length caps of the padded sequences per side.
 LENGTH_CAPS = {"node": 64, "linker": 256}
 
-# Largest vocabulary turned into an inline lookup map; larger ones go through a join.
-MAX_INLINE_VOCAB = 20_000
-
 
 def side_tokens(df: DataFrame, with_pos: bool = False, id_cols=("material_id",)) -> DataFrame:
     """(side, token[, pos]) rows for every item of both token lists (null items kept)."""
@@ -120,29 +119,22 @@ def category_vocab(train: DataFrame, column: str, start: int) -> DataFrame:
         "value", (F.col("__r") + start - 1).cast("int").alias("index"))
 
 
-def lookup(keys: DataFrame, key: str, value: str, max_entries: int = MAX_INLINE_VOCAB):
-    """A literal map column for a small lookup table, or None when it is too large to inline.
+def token_ids(tokens: Column, vocab: DataFrame) -> Column:
+    """The vocabulary's id of each token in a list, ``UNK_ID`` for others.
 
-    The table is counted first; only a table within ``max_entries`` is brought
-    to the driver and inlined, so the lookup then runs inside generated code
-    without a shuffle.  Callers fall back to a join otherwise.
+    A vocabulary is as large as the embedding table of the model it serves, so
+    every task can hold it; Arrow looks whole batches up in a hash table.
     """
-    if keys.count() > max_entries:
-        return None
-    rows = keys.select(key, value).collect()
-    if not rows:
-        return F.create_map().cast(f"map<string,int>")
-    return F.map_from_arrays(F.array(*[F.lit(r[0]) for r in rows]), F.array(*[F.lit(r[1]) for r in rows]))
+    known = pa.array([r["token"] for r in vocab.select("token", "token_id").orderBy("token_id").collect()], pa.string())
 
+    @F.arrow_udf("array<int>")
+    def find(lists: pa.Array) -> pa.Array:
+        ids = pc.fill_null(pc.index_in(lists.flatten(), value_set=known), UNK_ID)
+        sizes = pc.fill_null(lists.value_lengths(), 0)
+        offsets = pa.concat_arrays([pa.array([0], pa.int32()), pc.cumulative_sum(sizes)])
+        return pa.ListArray.from_arrays(offsets, ids, mask=lists.is_null())
 
-def ids_by_join(df: DataFrame, col: str, vocab: DataFrame, out: str, id_cols=("material_id",)) -> DataFrame:
-    """Token ids in list order through an explode + join (for vocabularies too large to inline)."""
-    exploded = df.select(*id_cols, F.posexplode(col).alias("__pos", "token"))
-    joined = exploded.join(vocab.select("token", "token_id"), "token", "left")
-    regrouped = joined.groupBy(*id_cols).agg(
-        F.array_sort(F.collect_list(F.struct("__pos", F.coalesce("token_id", F.lit(UNK_ID)).alias("i")))).alias("__l"))
-    return df.join(regrouped.select(*id_cols, F.transform("__l", lambda s: s["i"]).alias(out)), list(id_cols), "left") \
-        .withColumn(out, F.coalesce(F.col(out), F.array().cast("array<int>")))
+    return find(tokens)
 
 
 def pad_ids(ids: Column, length: int) -> Column:
@@ -154,18 +146,12 @@ def pad_mask(ids: Column, length: int) -> Column:
 
 
 def numericalize_and_pad(rows: DataFrame, vocab: DataFrame, lengths: dict[str, int]) -> DataFrame:
-    m = lookup(vocab, "token", "token_id")
     out = rows
     for side, col in SIDES.items():
-        if m is not None:
-            ids = F.transform(F.col(col), lambda t: F.coalesce(F.element_at(m, t), F.lit(UNK_ID)).cast("int"))
-            out = out.withColumn(f"__{side}_ids", ids)
-        else:
-            out = ids_by_join(out, col, vocab, f"__{side}_ids")
-        L = lengths[side]
-        out = out.withColumn(f"{side}_ids", pad_ids(F.col(f"__{side}_ids"), L)) \
-                 .withColumn(f"{side}_mask", pad_mask(F.col(f"__{side}_ids"), L))
-    return out.drop("__node_ids", "__linker_ids")
+        ids = F.col("__ids")
+        out = out.withColumn("__ids", token_ids(F.col(col), vocab)).withColumn(f"{side}_ids", pad_ids(ids, lengths[side])) \
+            .withColumn(f"{side}_mask", pad_mask(ids, lengths[side])).drop("__ids")
+    return out
 
 
 def length_stats(train: DataFrame) -> DataFrame:
@@ -187,11 +173,6 @@ def encode_categories(rows: DataFrame, train: DataFrame, columns=("point_group",
     """Per column, the 1-based index of the value in the train vocabulary, 0 if unseen."""
     out = rows
     for c in columns:
-        vocab = category_vocab(train, c, 1)
-        m = lookup(vocab, "value", "index")
-        if m is not None:
-            out = out.withColumn(f"{c}_id", F.coalesce(F.element_at(m, F.col(c)), F.lit(0)).cast("int"))
-        else:
-            out = out.join(vocab.select(F.col("value").alias(c), F.col("index").alias(f"{c}_id")), c, "left") \
-                .withColumn(f"{c}_id", F.coalesce(F.col(f"{c}_id"), F.lit(0)).cast("int"))
+        vocab = category_vocab(train, c, 1).select(F.col("value").alias(c), F.col("index").alias(f"{c}_id"))
+        out = out.join(vocab, c, "left").withColumn(f"{c}_id", F.coalesce(F.col(f"{c}_id"), F.lit(0)).cast("int"))
     return out
