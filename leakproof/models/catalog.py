@@ -113,7 +113,8 @@ def bagging(train, label, st, features="features"):
 
 
 def _gbt(features, label, iters, step, depth, rate=1.0, subset="all", bins=32):
-    return GBTRegressor(featuresCol=features, labelCol=label, maxIter=iters, stepSize=step, maxDepth=depth,
+    # MLlib fits each tree to twice the residual, so half its step size is the step taken.
+    return GBTRegressor(featuresCol=features, labelCol=label, maxIter=iters, stepSize=step / 2, maxDepth=depth,
                         subsamplingRate=rate, featureSubsetStrategy=subset, maxBins=bins, seed=SEED, maxMemoryInMB=TREE_BUFFER_MB)
 
 
@@ -123,8 +124,9 @@ def _boost_from_mean(est, train, label, st):
     return custom.combined([est.setLabelCol("__resid").fit(resid)], f"{st.mean!r}D + __member0")
 
 
-def gradient_boosting(train, label, st, features="features", iters=150, step=0.05, depth=3):
-    return _boost_from_mean(_gbt(features, label, iters, step, depth), train, label, st)
+def boosting_member(train, label, st, features="features"):
+    """The boosted trees that voting and stacking combine with other models."""
+    return _boost_from_mean(_gbt(features, label, 100, 0.1, 3), train, label, st)
 
 
 def hist_gradient_boosting(train, label, st, features="features"):
@@ -145,7 +147,7 @@ def catboost_preset(train, label, st, features="features"):
 
 def voting(train, label, st, features="scaled"):
     members = [custom.ridge_exact(train, label, st, features), random_forest(train, label, st, features, trees=60),
-               gradient_boosting(train, label, st, features, iters=100, step=0.1, depth=3)]
+               boosting_member(train, label, st, features)]
     return custom.combined(members, "(__member0 + __member1 + __member2) / 3")
 
 
@@ -177,7 +179,7 @@ CATALOG: dict[str, ModelSpec] = {
     "extra_tree": ModelSpec("extra_tree", None, extra_tree),
     "random_forest": ModelSpec("random_forest", None, random_forest),
     "extra_trees": ModelSpec("extra_trees", None, extra_trees),
-    "gradient_boosting": ModelSpec("gradient_boosting", None, gradient_boosting),
+    "gradient_boosting": ModelSpec("gradient_boosting", None, custom.gradient_boosting),
     "hist_gradient_boosting": ModelSpec("hist_gradient_boosting", None, hist_gradient_boosting),
     "adaboost": ModelSpec("adaboost", None, custom.adaboost),
     "bagging": ModelSpec("bagging", None, bagging),
@@ -195,7 +197,15 @@ def spec(name: str) -> ModelSpec:
     return CATALOG[name]
 
 
-def fit(name: str, train: DataFrame, label: str, st: FitStats | None = None):
+def fit(name: str, train: DataFrame, label: str, st: FitStats | None = None, **settings):
     s = spec(name)
     st = st or fit_stats(train, label)
-    return s.fit(train, label, st, features=_features(s.scaling))
+    return s.fit(train, label, st, features=_features(s.scaling), **settings)
+
+
+def fit_grid(name: str, train: DataFrame, label: str, setting: str, values) -> list:
+    """One fitted model for each value of a setting.  Ridge penalties share one pass over the rows."""
+    if (name, setting) == ("ridge", "alpha"):
+        return custom.ridge_path(train, label, values, _features(spec(name).scaling))
+    st = fit_stats(train, label)
+    return [fit(name, train, label, st, **{setting: value}) for value in values]

@@ -8,6 +8,7 @@
   the current weights, the weights are averaged (parameter mixing), repeat.
 * k-NN: exact, blocked: query blocks meet reference blocks, each task keeps
   only its k best candidates per query, candidates are merged per query.
+* Gradient boosting with one step for all trees: MLlib trees on residuals.
 * AdaBoost.R2: weighted MLlib trees, re-weighting rows between rounds.
 * Stacking: out-of-fold member predictions combined by ridge.
 """
@@ -116,12 +117,6 @@ def pls(train, label, st, features="scaled", components=8):
     return LinearScorer(coef, g.y_mean - g.x_mean @ coef, features)
 
 
-def _ridge_closed_form(train, features, label, alpha):
-    g = centred_gram(train, features, label)
-    w = solve_shifted(g.xtx, alpha, g.xty)
-    return w, g.y_mean - g.x_mean @ w
-
-
 class KernelFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """RBF features against landmarks mapped through K_LL^(-1/2), in an Arrow-batched pandas UDF."""
 
@@ -169,8 +164,7 @@ def _landmarks(train, features, k):
 def nystroem_ridge(train, label, st, features="scaled", components=512, alpha=1.0):
     L = _landmarks(train, features, components)
     kf = KernelFeatures(L, 1.0 / L.shape[1], features)
-    w, b = _ridge_closed_form(kf.transform(train), "__kf", label, alpha)
-    return PipelineModel([kf, LinearScorer(w, b, "__kf")])
+    return PipelineModel([kf, ridge_exact(kf.transform(train), label, st, "__kf", alpha)])
 
 
 # ------------------------------------------------------------ gradient models
@@ -463,6 +457,31 @@ def adaboost(train, label, st, features="features", rounds=150, learning_rate=0.
     return weighted_median(trees, weights)
 
 
+# ---------------------------------------------------------- gradient boosting
+
+def gradient_boosting(train, label, st, features="features", rounds=150, step=0.05, depth=3):
+    """The target's mean plus depth-3 trees, each fitted to what is left of the target and added with the same step.
+
+    MLlib's own boosting adds its first tree whole, which overfits small tables.
+    """
+    left, before = train.select(features, (F.col(label) - st.mean).alias("__left")).persist(), None
+    trees = []
+    for r in range(rounds):
+        tree = DecisionTreeRegressor(featuresCol=features, labelCol="__left", maxDepth=depth, seed=SEED).fit(left)
+        if before is not None:
+            before.unpersist()
+        before = left
+        left = tree.transform(left).select(features, (F.col("__left") - step * F.col("prediction")).alias("__left"))
+        # As in AdaBoost, a reliable checkpoint now and then keeps the lineage short.
+        left = cut_lineage(left) if (r + 1) % 10 == 0 else left.persist()
+        trees.append(tree.setPredictionCol(f"__member{r}"))
+    before.unpersist()
+    left.unpersist()
+    members = [f"__member{r}" for r in range(rounds)]
+    return PipelineModel([*trees, SQLTransformer(
+        statement=f"SELECT * EXCEPT ({', '.join(members)}), {st.mean!r}D + {step!r}D * ({' + '.join(members)}) AS prediction FROM __THIS__")])
+
+
 # ------------------------------------------------------------------- stacking
 
 def stacking(train, label, st, features="scaled", folds=3, alpha=1.0):
@@ -473,7 +492,7 @@ def stacking(train, label, st, features="scaled", folds=3, alpha=1.0):
     def members(df):
         s = C.fit_stats(df, label)
         return [ridge_exact(df, label, s, features), C.extra_trees(df, label, s, features, trees=40),
-                C.gradient_boosting(df, label, s, features, iters=100, step=0.1, depth=3)]
+                C.boosting_member(df, label, s, features)]
 
     assigned = train.join(kfold_assign(train.select("material_id"), folds), "material_id")
     oof = None
@@ -484,7 +503,8 @@ def stacking(train, label, st, features="scaled", folds=3, alpha=1.0):
         part = scored.select(label, *cols)
         oof = part if oof is None else oof.unionByName(part)
     meta = VectorAssembler(inputCols=[f"__member{i}" for i in range(3)], outputCol="__meta").transform(oof)
-    w, b = _ridge_closed_form(meta, "__meta", label, alpha)
+    blend = ridge_exact(meta, label, st, "__meta", alpha)
+    w, b = blend.getOrDefault(blend.weights), blend.getOrDefault(blend.intercept)
     return combined(members(train), " + ".join([f"{float(b)!r}D", *(f"{float(x)!r}D * __member{i}" for i, x in enumerate(w))]))
 
 
@@ -504,8 +524,14 @@ def ols(train, label, st, features="features"):
 
 def ridge_exact(train, label, st, features="scaled", alpha=1.0):
     """argmin ||y - Xw - b||^2 + alpha ||w||^2 by a direct solve on the centred Gram matrix."""
-    w, b = _ridge_closed_form(train, features, label, alpha)
-    return LinearScorer(w, b, features)
+    return ridge_path(train, label, [alpha], features)[0]
+
+
+def ridge_path(train, label, alphas, features="scaled") -> list[LinearScorer]:
+    """One ridge model for each penalty, all solved from the same Gram matrix."""
+    g = centred_gram(train, features, label)
+    weights = [solve_shifted(g.xtx, alpha, g.xty) for alpha in alphas]
+    return [LinearScorer(w, g.y_mean - g.x_mean @ w, features) for w in weights]
 
 
 def coordinate_descent(g, l1: float, l2: float, max_iter: int = 50000, tol: float = 1e-10) -> np.ndarray:

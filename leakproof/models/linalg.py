@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import json
 import threading
 from dataclasses import dataclass
 
@@ -140,7 +141,8 @@ class LinearScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         self._set(weights=w, intercept=float(intercept), features=features, output=output)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        w = F.array(*[F.lit(float(v)) for v in self.getOrDefault(self.weights)])
+        # One constant; an expression for each weight would take Spark seconds to plan.
+        w = F.from_json(F.lit(json.dumps(self.getOrDefault(self.weights))), "array<double>")
         x = vector_to_array(F.col(self.getOrDefault(self.features)))
         dot = F.aggregate(F.zip_with(x, w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
         return df.withColumn(self.getOrDefault(self.output), F.lit(self.getOrDefault(self.intercept)) + dot)

@@ -42,9 +42,8 @@ from pyspark.sql import functions as F
 TEXT_SIDES = {"node": "node_text", "linker": "linker_text"}
 CATEGORICALS = ["point_group", "topology"]
 
-# Upper bound on the term vocabulary per side (far above any observed size; the
-# document-frequency floor is what trims the vocabulary).
-VOCAB_LIMIT = 1 << 24
+# The longest vector there is, so that only the document-frequency floor trims the vocabulary.
+VOCAB_LIMIT = 2**31 - 1
 
 
 def _text_stages(side: str, col: str) -> list:

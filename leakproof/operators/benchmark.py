@@ -44,29 +44,30 @@ def split_labels(splits: DataFrame) -> DataFrame:
     return per_id.select("material_id", label.alias("split"))
 
 
-def quarantine_reason():
+def quarantine_reason(need_targets: bool = True):
     tokens_bad = lambda c: F.col(c).isNull() | (F.size(c) == 0) | has_bad_token(F.col(c))
     return (
         F.when(F.col("__id_rows") > 1, F.lit("repeated_id"))
-        .when(F.col("density").isNull() | F.col("pld").isNull() | F.col("lcd").isNull(), F.lit("null_target"))
+        .when(F.lit(need_targets) & (F.col("density").isNull() | F.col("pld").isNull() | F.col("lcd").isNull()), F.lit("null_target"))
         .when(tokens_bad("node_tokens"), F.lit("bad_node_tokens"))
         .when(tokens_bad("linker_tokens"), F.lit("bad_linker_tokens"))
     )
 
 
-def benchmark_table(prepared: DataFrame, splits: DataFrame) -> tuple[DataFrame, DataFrame]:
+def benchmark_table(prepared: DataFrame, splits: DataFrame, need_targets: bool = True) -> tuple[DataFrame, DataFrame]:
     """Validated benchmark rows and quarantined rows (with a reason).
 
     Exact copies count once; rows whose id still repeats, whose targets are
     null or whose token lists are empty or hold null-like items are
     quarantined.  Categoricals are filled, the flag repaired, token text
     rebuilt where null, input signatures added and the stored split attached
-    (``unassigned`` when absent, repeated or illegal).
+    (``unassigned`` when absent, repeated or illegal).  Without ``need_targets``
+    a null target is no reason to leave a row out.
     """
     require_columns(prepared, REQUIRED_COLUMNS)
     base = prepared.select(*REQUIRED_COLUMNS).dropDuplicates()
     id_rows = base.groupBy("material_id").agg(F.count(F.lit(1)).alias("__id_rows"))
-    flagged = base.join(id_rows, "material_id", "left").withColumn("reason", quarantine_reason())
+    flagged = base.join(id_rows, "material_id", "left").withColumn("reason", quarantine_reason(need_targets))
     quarantine = flagged.filter(F.col("reason").isNotNull()).drop("__id_rows")
     good = flagged.filter(F.col("reason").isNull()).drop("__id_rows", "reason")
     good = token_texts(fill_categoricals(good)).withColumn("input_signature", signature_column())

@@ -66,11 +66,12 @@ def vectors(spark):
 @pytest.mark.parametrize("fit", [
     lambda df, st: catalog._boost_from_mean(catalog._gbt("features", "density", 3, 0.1, 2), df, "density", st),
     lambda df, st: custom.adaboost(df, "density", st, rounds=12),
+    lambda df, st: custom.gradient_boosting(df, "density", st, rounds=12),
     lambda df, st: custom.nystroem_ridge(df, "density", st, "features", components=20),
     lambda df, st: custom.mlp(df, "density", st, "features", hidden=3, max_iter=3),
     lambda df, st: custom.combined([custom.ridge_exact(df, "density", st, "features"), catalog.dummy_mean(df, "density", st)], "(__member0 + __member1) / 2"),
     lambda df, st: custom.knn(df, "density", st, "features"),
-], ids=["boosting", "adaboost", "kernel", "mlp", "combined", "knn"])
+], ids=["boosting", "adaboost", "stepped_boosting", "kernel", "mlp", "combined", "knn"])
 def test_models_predict_the_same_after_reloading(vectors, tmp_path, fit):
     model = PipelineModel([fit(vectors, catalog.fit_stats(vectors, "density"))])
     model.write().save(str(tmp_path / "m"))
