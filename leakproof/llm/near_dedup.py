@@ -1,7 +1,7 @@
 """Near-duplicate documents by circulant MinHash, confirmed by exact Jaccard similarity.
 
 A document's set holds its distinct runs of ``SHINGLE`` words, with A to Z in lower case.  Documents
-are linked when the sets' intersection is at least ``SIMILARITY`` percent of their union, and a
+are linked when the sets' intersection is at least ``similarity`` percent of their union, and a
 group is everything that links connect.
 
 1. Signatures.  One permutation scatters the shingles; a second one, shifted circularly by one more
@@ -14,8 +14,8 @@ group is everything that links connect.
 4. A cluster with more shingles than ``CLUSTER_SHINGLES`` is cut into blocks, and each pair of blocks
    is a task of its own, so memory stays bounded and no link is lost.
 
-With ``BANDS`` bands of ``ROWS`` coordinates a pair just at the limit misses every bucket with a
-chance of 1 in 200,000, and more similar ones far more rarely.
+The lower the limit, the more bands of ``ROWS`` coordinates there are: a pair just at the limit misses
+every bucket with a chance of at most ``MISSED``, and more similar ones far more rarely.
 
 Defined results: a text of fewer than ``SHINGLE`` words has one shingle, all of it; a null or blank
 one has none and is linked with nothing.  Rows that repeat an id are one document.  Rows without an
@@ -25,6 +25,7 @@ Other columns are never looked at, whatever their names.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,7 +40,8 @@ from leakproof.llm.words import Texts, mix, runs, slices, whole_runs, words
 
 SHINGLE = 5
 SIMILARITY = 85
-BANDS, ROWS = 32, 7
+ROWS = 7
+MISSED = 1 / 200_000
 CLUSTER_SHINGLES = 4_000_000
 
 
@@ -67,7 +69,12 @@ def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return values[new], np.concatenate([[0], np.cumsum(new)])[edges]
 
 
-def band_hashes(values: np.ndarray, first: np.ndarray, bands: int = BANDS, rows: int = ROWS) -> np.ndarray:
+def n_bands(similarity: int) -> int:
+    """How many bands it takes to miss a pair of that similarity, in percent, no more often than ``MISSED``."""
+    return math.ceil(math.log(MISSED) / math.log1p(-(min(similarity, 99) / 100) ** ROWS))
+
+
+def band_hashes(values: np.ndarray, first: np.ndarray, bands: int, rows: int = ROWS) -> np.ndarray:
     """One row of ``bands`` hashes for each non-empty set; set ``i`` begins at ``first[i]``."""
     # The first permutation.  Each coordinate's minimum is over the second one, shifted by one place more.
     place = (mix(values) >> np.uint64(32)).astype(np.uint32)
@@ -86,20 +93,20 @@ def band_hashes(values: np.ndarray, first: np.ndarray, bands: int = BANDS, rows:
     return out
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in slices(batch.column(1)):
             values, edges = shingle_sets(texts)
             sizes = np.diff(edges)
             some = sizes > 0
             a, b = np.zeros((2, len(texts)), np.uint64)
-            bands = np.empty((0, BANDS), np.uint64)
+            bands = np.empty((0, n), np.uint64)
             if some.any():
                 first = edges[:-1][some]
                 a[some] = np.add.reduceat(mix(values), first)
                 b[some] = np.add.reduceat(mix(values ^ np.uint64(0x5851F42D4C957F2D)), first)
-                bands = band_hashes(values, first)
-            offsets = np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32)
+                bands = band_hashes(values, first, n)
+            offsets = np.concatenate([[0], np.cumsum(some * n)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(texts.first, len(texts)), pa.array(sizes), pa.array(a.view(np.int64)), pa.array(b.view(np.int64)),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.reshape(-1).view(np.int64)))],
@@ -149,19 +156,21 @@ def links(sets: list[np.ndarray], similarity: int = SIMILARITY) -> Iterator[tupl
             yield from ((one, other) for other in near.tolist())
 
 
-def _link(cluster: pd.DataFrame) -> pd.DataFrame:
+def _link(cluster: pd.DataFrame, similarity: int) -> pd.DataFrame:
     ids = cluster["doc_id"].to_numpy()
-    found = list(links([np.frombuffer(s, np.uint64) for s in cluster["shingles"]]))
+    found = list(links([np.frombuffer(s, np.uint64) for s in cluster["shingles"]], similarity))
     return pd.DataFrame({"a": ids[[a for a, _ in found]], "b": ids[[b for _, b in found]]}, dtype="int64")
 
 
-def near_duplicates(docs: DataFrame, cluster_shingles: int = CLUSTER_SHINGLES) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, cluster_shingles: int = CLUSTER_SHINGLES) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id and kept.
 
     ``component_id`` is the smallest id in the document's group; the document that has it is kept.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    signed = written(docs.mapInArrow(_sign, "doc_id bigint, n_shingles bigint, a bigint, b bigint, bands array<bigint>"), "signatures")
+    bands = n_bands(similarity)
+    signed = written(docs.mapInArrow(
+        lambda batches: _sign(batches, bands), "doc_id bigint, n_shingles bigint, a bigint, b bigint, bands array<bigint>"), "signatures")
     known = signed.filter("n_shingles > 0 and doc_id is not null")
     classes = written(known.groupBy("a", "b").agg(F.min("doc_id").alias("first")), "equal-sets")
 
@@ -178,7 +187,7 @@ def near_duplicates(docs: DataFrame, cluster_shingles: int = CLUSTER_SHINGLES) -
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     paired = sets.select("*", block.alias("block")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     found = paired.groupBy("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")) \
-        .applyInPandas(_link, "a bigint, b bigint")
+        .applyInPandas(lambda cluster: _link(cluster, similarity), "a bigint, b bigint")
     # Classes that share an id are one document.
     same = known.join(classes, ["a", "b"]).filter("doc_id <> first").select("doc_id", "first")
     again = same.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").toDF("a", "b")
@@ -191,6 +200,6 @@ def near_duplicates(docs: DataFrame, cluster_shingles: int = CLUSTER_SHINGLES) -
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, all columns as they were."""
-    return docs.join(near_duplicates(docs).filter("not kept").select("doc_id"), "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    return docs.join(near_duplicates(docs, similarity).filter("not kept").select("doc_id"), "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])

@@ -59,7 +59,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are 85 % alike in their runs of five words, and which one stays."""
-    return near_dedup.near_duplicates(load(spark, data_dir, "documents"))
+    return near_dedup.near_duplicates(load(spark, data_dir, "documents"), similarity=85)
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 
+import corpus_pipeline
 from leakproof.llm import components, exact_dedup, near_dedup, repeats
 from tests.llm.conftest import SPACES, make_docs
 
@@ -51,7 +52,7 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def near_groups(texts):
+def near_groups(texts, similarity=85):
     """Groups by comparing all pairs; rows of one id are one document."""
     sets = [(i, shingles(t)) for i, t in texts]
     root = {i: i for i, _ in sets}
@@ -63,7 +64,7 @@ def near_groups(texts):
 
     for n, (i, a) in enumerate(sets):
         for j, b in sets[:n]:
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= similarity * len(a | b):
                 x, y = find(i), find(j)
                 root[max(x, y)] = min(x, y)
     return sorted((i, len(s), find(i), find(i) == i) for i, s in sets)
@@ -75,6 +76,27 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert sorted(map(tuple, near_dedup.near_duplicates(docs).collect())) == want
 
 
+def test_the_corpus_drops_near_copies_from_80_percent_up(spark):
+    # Made-up texts of 100 words. Two changed words leave 86 of 106 runs in common, three leave 81 of 111.
+    rows = []
+    for i in range(0, 60, 3):
+        words = [f"w{i}x{n}" for n in range(100)]
+        two = [*words[:30], "new", *words[31:60], "new", *words[61:]]
+        three = ["other" if n in (20, 50, 80) else w for n, w in enumerate(words)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(two)), (i + 2, " ".join(three))]
+    docs = make_docs(spark, rows)
+    want = near_groups(rows, 80)
+    assert {w[0] % 3 for w in want if w[3]} == {0, 2} and all(w[3] for w in near_groups(rows, 85))
+    assert sorted(map(tuple, near_dedup.near_duplicates(docs, similarity=80).collect())) == want
+    left = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(r.doc_id for r in left.collect()) == [w[0] for w in want if w[3]]
+
+
+def test_few_pairs_at_the_limit_miss_every_bucket():
+    for similarity in (50, 80, 85, 100):
+        assert (1 - (similarity / 100) ** near_dedup.ROWS) ** near_dedup.n_bands(similarity) <= near_dedup.MISSED
+
+
 def test_clusters_cut_into_blocks_lose_no_link(docs, texts):
     assert sorted(map(tuple, near_dedup.near_duplicates(docs, cluster_shingles=200).collect())) == near_groups(texts)
 
