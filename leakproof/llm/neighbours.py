@@ -14,7 +14,8 @@ neighbour; the embeddings of real texts need far less.
 
 Defined results: distances are Euclidean, in double precision, on the vectors as given.  Vectors that
 are null, all zero, or hold a null or non-finite component take no part, and vectors of different
-lengths never meet.  Equal distances are ranked by id.  Of equal vectors, only the ``k + 1`` smallest
+lengths never meet.  Rows that repeat both id and vector are one; an id with several vectors is listed
+for each of them.  Equal distances are ranked by id.  Of equal vectors, only the ``k + 1`` smallest
 ids can be among anyone's ``k`` nearest, so no more are searched, however many there are.  A query
 with fewer than ``k`` candidates gets them all; an empty table gives an empty result.
 """
@@ -111,7 +112,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, share: float = SH
     against every row but the query's own.
     """
     known = vectors.filter(usable(F.col("embedding")) & F.col("vec_id").isNotNull()) \
-        .select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").alias("vector"), F.size("embedding").alias("width"), is_query.alias("asks"))
+        .select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").alias("vector"), F.size("embedding").alias("width"), is_query.alias("asks")) \
+        .groupBy("vec_id", "vector", "width").agg(F.bool_or("asks").alias("asks"))
     rows, asked = known.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     n_blocks, n_queries = max(1, -(-rows // BLOCK_ROWS)), max(1, -(-asked // BLOCK_QUERIES))
 
@@ -127,4 +129,4 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, share: float = SH
     found = blocks.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(
         lambda block, part: _search(block, part, k, share), "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.distinct().select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)

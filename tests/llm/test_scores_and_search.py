@@ -88,6 +88,15 @@ def test_small_tables_are_searched_exactly(spark):
     assert len(few) == 2 and neighbours.nearest(df.limit(0), df.vec_id % 100 == 0).count() == 0
 
 
+def test_repeated_rows_take_no_neighbours_place(spark):
+    rng = np.random.default_rng(6)
+    vectors = [(i, rng.normal(size=4).tolist()) for i in range(1, 150)] + [(200 + i, [1.0, 2.0, 3.0, 4.0]) for i in range(30)]
+    rows = vectors + [v for v in vectors if v[0] in (100, 101, 200, 201)] * 20
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = sorted(map(tuple, neighbours.nearest(df, df.vec_id % 100 == 0).collect()))
+    assert got == [(a, b, c, pytest.approx(d)) for a, b, c, d in sorted(brute(vectors, 10))]
+
+
 def test_recall_of_the_forest_is_measured_on_random_directions(spark, monkeypatch):
     rng = np.random.default_rng(5)
     vectors = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(12_000, 32)))]
