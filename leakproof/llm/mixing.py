@@ -2,11 +2,12 @@
 
 Each source gets a target in words.  Targets are turned into whole numbers of equal blocks by the
 Sainte-Laguë method: the next block goes to the source with the highest quotient
-``target / (2 * blocks so far + 1)``.  A source's documents are dealt into shards, so that one
-source with a large share of all rows is still worked on by many tasks, and the source's blocks
-are apportioned to its shards in the same way.  Within a shard, documents stand in an order drawn
-from the seed, and the shard's quota of blocks is read off from there, going round to the start
-where it ends.  So a document is taken once, twice, in part or not at all.
+``target / (2 * blocks so far + 1)``.  A block is one word, so that the smallest source keeps its
+share too; the work doesn't grow with the number of blocks.  A source's documents are dealt into
+shards, so that one source with a large share of all rows is still worked on by many tasks, and the
+source's blocks are apportioned to its shards in the same way.  Within a shard, documents stand in
+an order drawn from the seed, and the shard's quota of blocks is read off from there, going round to
+the start where it ends.  So a document is taken once, twice, in part or not at all.
 
 Only DataFrame functions are used.  The seed and the rows alone decide the result.
 
@@ -24,7 +25,7 @@ from leakproof.llm.storage import written
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
-BLOCK_WORDS = 128
+BLOCK_WORDS = 1
 SHARD_WORDS = 1 << 16
 MOST_SHARDS = 4096
 

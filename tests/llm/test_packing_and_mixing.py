@@ -81,6 +81,16 @@ def test_sources_come_near_their_targets(sources):
         assert abs(taken[s] - want[s]) <= mixing.BLOCK_WORDS * 2
 
 
+def test_tiny_sources_keep_their_share(spark):
+    # Made-up hosts with one short page each, beside a large one.
+    rows = [(i, "w " * (1 + i % 40), f"host{i:03}") for i in range(300)] + [(1000 + i, "w " * 50, "large") for i in range(400)]
+    want = shared_out({s: sum(size(t) for _, t, o in rows if o == s) for s in {r[2] for r in rows}})
+    taken = defaultdict(int)
+    for r in mixing.mix(make_docs(spark, rows)).select("row.source", "taken").collect():
+        taken[r.source] += r.taken
+    assert all(abs(taken[s] - want[s]) <= 1 for s in want)
+
+
 def test_mix_is_reproducible_and_its_texts_have_the_words_taken(sources):
     plan = lambda df: sorted((r.doc_id, r.taken) for r in mixing.mix(df).select("doc_id", "taken").collect())
     assert plan(sources) == plan(sources.repartition(7))
