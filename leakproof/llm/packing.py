@@ -13,7 +13,6 @@ as needed.  Strings that look like special tokens are ordinary text.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,25 +22,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leakproof.llm.storage import written
-
-# How byte-level BPE vocabularies of this family split a text before merging.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def _encoding(ranks: bytes):
-    import tiktoken
-
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+from leakproof.llm.tokens import ByteTokenizer
 
 
 def _tokenise(batches: Iterator[pa.RecordBatch], ranks: bytes, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoding, part, at = _encoding(ranks), TaskContext.get().partitionId(), 0
+    tokenizer, part, at = ByteTokenizer(ranks), TaskContext.get().partitionId(), 0
     for batch in batches:
         # A few hundred texts at a time, so that ids of long documents don't pile up.
         for i in range(0, batch.num_rows, 256):
             rows = batch.slice(i, 256)
-            ids = [np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_id).astype(np.uint16 if encoding.n_vocab <= 65536 else np.uint32)
+            ids = [np.append(tokenizer.encode(text or ""), end_id).astype(np.uint16 if tokenizer.n_vocab <= 65536 else np.uint32)
                    for text in rows.column(1).to_pylist()]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             yield pa.RecordBatch.from_arrays(

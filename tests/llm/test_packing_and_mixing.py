@@ -118,3 +118,12 @@ def test_apportionment_gives_the_highest_quotients(spark):
 def test_empty_tables(no_docs):
     assert packing.pack(no_docs, ranks_path()).count() == 0
     assert mixing.mix(no_docs).count() == 0 and mixing.mixed(no_docs).count() == 0
+
+
+def test_very_long_white_space_has_the_tokenizers_ids(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    long = 2_000_000
+    texts = [" " * long + "a", "x" + "\n" * long, "a \n" + "\u3000" * 150_000 + "\n" * 150_000 + "b" + " " * 150_000 + "'s\x1f", " " * 150_000]
+    rows = packing.pack(make_docs(spark, list(enumerate(texts))), ranks_path(), length=1 << 23).orderBy("doc_id", "start").collect()
+    got = [np.concatenate([np.frombuffer(r.ids, "<u4") for r in rows if r.doc_id == i]).tolist() for i in range(len(texts))]
+    assert got == [tokenizer.encode(t, add_special_tokens=False).ids + [1] for t in texts]
