@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakproof.llm import exact_dedup, mixing, near_dedup, neighbours, packing, quality, repeats, toxicity, url_rules
+from leakproof.llm import alignment, exact_dedup, mixing, near_dedup, neighbours, packing, quality, repeats, toxicity, url_rules
 from leakproof.sources.tables import load
 
 # Which sites' pages a crawl may use; the longest fitting rule decides.
@@ -29,6 +29,11 @@ def ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def pieces_path() -> str:
+    """The model of the piece tokenizer, in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's tokens lie in sequences of 2048, with a checksum of every piece."""
     pieces = packing.pack(load(spark, data_dir, "documents"), ranks_path(), length=2048, end_id=1)
@@ -75,3 +80,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 nearest neighbours of every hundredth vector among all others."""
     return neighbours.nearest(load(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in each document, and in how many others they do so too."""
+    return alignment.align(load(spark, data_dir, "documents"), ranks_path(), pieces_path())
