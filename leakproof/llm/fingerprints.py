@@ -52,8 +52,9 @@ def fingerprint(digests: Column) -> Column:
         held = F.filter(places, lambda p: p[f"in{t}"] == i)
         sums = F.aggregate(held, F.struct(F.lit(0).alias("digest"), F.lit(0).alias("check")), lambda a, p: F.struct(
             a["digest"].bitwiseXOR(p["digest"]).alias("digest"), a["check"].bitwiseXOR(p["check"]).alias("check")))
-        as_text = lambda x: F.transform(F.array(x), lambda s: F.concat_ws(".", F.size(held), F.lower(F.hex(s["digest"])), F.lower(F.hex(s["check"]))))[0]
-        return F.when(F.size(held) > 0, as_text(sums)).otherwise("")
+        as_hex = lambda x: F.lower(F.hex(x.cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF))))
+        as_text = F.transform(F.array(sums), lambda s: F.concat_ws(".", F.size(held), as_hex(s["digest"]), as_hex(s["check"])))[0]
+        return F.when(F.size(held) > 0, as_text).otherwise("")
 
     def table(t: int) -> Column:
         return F.transform(F.sequence(F.lit(t * CELLS), F.lit((t + 1) * CELLS - 1)), lambda i: cell(i, t))

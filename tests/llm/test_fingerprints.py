@@ -76,7 +76,7 @@ def test_fingerprints_hold_each_paragraph_in_three_cells(versions):
                     held, xor = held + int(c[0]), xor ^ int(c[1], 16)
             want = 0
             for d in r["text digests"]:
-                want ^= d & 0xFFFFFFFFFFFFFFFF
+                want ^= d & 0xFFFFFFFF
             assert held == len(r["text digests"]) and xor == want
         assert by_set.setdefault(frozenset(r["text digests"]), r.print) == r.print
     assert len(set(by_set.values())) == len(by_set)
