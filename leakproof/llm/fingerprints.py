@@ -27,6 +27,7 @@ BREAK = r"[\r\n]+|(?<=[.!?])[ \t]+"
 TABLES = 3
 CELLS = 16
 ROUNDS = 7
+TASK_CELLS = 1 << 18    # cells that one task peels, so that they stay in memory
 
 
 def paragraphs(text: Column) -> Column:
@@ -106,7 +107,8 @@ def differences(pairs: DataFrame, digests: bool = True) -> DataFrame:
     if digests:
         counts.append(F.collect_list(F.when(F.col("found"), F.col("digest"))).alias("digests"))
     while True:
-        rows = _subtracted(pairs.repartition("pair"))
+        n_digests = pairs.agg(F.sum((F.size("a") + F.size("b")).cast("bigint"))).first()[0] or 0
+        rows = _subtracted(pairs.repartition(1 + n_digests * TABLES // TASK_CELLS, "pair"))
         for _ in range(ROUNDS):
             rows = _peeled(rows)
         result = written(rows.groupBy("pair").agg(F.bool_or(~F.col("found")).alias("stuck"), *counts), "paragraph-differences")
