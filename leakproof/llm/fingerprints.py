@@ -44,23 +44,26 @@ def _check(digest: Column) -> Column:
     return F.hash(digest, F.lit(TABLES))
 
 
-def fingerprint(digests: Column) -> Column:
-    """The cells of a text's paragraphs, each as count, digests and checks, with nothing between commas for empty ones."""
-    places = F.transform(digests, lambda d: F.struct(
-        d.alias("digest"), _check(d).alias("check"), *[_cell(d, t, F.lit(CELLS).cast("bigint")).alias(f"in{t}") for t in range(TABLES)]))
+def _tasks(rows: DataFrame, size: Column) -> int:
+    """How many tasks share the cells of ``size`` digests a row."""
+    return 1 + (rows.agg(F.sum(size.cast("bigint"))).first()[0] or 0) * TABLES // TASK_CELLS
 
-    def cell(i: Column, t: int) -> Column:
-        held = F.filter(places, lambda p: p[f"in{t}"] == i)
-        sums = F.aggregate(held, F.struct(F.lit(0).alias("digest"), F.lit(0).alias("check")), lambda a, p: F.struct(
-            a["digest"].bitwiseXOR(p["digest"]).alias("digest"), a["check"].bitwiseXOR(p["check"]).alias("check")))
-        as_hex = lambda x: F.lower(F.hex(x.cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF))))
-        as_text = F.transform(F.array(sums), lambda s: F.concat_ws(".", F.size(held), as_hex(s["digest"]), as_hex(s["check"])))[0]
-        return F.when(F.size(held) > 0, as_text).otherwise("")
 
-    def table(t: int) -> Column:
-        return F.transform(F.sequence(F.lit(t * CELLS), F.lit((t + 1) * CELLS - 1)), lambda i: cell(i, t))
+def fingerprints(versions: DataFrame, texts: dict[str, str]) -> DataFrame:
+    """``row`` and a fingerprint for each of the columns of digests that ``texts`` names.
 
-    return F.array_join(F.concat(*map(table, range(TABLES))), ",")
+    It lists the cells in use, each as its number, how many paragraphs it holds, and the xor of their digests and checks.
+    """
+    n_tasks = _tasks(versions, sum((F.size(c) for c in texts.values()), F.lit(0)))
+    sides = F.array(*[F.struct(F.lit(i).alias("side"), F.col(c).alias("digests")) for i, c in enumerate(texts.values())])
+    rows = versions.select("row", sides.alias("sides")).repartition(n_tasks, "row").select("row", F.explode("sides").alias("x")) \
+        .select("row", "x.side", F.explode_outer("x.digests").alias("digest"))
+    cells = rows.select("row", "side", "digest", F.explode(F.array(*[_cell(F.col("digest"), t, F.lit(CELLS).cast("bigint")) for t in range(TABLES)])).alias("cell")) \
+        .groupBy("row", "side", "cell").agg(F.count("digest").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor(_check(F.col("digest"))).alias("check"))
+    as_hex = lambda c: F.lower(F.hex(F.col(c).cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF))))
+    text = F.concat_ws(".", "cell", "n", as_hex("digest"), as_hex("check"))
+    listed = [F.sort_array(F.collect_list(F.when((F.col("side") == i) & (F.col("n") > 0), F.struct("cell", text.alias("text"))))).alias(name) for i, name in enumerate(texts)]
+    return cells.groupBy("row").agg(*listed).select("row", *[F.array_join(F.col(name)["text"], ",").alias(name) for name in texts])
 
 
 def _subtracted(pairs: DataFrame) -> DataFrame:
@@ -107,8 +110,7 @@ def differences(pairs: DataFrame, digests: bool = True) -> DataFrame:
     if digests:
         counts.append(F.collect_list(F.when(F.col("found"), F.col("digest"))).alias("digests"))
     while True:
-        n_digests = pairs.agg(F.sum((F.size("a") + F.size("b")).cast("bigint"))).first()[0] or 0
-        rows = _subtracted(pairs.repartition(1 + n_digests * TABLES // TASK_CELLS, "pair"))
+        rows = _subtracted(pairs.repartition(_tasks(pairs, F.size("a") + F.size("b")), "pair"))
         for _ in range(ROUNDS):
             rows = _peeled(rows)
         result = written(rows.groupBy("pair").agg(F.bool_or(~F.col("found")).alias("stuck"), *counts), "paragraph-differences")
@@ -121,16 +123,19 @@ def differences(pairs: DataFrame, digests: bool = True) -> DataFrame:
 
 
 def compare(versions: DataFrame, text: str, others: dict[str, str]) -> DataFrame:
-    """``versions`` with the likeness (0 to 1) of one text to others: shared paragraphs over all paragraphs of both.
+    """``row`` and the likeness (0 to 1) of one text to others: shared paragraphs over all paragraphs of both.
 
     ``versions`` has a unique bigint ``row``, the digests of the text's paragraphs in the column ``text``, and
     those of other texts in the columns that ``others`` names for each new column.
     """
     sides = F.array(*[F.struct((F.col("row") * len(others) + i).alias("pair"), F.col(text).alias("a"), F.col(other).alias("b")) for i, other in enumerate(others.values())])
     found = differences(versions.select(F.explode(sides).alias("x")).select("x.*"), digests=False)
-    differing = [F.sum(F.when(F.col("pair") % len(others) == i, F.col("only_a") + F.col("only_b"))).alias(f"differing {i}") for i in range(len(others))]
-    rows = versions.join(found.groupBy(F.floor(F.col("pair") / len(others)).alias("row")).agg(*differing), "row", "left")
-    for i, (name, other) in enumerate(others.items()):
-        both, apart = F.size(text) + F.size(other), F.coalesce(f"differing {i}", F.lit(0))
-        rows = rows.withColumn(name, F.when(both == 0, 1.0).otherwise((both - apart) / (both + apart))).drop(f"differing {i}")
-    return rows
+    differing = [F.sum(F.when(F.col("pair") % len(others) == i, F.col("only_a") + F.col("only_b"))).alias(f"apart{i}") for i in range(len(others))]
+    sizes = versions.select("row", *[(F.size(text) + F.size(other)).alias(f"both{i}") for i, other in enumerate(others.values())])
+    rows = sizes.join(found.groupBy(F.floor(F.col("pair") / len(others)).alias("row")).agg(*differing), "row", "left")
+
+    def likeness(i: int) -> Column:
+        both, apart = F.col(f"both{i}"), F.coalesce(f"apart{i}", F.lit(0))
+        return F.when(both == 0, 1.0).otherwise((both - apart) / (both + apart))
+
+    return rows.select("row", *[likeness(i).alias(name) for i, name in enumerate(others)])

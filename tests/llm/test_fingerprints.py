@@ -63,25 +63,25 @@ def test_crowded_cells_are_tried_again_larger(versions, monkeypatch):
 
 def test_fingerprints_hold_each_paragraph_in_three_cells(versions):
     rows, df = versions
-    got = df.select("row", "text", "text digests", fingerprints.fingerprint(F.col("text digests")).alias("print")).collect()
+    got = df.join(fingerprints.fingerprints(df, {"print": "text digests", "other print": "other digests"}), "row").collect()
+    assert len(got) == len(rows)
     by_set = {}
     for r in got:
-        cells = [c.split(".") for c in r.print.split(",")]
-        tables = [cells[i:i + fingerprints.CELLS] for i in range(0, len(cells), fingerprints.CELLS)]
-        assert len(tables) == fingerprints.TABLES
-        for table in tables:
-            held, xor = 0, 0
-            for c in table:
-                if c != [""]:
-                    held, xor = held + int(c[0]), xor ^ int(c[1], 16)
-            want = 0
+        cells = [(int(i), int(n), int(d, 16)) for i, n, d, _ in (c.split(".") for c in r.print.split(",") if c)]
+        for t in range(fingerprints.TABLES):
+            held, xor, want = 0, 0, 0
+            for i, n, d in cells:
+                if i // fingerprints.CELLS == t:
+                    held, xor = held + n, xor ^ d
             for d in r["text digests"]:
                 want ^= d & 0xFFFFFFFF
             assert held == len(r["text digests"]) and xor == want
-        assert by_set.setdefault(frozenset(r["text digests"]), r.print) == r.print
+        for side, name in (("text digests", "print"), ("other digests", "other print")):
+            assert by_set.setdefault(frozenset(r[side]), r[name]) == r[name]
     assert len(set(by_set.values())) == len(by_set)
 
 
 def test_empty_table(spark):
     none = spark.createDataFrame([], "row bigint, a array<int>, b array<int>")
     assert fingerprints.compare(none, "a", {"near": "b"}).count() == 0
+    assert fingerprints.fingerprints(none, {"print": "a"}).count() == 0
