@@ -61,7 +61,7 @@ def hashed_rank(df: DataFrame, key: str, seed: int = 42, groups: tuple[str, ...]
     offsets = offsets.drop("__bucket_rows")
     joined = hashed.join(offsets, [*groups, b], "inner")
     within = Window.partitionBy(*groups, b).orderBy(F.col(h), F.col(key))
-    ranked = joined.withColumn(rank_col, (F.row_number().over(within) + F.col("__bucket_offset")).cast("int"))
+    ranked = joined.withColumn(rank_col, F.row_number().over(within) + F.col("__bucket_offset"))
     if limit is not None:
         ranked = ranked.filter(F.col(rank_col) <= limit)
     return ranked.drop(h, b, "__bucket_offset")

@@ -27,14 +27,19 @@ MOL_SEP = "<MOL_SEP>"
 UNIT_SEP = "␟"
 
 
+def trimmed(c: Column) -> Column:
+    """Without white space of any kind at both ends."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
 def is_missing_text(c: Column) -> Column:
     """Null, or a value whose trimmed lower-case form is a missing marker."""
-    return c.isNull() | F.lower(F.trim(c)).isin(MISSING_TEXT_VALUES)
+    return c.isNull() | F.lower(trimmed(c)).isin(MISSING_TEXT_VALUES)
 
 
 def is_bad_token(x: Column) -> Column:
     """A token item that is null, blank or a null-like word in any case."""
-    return x.isNull() | F.lower(F.trim(x)).isin(BAD_TOKEN_VALUES)
+    return x.isNull() | F.lower(trimmed(x)).isin(BAD_TOKEN_VALUES)
 
 
 def has_bad_token(tokens: Column) -> Column:

@@ -31,7 +31,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leakproof.models import custom
+from leakproof.models import custom, linalg
 
 SEED = 42
 MAX_TREE_DEPTH = 30  # MLlib's limit
@@ -121,7 +121,9 @@ def _gbt(features, label, iters, step, depth, rate=1.0, subset="all", bins=32):
 def _boost_from_mean(est, train, label, st):
     """Boosted trees fitted to residuals from the target mean: prediction = mean + trees."""
     resid = train.withColumn("__resid", F.col(label) - F.lit(st.mean))
-    return custom.combined([est.setLabelCol("__resid").fit(resid)], f"{st.mean!r}D + __member0")
+    model = est.setLabelCol("__resid").fit(resid)
+    linalg.iterated(model.evaluateEachIteration(resid, "squared") if linalg.notes().trace else [], est.getMaxIter())
+    return custom.combined([model], f"{st.mean!r}D + __member0")
 
 
 def boosting_member(train, label, st, features="features"):
@@ -148,6 +150,7 @@ def catboost_preset(train, label, st, features="features"):
 def voting(train, label, st, features="scaled"):
     members = [custom.ridge_exact(train, label, st, features), random_forest(train, label, st, features, trees=60),
                boosting_member(train, label, st, features)]
+    linalg.not_iterative()
     return custom.combined(members, "(__member0 + __member1 + __member2) / 3")
 
 

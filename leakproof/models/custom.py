@@ -15,6 +15,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel, Transformer
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leakproof.functions.ranking import hashed_rank
-from leakproof.models.linalg import LinearScorer, centred_gram, gradient_sum, largest_eigenvalue, lbfgs, not_converged, solve_shifted
+from leakproof.models.linalg import LinearScorer, centred_gram, gradient_sum, iterated, largest_eigenvalue, lbfgs, not_converged, not_iterative, notes, solve_shifted
 from leakproof.session import cut_lineage
 
 SEED = 42
@@ -37,21 +39,23 @@ def combined(models, expression: str) -> PipelineModel:
     """Several fitted models as one: ``expression`` is SQL over their predictions ``__member0``, ``__member1``, ...
 
     Only stages that Spark ML can save are used, so the result can be saved whenever its members can.
+    The predictions' columns have names of their own in each call, so a member may itself be a combined model.
     """
+    own = f"__{uuid.uuid4().hex[:12]}_"
     stages = []
     for i, m in enumerate(models):
-        stages += [m, SQLTransformer(statement=f"SELECT * EXCEPT (prediction), prediction AS __member{i} FROM __THIS__")]
-    members = ", ".join(f"__member{i}" for i in range(len(models)))
+        stages += [m, SQLTransformer(statement=f"SELECT * EXCEPT (prediction), prediction AS {own}{i} FROM __THIS__")]
+    members = ", ".join(f"{own}{i}" for i in range(len(models)))
     return PipelineModel([*stages, SQLTransformer(
-        statement=f"SELECT * EXCEPT ({members}), CAST({expression} AS DOUBLE) AS prediction FROM __THIS__")])
+        statement=f"SELECT * EXCEPT ({members}), CAST({expression.replace('__member', own)} AS DOUBLE) AS prediction FROM __THIS__")])
 
 
 def add_member_predictions(df: DataFrame, models) -> tuple[DataFrame, list[str]]:
     out = df
     cols = []
     for i, m in enumerate(models):
-        out = m.transform(out).withColumnRenamed("prediction", f"__member{i}")
-        cols.append(f"__member{i}")
+        out = m.transform(out).withColumnRenamed("prediction", f"__held_out{i}")
+        cols.append(f"__held_out{i}")
     return out, cols
 
 
@@ -73,7 +77,7 @@ def bayesian_ridge(train, label, st, features="scaled", max_iter=300, tol=1e-3):
     var_y = g.yty / max(g.n, 1)
     alpha = 1.0 / (var_y + np.finfo(float).eps)
     lam = 1.0
-    w = np.zeros_like(g.xty)
+    w, losses = np.zeros_like(g.xty), []
     for _ in range(max_iter):
         coef = V @ (vty / (ev + lam / alpha))
         rss = g.yty - 2 * coef @ g.xty + coef @ g.xtx @ coef
@@ -82,8 +86,12 @@ def bayesian_ridge(train, label, st, features="scaled", max_iter=300, tol=1e-3):
         alpha = (g.n - gamma + 2 * a1) / (max(rss, 0.0) + 2 * a2)
         done = np.sum(np.abs(coef - w)) < tol
         w = coef
+        losses.append(max(rss, 0.0) / g.n)
         if done:
             break
+    else:
+        not_converged(f"evidence maximisation stopped after {max_iter} iterations")
+    iterated(losses)
     b = g.y_mean - g.x_mean @ w
     return LinearScorer(w, b, features)
 
@@ -227,7 +235,7 @@ def _online_epochs(train, features, label, step_fn, loss_fn, max_epochs, tol, se
     data = train.select(vector_to_array(F.col(features)).alias("__x"), F.col(label).cast("double").alias("__y"))
     p = _n_features(train, features)
     params = np.zeros(p + 1)
-    best = np.inf
+    best, losses = np.inf, []
     stall = 0
     steps = 0    # updates that the step size has shrunk by, over all passes
     for epoch in range(max_epochs):
@@ -257,6 +265,7 @@ def _online_epochs(train, features, label, step_fn, loss_fn, max_epochs, tol, se
         total = float(sum(r["loss"] for r in parts)) / weights.sum()
         if not np.all(np.isfinite(params)):
             raise FloatingPointError("weights diverged")
+        losses.append(total)
         if total > best - tol:
             stall += 1
             if stall >= 5:
@@ -266,6 +275,7 @@ def _online_epochs(train, features, label, step_fn, loss_fn, max_epochs, tol, se
         best = min(best, total)
     else:
         not_converged(f"stopped after {max_epochs} passes over the rows")
+    iterated(losses)
     return params
 
 
@@ -435,7 +445,7 @@ def adaboost(train, label, st, features="features", rounds=150, learning_rate=0.
     errors and the sum of weights give the average loss, and weights needn't add up to one.
     """
     data = train.select(features, label).withColumn("__w", F.lit(1.0)).persist()
-    trees, weights = [], []
+    trees, weights, losses = [], [], []
     for r in range(rounds):
         tree = DecisionTreeRegressor(featuresCol=features, labelCol=label, weightCol="__w", maxDepth=depth, seed=SEED + r).fit(data)
         scored = tree.transform(data).select(features, label, "__w", F.abs(F.col("prediction") - F.col(label)).alias("__e")).persist()
@@ -447,6 +457,7 @@ def adaboost(train, label, st, features="features", rounds=150, learning_rate=0.
             break
         beta = max(loss / (1.0 - loss), 1e-12) if loss < 0.5 else 1.0
         trees.append(tree)
+        losses.append(loss)
         weights.append(learning_rate * np.log(1.0 / beta) if 0 < loss < 0.5 else 1.0)
         if not worst or loss >= 0.5:
             break
@@ -454,6 +465,7 @@ def adaboost(train, label, st, features="features", rounds=150, learning_rate=0.
         # Each round's weights depend on the last; a reliable checkpoint now and then keeps the lineage short.
         data = cut_lineage(data) if (r + 1) % 10 == 0 else data.persist()
     data.unpersist()
+    iterated(losses)
     return weighted_median(trees, weights)
 
 
@@ -465,7 +477,7 @@ def gradient_boosting(train, label, st, features="features", rounds=150, step=0.
     MLlib's own boosting adds its first tree whole, which overfits small tables.
     """
     left, before = train.select(features, (F.col(label) - st.mean).alias("__left")).persist(), None
-    trees = []
+    trees, losses = [], []
     for r in range(rounds):
         tree = DecisionTreeRegressor(featuresCol=features, labelCol="__left", maxDepth=depth, seed=SEED).fit(left)
         if before is not None:
@@ -474,7 +486,10 @@ def gradient_boosting(train, label, st, features="features", rounds=150, step=0.
         left = tree.transform(left).select(features, (F.col("__left") - step * F.col("prediction")).alias("__left"))
         # As in AdaBoost, a reliable checkpoint now and then keeps the lineage short.
         left = cut_lineage(left) if (r + 1) % 10 == 0 else left.persist()
+        if notes().trace:
+            losses.append(left.agg(F.avg(F.col("__left") ** 2)).first()[0])
         trees.append(tree.setPredictionCol(f"__member{r}"))
+    iterated(losses, rounds)
     before.unpersist()
     left.unpersist()
     members = [f"__member{r}" for r in range(rounds)]
@@ -502,10 +517,12 @@ def stacking(train, label, st, features="scaled", folds=3, alpha=1.0):
         scored, cols = add_member_predictions(held, members(fit_part))
         part = scored.select(label, *cols)
         oof = part if oof is None else oof.unionByName(part)
-    meta = VectorAssembler(inputCols=[f"__member{i}" for i in range(3)], outputCol="__meta").transform(oof)
+    meta = VectorAssembler(inputCols=cols, outputCol="__meta").transform(oof)
     blend = ridge_exact(meta, label, st, "__meta", alpha)
     w, b = blend.getOrDefault(blend.weights), blend.getOrDefault(blend.intercept)
-    return combined(members(train), " + ".join([f"{float(b)!r}D", *(f"{float(x)!r}D * __member{i}" for i, x in enumerate(w))]))
+    fitted = members(train)
+    not_iterative()
+    return combined(fitted, " + ".join([f"{float(b)!r}D", *(f"{float(x)!r}D * __member{i}" for i, x in enumerate(w))]))
 
 
 # ---------------------------------------------------- exact linear solvers
@@ -550,21 +567,25 @@ def coordinate_descent(g, l1: float, l2: float, max_iter: int = 50000, tol: floa
         return np.zeros_like(c)
     w = np.zeros_like(c)
     z = w.copy()
-    t = 1.0
+    gw = gz = np.zeros_like(c)    # X'X times w and z
+    t, losses = 1.0, []
     for _ in range(max_iter):
-        grad = (g.xtx @ z) / n - c + l2 * z
+        grad = gz / n - c + l2 * z
         u = z - grad / L
         new = np.sign(u) * np.maximum(np.abs(u) - l1 / L, 0.0)
+        gnew = g.xtx @ new
+        losses.append((0.5 * (g.yty + new @ gnew) - new @ g.xty) / n + l1 * np.abs(new).sum() + 0.5 * l2 * (new @ new))
         if (z - new) @ (new - w) > 0:  # momentum points uphill: restart
             t = 1.0
         t_next = (1.0 + np.sqrt(1.0 + 4.0 * t * t)) / 2.0
-        z = new + ((t - 1.0) / t_next) * (new - w)
+        z, gz = (a + ((t - 1.0) / t_next) * (a - b) for a, b in ((new, w), (gnew, gw)))
         delta = np.abs(new - w).max(initial=0.0)
-        w, t = new, t_next
+        w, gw, t = new, gnew, t_next
         if delta <= tol * max(np.abs(w).max(initial=0.0), 1e-12):
             break
     else:
         not_converged(f"proximal gradient stopped after {max_iter} iterations")
+    iterated(losses)
     return w
 
 

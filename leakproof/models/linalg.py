@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import threading
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -77,18 +77,46 @@ def largest_eigenvalue(xtx, p: int, rounds: int = 50) -> float:
     return 1.05 * size
 
 
+@dataclass
+class FitNotes:
+    """What a fit tells about itself: why it ended early, how many iterations it took, and the training loss after each.
+
+    Losses that would take a job of their own are only measured if ``trace`` is set.
+    """
+
+    trace: bool = False
+    warnings: list[str] = field(default_factory=list)
+    n_iter: int | None = None
+    losses: list[float] = field(default_factory=list)
+
+
 _THREAD = threading.local()
 
 
+def new_notes(trace: bool = False) -> FitNotes:
+    """Notes for the next fit of this thread."""
+    _THREAD.notes = FitNotes(trace)
+    return _THREAD.notes
+
+
+def notes() -> FitNotes:
+    """Those of the fit running in this thread."""
+    return getattr(_THREAD, "notes", None) or new_notes()
+
+
 def not_converged(text: str) -> None:
-    """Notes that the fit running in this thread stopped before it converged."""
-    _THREAD.warnings = [*getattr(_THREAD, "warnings", []), text]
+    """Notes that the running fit stopped before it converged."""
+    notes().warnings.append(text)
+
+
+def iterated(losses: list[float], n_iter: int | None = None) -> None:
+    """Notes the iterations of the running fit and the loss after each."""
+    notes().losses, notes().n_iter = [float(x) for x in losses], len(losses) if n_iter is None else n_iter
 
 
-def take_warnings() -> list[str]:
-    """What was noted in this thread since the last call."""
-    found, _THREAD.warnings = getattr(_THREAD, "warnings", []), []
-    return found
+def not_iterative() -> None:
+    """Notes that the running fit only combines others, whose iterations aren't its own."""
+    notes().losses, notes().n_iter = [], None
 
 
 @dataclass
@@ -177,7 +205,7 @@ def lbfgs(fun, x0: np.ndarray, max_iter: int = 200, tol: float = 1e-7, memory: i
     """Minimise ``fun(x) -> (f, g)`` with L-BFGS and a backtracking Armijo line search."""
     x = x0.copy()
     f, g = fun(x)
-    s_list, y_list = [], []
+    s_list, y_list, losses = [], [], []
     it = 0
     for it in range(1, max_iter + 1):
         q = g.copy()
@@ -212,8 +240,10 @@ def lbfgs(fun, x0: np.ndarray, max_iter: int = 200, tol: float = 1e-7, memory: i
                 y_list.pop(0)
         converged = abs(f - fn) <= tol * max(1.0, abs(f))
         x, f, g = xn, fn, gn
+        losses.append(f)
         if converged or np.linalg.norm(g) < 1e-10:
             break
     else:
         not_converged(f"L-BFGS stopped after {max_iter} iterations")
+    iterated(losses)
     return x, f, it

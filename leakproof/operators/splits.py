@@ -81,13 +81,13 @@ def fraction_samples(rows: DataFrame, fractions=None, seed: int = 42) -> DataFra
 def stratified_sample(rows: DataFrame, k: int = 24, seed: int = 42) -> DataFrame:
     """Up to k rows of each split by hashed rank."""
     ranked = hashed_rank(rows.select("split", "material_id"), "material_id", seed, groups=("split",), limit=k)
-    return ranked.select("split", "material_id", "rank")
+    return ranked.select("split", "material_id", F.col("rank").cast("int"))
 
 
 def explain_pools(train: DataFrame, validation: DataFrame, n_background: int = 100, n_explain: int = 500, seed: int = 42) -> DataFrame:
     """Train rows as background and validation rows to explain, each the first by hashed rank."""
     first = lambda rows, n, role: hashed_rank(rows.select("material_id"), "material_id", seed, limit=n) \
-        .select("material_id", F.lit(role).alias("role"), "rank")
+        .select("material_id", F.lit(role).alias("role"), F.col("rank").cast("int"))
     return first(train, n_background, "background").unionByName(first(validation, n_explain, "explain"))
 
 
@@ -95,7 +95,7 @@ def pool_sample(validation: DataFrame, n_background: int = 100, n_explain: int =
     """Disjoint background (ranks 1..100) and explain (101..600) pools of validation rows."""
     ranked = hashed_rank(validation.select("material_id"), "material_id", seed, limit=n_background + n_explain)
     role = F.when(F.col("rank") <= n_background, "background").otherwise("explain")
-    return ranked.select("material_id", role.alias("role"), "rank")
+    return ranked.select("material_id", role.alias("role"), F.col("rank").cast("int"))
 
 
 def split_reuse(prepared: DataFrame, splits: DataFrame) -> DataFrame:

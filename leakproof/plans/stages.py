@@ -28,32 +28,41 @@ As soon as a run ends, its prediction rows are written to a folder of their own,
 its metrics are computed from those written rows with the same aggregates as
 ``regression_metrics``, and its result row is stored.  So result rows always agree
 with the stored predictions, and a stage that is stopped and called again with the
-same ``store`` fits only what is left, failed runs included.
+same ``store`` fits only what is left, failed runs included.  A stage that ends early
+cancels the jobs of its running fits, which leave no row.
+
+Result rows carry the hashes of the benchmark table and the split file that the runs were
+fitted on, the model's configuration hash and the registry version, as ``run_manifest``
+gives them.  So new data or settings make a stage fit again.
+
+``resume_stage`` breaks a holdout stage off and finishes it; ``fit_diagnostics`` reports
+iterations, convergence and losses of its fits.
 """
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakproof.models import catalog as C
-from leakproof.models.linalg import take_warnings
+from leakproof.models.linalg import new_notes
+from leakproof.operators import identity as ID
 from leakproof.operators import metrics as M
 from leakproof.operators import results as R
 from leakproof.operators.imputation import TARGETS
 from leakproof.operators.splits import fraction_samples, group_kfold_assign, kfold_assign
 from leakproof.plans.final import fit_final_pipeline
 from leakproof.plans.modeling import FeatureSet
-from leakproof.plans.quality import materialized_benchmark
+from leakproof.plans.quality import benchmark_rows, materialized_benchmark, splits
 from leakproof.plans.results import leaderboard_frame
-from leakproof.plans.results import top_models as top_models_frame
+from leakproof.plans.side_by_side import SideBySide
 from leakproof.session import checkpoint_root, cut_lineage, fresh_path
 from leakproof.sources.tables import MODEL_CATALOG, load, run_results
 
@@ -67,7 +76,8 @@ RESULT_COLUMNS = (
 )
 # Types of result columns that aren't numbers with a fraction.
 COLUMN_TYPES = {"stage": "string", "target": "string", "model": "string", "message": "string", "exception_type": "string",
-                "convergence_warnings": "string", "convergence_reached": "boolean", "fold_count": "int",
+                "convergence_warnings": "string", "convergence_reached": "boolean", "n_iter": "string",
+                "model_registry_version": "string", "fold_count": "int",
                 "train_rows": "bigint", "test_n": "bigint"}
 
 
@@ -79,9 +89,14 @@ class Stage:
     name: str
     out: str
     columns: list[str]
-    dataset_hash: str | None
-    split_hash: str | None
+    dataset_hash: str
+    split_hash: str
     config_hashes: dict[str, str]
+    registry_version: str
+    fits: SideBySide
+    stop_after: int | None = None    # break off once so many runs have succeeded
+    succeeded: list[str] = field(default_factory=list)
+    lock: threading.Lock = field(default_factory=threading.Lock)
 
     def write_predictions(self, scored: DataFrame, part: str, target: str, model: str, fold=None, train_fraction=None) -> None:
         """Append scored rows to the run's own folder, so that runs of several threads never share one."""
@@ -91,44 +106,55 @@ class Stage:
                       F.current_timestamp().alias("scored_at")).write.mode("append").parquet(f"{self.out}/predictions/{part}")
 
     def store(self, part: str, metrics: Callable[[DataFrame], DataFrame], error: Exception | None, **values) -> None:
-        """Write the run's result row: metrics of its written predictions, or nulls and the error's whole message."""
+        """Write the run's result row: metrics of its written predictions, or nulls and the error's whole message.
+
+        A run that was broken off has neither succeeded nor failed, so it leaves no row.
+        """
+        if self.fits.stopped.is_set():
+            return
         if error is None:
             row = metrics(self.spark.read.parquet(f"{self.out}/predictions/{part}"))
         else:
             row = self.spark.range(1).select()
             values |= {"message": f"{type(error).__name__}: {error}", "exception_type": type(error).__name__}
         values |= {"stage": self.name, "dataset_hash": self.dataset_hash, "split_hash": self.split_hash,
-                   "model_config_hash": self.config_hashes.get(values["model"])}
+                   "model_config_hash": self.config_hashes.get(values["model"]), "model_registry_version": self.registry_version}
         for name in dict.fromkeys([*self.columns, *values, "message", "exception_type"]):
             if name in values or name not in row.columns:
                 kind = COLUMN_TYPES.get(name, "string" if name.endswith("_hash") else "double")
                 row = row.withColumn(name, F.lit(values.get(name)).cast(kind))
         row.withColumn("run_id", F.lit(uuid.uuid4().int >> 65)).withColumn("recorded_at", F.current_timestamp()) \
             .write.parquet(f"{self.out}/store/{part}")
+        if error is None:
+            with self.lock:
+                self.succeeded.append(part)
+                if len(self.succeeded) == self.stop_after:
+                    self.fits.stopped.set()
 
     def run_all(self, one: Callable, runs: list) -> DataFrame:
         """Runs ``one`` for each run, as many at a time as there are cores, and returns the stored rows."""
-        with ThreadPoolExecutor(max_workers=max(1, min(len(runs), self.spark.sparkContext.defaultParallelism))) as pool:
-            list(pool.map(lambda run: one(*run), runs))
+        self.fits.run(one, runs)
         if not runs:
             return self.spark.createDataFrame([], ", ".join(f"{c} {COLUMN_TYPES.get(c, 'double')}" for c in self.columns))
         return self.spark.read.parquet(f"{self.out}/store/*").select(*self.columns)
 
 
-def _open_stage(spark: SparkSession, data_dir: str, name: str, columns: list[str], store: str | None, dataset_hash: str | None) -> Stage:
-    """``dataset_hash`` defaults to that of the result store's current rows, as in the other jobs over the store."""
-    results = run_results(spark, data_dir, store)
-    hashes = {r["name"]: r["model_config_hash"] for r in
-              load(spark, data_dir, MODEL_CATALOG).filter("enabled").select("name", "model_config_hash").collect()}
+def _open_stage(spark: SparkSession, data_dir: str, rows: DataFrame, name: str, columns: list[str], store: str | None,
+                dataset_hash: str | None, stop_after: int | None = None) -> Stage:
+    """``dataset_hash`` defaults to that of ``rows``, the benchmark table that the stage fits on."""
+    digest = lambda table: str(int(table.first()["digest_sum"]))
+    catalog = load(spark, data_dir, MODEL_CATALOG).select("name", "enabled", "model_config_hash", "model_registry_version").collect()
     out = fresh_path(spark, f"run_{name}_stage") if store is None else f"{store.rstrip('/')}/{name}/{uuid.uuid4().hex}"
-    return Stage(spark, name, out, columns, dataset_hash or R.most_frequent(results, "dataset_hash"),
-                 R.most_frequent(results, "split_hash"), hashes)
+    return Stage(spark, name, out, columns, dataset_hash or digest(ID.dataset_hash(rows)), digest(ID.split_hash(splits(spark, data_dir))),
+                 {r["name"]: r["model_config_hash"] for r in catalog if r["enabled"]},
+                 "|".join(sorted({r["model_registry_version"] for r in catalog if r["model_registry_version"] is not None})),
+                 SideBySide(spark, name), stop_after)
 
 
-def _pending(stage: Stage, data_dir: str, store: str | None, runs: list, extra: tuple[str, ...] = ()) -> list:
+def _pending(stage: Stage, results: DataFrame, runs: list, extra: tuple[str, ...] = ()) -> list:
     """The runs (target, model and the values of ``extra``) without a successful result for the current hashes."""
     keys = ["target", "model", *extra]
-    rows = run_results(stage.spark, data_dir, store).filter((F.col("stage") == stage.name) & F.col("message").isNull())
+    rows = results.filter((F.col("stage") == stage.name) & F.col("message").isNull())
     config = stage.spark.createDataFrame([*stage.config_hashes.items(), (BASELINE_MODEL, None)], "model string, __current string")
     # The catalog is a fixed, small table; the baseline has no settings and so no hash.
     rows = rows.join(F.broadcast(config), "model").filter(
@@ -147,10 +173,16 @@ def _top_runs(stage: Stage, data_dir: str, k: int, models, targets, store: str |
     """Each target's k best leaderboard models, or the given models."""
     if models is not None:
         return _all_runs(stage, models, targets)
-    best = top_models_frame(stage.spark, data_dir, k, store=store).select("target", "model").collect()
+    best = R.top_models(_board(stage, data_dir, store), k).select("target", "model").collect()
     return [tuple(r) for r in best if r["target"] in targets]
 
 
+def _board(stage: Stage, data_dir: str, store: str | None) -> DataFrame:
+    """The leaderboard of the stage's data; if that has no cross-validation yet, of the data that most stored rows are from."""
+    own = run_results(stage.spark, data_dir, store).filter((F.col("stage") == "kfold") & (F.col("dataset_hash") == stage.dataset_hash) & F.col("message").isNull())
+    return leaderboard_frame(stage.spark, data_dir, None if own.isEmpty() else stage.dataset_hash, store)
+
+
 def _fit_and_score(fs: FeatureSet, name: str, target: str) -> DataFrame:
     """Scores of the fitting rows (role train) and all others (validation)."""
     data = fs.with_scaling(C.spec(name).scaling).filter(F.col(target).isNotNull() & ~F.isnan(F.col(target)))
@@ -162,18 +194,19 @@ def _fit_and_score(fs: FeatureSet, name: str, target: str) -> DataFrame:
 
 def _fit_parts(stage: Stage, target: str, name: str, parts: list[tuple[FeatureSet, dict]], metrics) -> None:
     """Fit one run on each of its feature sets, write the scores, and store its result row."""
-    part, error = uuid.uuid4().hex, None
-    take_warnings()
+    part, error, told = uuid.uuid4().hex, None, []
     start = time.perf_counter()
     try:
         for fs, keys in parts:
+            told.append(new_notes())
             stage.write_predictions(_fit_and_score(fs, name, target), part, target, name, **keys)
     except Exception as failed:  # recorded as the run's result
         error = failed
-    seconds, warned = time.perf_counter() - start, sorted(set(take_warnings()))
+    warned = sorted({w for notes in told for w in notes.warnings})
     fraction = parts[0][1].get("train_fraction")
-    stage.store(part, metrics, error, target=target, model=name, training_seconds=seconds, convergence_reached=not warned,
-                convergence_warnings="|".join(warned) or None, **({} if fraction is None else {"train_fraction": fraction}))
+    stage.store(part, metrics, error, target=target, model=name, training_seconds=time.perf_counter() - start, convergence_reached=None if error else not warned,
+                convergence_warnings="|".join(warned) or None, n_iter=" | ".join(str(n.n_iter) for n in told if n.n_iter is not None) or None,
+                **({} if fraction is None else {"train_fraction": fraction}))
 
 
 def stage_metrics(pred: DataFrame) -> DataFrame:
@@ -191,13 +224,65 @@ def stage_metrics(pred: DataFrame) -> DataFrame:
 def run_holdout_stage(spark: SparkSession, data_dir: str, models=None, targets=None, store: str | None = None,
                       dataset_hash: str | None = None) -> DataFrame:
     """Fit on train, score train and validation, one result row per (target, model) run."""
-    stage = _open_stage(spark, data_dir, "holdout", RESULT_COLUMNS, store, dataset_hash)
-    runs = _pending(stage, data_dir, store, _all_runs(stage, models, targets or TARGETS))
-    rows = materialized_benchmark(spark, data_dir).filter(F.col("split").isin("train", "validation"))
-    fs = FeatureSet(rows, F.col("split") == "train")
+    rows = materialized_benchmark(spark, data_dir)
+    stage = _open_stage(spark, data_dir, rows, "holdout", RESULT_COLUMNS, store, dataset_hash)
+    return _holdout(stage, rows, _pending(stage, run_results(spark, data_dir, store), _all_runs(stage, models, targets or TARGETS)))
+
+
+def _holdout(stage: Stage, rows: DataFrame, runs: list) -> DataFrame:
+    fs = FeatureSet(rows.filter(F.col("split").isin("train", "validation")), F.col("split") == "train")
     return stage.run_all(lambda target, name: _fit_parts(stage, target, name, [(fs, {})], stage_metrics), runs)
 
 
+def resume_stage(spark: SparkSession, data_dir: str, stop_after: int = 10, models=None, targets=None, store: str | None = None) -> DataFrame:
+    """A holdout stage that is broken off after ``stop_after`` successful runs, and started again to fit the rest.
+
+    ``start_no`` says which start a run's result is from, and ``attempts`` how many results or failures
+    it left; only runs that failed are tried twice.  ``store`` (by default a new folder) starts empty.
+    """
+    store, stored = store or fresh_path(spark, "resumed_stage"), []
+    rows = materialized_benchmark(spark, data_dir)
+    for limit in (stop_after, None):
+        stage = _open_stage(spark, data_dir, rows, "holdout", RESULT_COLUMNS, store, None, limit)
+        planned = _all_runs(stage, models, targets or TARGETS)
+        runs = _pending(stage, run_results(spark, data_dir, store, given=False), planned)
+        stored.append(_holdout(stage, rows, runs).withColumn("start_no", F.lit(len(stored) + 1)) if runs else None)
+    results = stored[0] if stored[1] is None else stored[0].unionByName(stored[1])
+    last = F.max_by(F.struct("start_no", "validation_rmse", "message"), "start_no").alias("last")
+    return results.groupBy("target", "model").agg(F.count(F.lit(1)).cast("int").alias("attempts"), last) \
+        .select("target", "model", "last.start_no", "attempts", "last.validation_rmse", "last.message")
+
+
+DIAGNOSTICS = "target string, model string, n_iter int, convergence_reached boolean, convergence_warnings string, message string"
+
+
+def fit_diagnostics(spark: SparkSession, data_dir: str, models=None, targets=None, out: str | None = None) -> DataFrame:
+    """Iterations, convergence and warnings of each fit of the holdout stage, all fitted anew.
+
+    The training loss after each iteration goes to ``losses`` below ``out`` (by default a new folder),
+    one row an iteration.  Losses are on the scale of what the model minimises.
+    """
+    rows = materialized_benchmark(spark, data_dir).filter(F.col("split") == "train")
+    fs, out = FeatureSet(rows, F.lit(True)), out or fresh_path(spark, "fit_diagnostics")
+    enabled = models or [r["name"] for r in load(spark, data_dir, MODEL_CATALOG).filter("enabled").select("name").collect()]
+    fits, found = SideBySide(spark, "fit_diagnostics"), []
+
+    def one(target: str, name: str) -> None:
+        told = new_notes(trace=True)
+        try:
+            C.fit(name, fs.with_scaling(C.spec(name).scaling).filter(F.col(target).isNotNull() & ~F.isnan(F.col(target))), target)
+        except Exception as failed:  # reported as the fit's message
+            found.append((target, name, None, None, None, f"{type(failed).__name__}: {failed}"))
+            return
+        found.append((target, name, told.n_iter, not told.warnings, "; ".join(sorted(set(told.warnings))), None))
+        losses = [(target, name, i, loss) for i, loss in enumerate(told.losses, 1)]
+        if losses:
+            spark.createDataFrame(losses, "target string, model string, iteration int, loss double").coalesce(1).write.mode("append").parquet(f"{out}/losses/{uuid.uuid4().hex}")
+
+    fits.run(one, [(t, m) for t in targets or TARGETS for m in enabled])
+    return spark.createDataFrame(found, DIAGNOSTICS)
+
+
 CV_FOLDS = 5
 
 
@@ -237,9 +322,10 @@ def _cross_validate(stage: Stage, folded: DataFrame, runs: list) -> DataFrame:
 def run_kfold_stage(spark: SparkSession, data_dir: str, models=None, targets=None, k: int = CV_FOLDS, store: str | None = None,
                     dataset_hash: str | None = None) -> DataFrame:
     """Five-fold cross-validation on train rows; features refitted per fold; one result row per run."""
-    stage = _open_stage(spark, data_dir, "kfold", CV_RESULT_COLUMNS, store, dataset_hash)
-    runs = _pending(stage, data_dir, store, _all_runs(stage, models, targets or TARGETS))
-    train = materialized_benchmark(spark, data_dir).filter(F.col("split") == "train")
+    rows = materialized_benchmark(spark, data_dir)
+    stage = _open_stage(spark, data_dir, rows, "kfold", CV_RESULT_COLUMNS, store, dataset_hash)
+    runs = _pending(stage, run_results(spark, data_dir, store), _all_runs(stage, models, targets or TARGETS))
+    train = rows.filter(F.col("split") == "train")
     return _cross_validate(stage, cut_lineage(train.join(kfold_assign(train, k=k), "material_id")), runs)
 
 
@@ -258,9 +344,10 @@ def run_groupkfold_stage(spark: SparkSession, data_dir: str, models=None, target
 
     Before any fit the job checks that no signature spans two folds and stops if one does.
     """
-    stage = _open_stage(spark, data_dir, "groupkfold", CV_RESULT_COLUMNS, store, dataset_hash)
-    runs = _pending(stage, data_dir, store, _top_runs(stage, data_dir, GROUP_TOP_K, models, targets or TARGETS, store))
-    train = materialized_benchmark(spark, data_dir).filter(F.col("split") == "train")
+    rows = materialized_benchmark(spark, data_dir)
+    stage = _open_stage(spark, data_dir, rows, "groupkfold", CV_RESULT_COLUMNS, store, dataset_hash)
+    runs = _pending(stage, run_results(spark, data_dir, store), _top_runs(stage, data_dir, GROUP_TOP_K, models, targets or TARGETS, store))
+    train = rows.filter(F.col("split") == "train")
     folded = cut_lineage(train.join(group_kfold_assign(train, k=k).select("material_id", "fold"), "material_id"))
     leaks = signature_leaks(folded)
     if leaks:
@@ -290,13 +377,13 @@ def run_learning_curve_stage(spark: SparkSession, data_dir: str, models=None, ta
     rows only and all validation rows are scored.  Each fraction of a run is
     stored, and after a failure tried again, by itself.
     """
-    stage = _open_stage(spark, data_dir, "learning_curve", CURVE_COLUMNS, store, dataset_hash)
-    top = _top_runs(stage, data_dir, CURVE_TOP_K, models, targets or TARGETS, store)
     rows = materialized_benchmark(spark, data_dir)
+    stage = _open_stage(spark, data_dir, rows, "learning_curve", CURVE_COLUMNS, store, dataset_hash)
+    top = _top_runs(stage, data_dir, CURVE_TOP_K, models, targets or TARGETS, store)
     train, validation = (rows.filter(F.col("split") == s) for s in ("train", "validation"))
     samples = cut_lineage(fraction_samples(train, fractions))
     levels = [r["train_fraction"] for r in samples.select("train_fraction").distinct().orderBy("train_fraction").collect()]
-    runs = _pending(stage, data_dir, store, [(t, m, f) for f in levels for t, m in top], ("train_fraction",))
+    runs = _pending(stage, run_results(spark, data_dir, store), [(t, m, f) for f in levels for t, m in top], ("train_fraction",))
     sets = {}
     for f in sorted({f for _, _, f in runs}):
         fit_rows = train.join(samples.filter(F.col("train_fraction") == f).select("material_id"), "material_id")
@@ -328,9 +415,9 @@ def run_final_test(spark: SparkSession, data_dir: str, models=None, targets=None
     metrics belong to the model on disk.  Targets already completed for the
     current dataset and configuration hashes are skipped.
     """
-    stage = _open_stage(spark, data_dir, "final_test", FINAL_COLUMNS, store, dataset_hash)
-    runs = _pending(stage, data_dir, store, _top_runs(stage, data_dir, 1, models, targets or TARGETS, store))
     rows = materialized_benchmark(spark, data_dir)
+    stage = _open_stage(spark, data_dir, rows, "final_test", FINAL_COLUMNS, store, dataset_hash)
+    runs = _pending(stage, run_results(spark, data_dir, store), _top_runs(stage, data_dir, 1, models, targets or TARGETS, store))
     fit_rows = rows.filter(F.col("split").isin("train", "validation"))
     test_rows = rows.filter(F.col("split") == "test")
 
@@ -386,7 +473,8 @@ def run_benchmark(spark: SparkSession, data_dir: str, store: str | None = None,
     }
     for stage in stages:
         runners[stage]().count()
-    board = leaderboard_frame(spark, data_dir, store=store)
+    current = _open_stage(spark, data_dir, benchmark_rows(spark, data_dir), "final_test", FINAL_COLUMNS, store, None)
+    board = _board(current, data_dir, store)
     tests = run_results(spark, data_dir, store).filter((F.col("stage") == "final_test") & F.col("message").isNull()) \
         .groupBy("target", "model").agg(F.max_by("test_rmse", "recorded_at").alias("test_rmse"),
                                         F.max_by("test_r2", "recorded_at").alias("test_r2"))

@@ -37,12 +37,15 @@ def nan_to_null(df: DataFrame, columns) -> DataFrame:
     return df
 
 
-def run_results(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def run_results(spark: SparkSession, data_dir: str, store: str | None = None, given: bool = True) -> DataFrame:
     """The result store table, plus the rows stages appended below ``store`` when one is given.
 
-    Stage rows carry a subset of the store's columns; the rest are null.
+    Stage rows carry a subset of the store's columns; the rest are null.  Without ``given``
+    only the appended rows count.
     """
     base = load(spark, data_dir, RUN_RESULTS)
+    if not given:
+        base = base.filter(F.lit(False))
     if store is None:
         return base
     try:

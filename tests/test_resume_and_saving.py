@@ -134,3 +134,65 @@ def test_empty_inputs_of_the_board_and_of_length_stats(spark, small_dir):
     assert results.leaderboard(rows, rows.limit(0)).count() == 0 and results.leaderboard(rows.limit(0), rows).count() == 0
     with pytest.raises(ValueError):
         tokens.length_stats(spark.createDataFrame([], "node_tokens array<string>, linker_tokens array<string>"))
+
+
+def test_a_broken_off_stage_is_finished_without_refitting(spark, small_dir, tmp_path):
+    from leakproof.models.linalg import new_notes
+
+    models = ["dummy_mean", "ridge", "no_such_model", "linear_regression"]    # one of them made up, so that its fit fails
+    got = {r["model"]: r for r in stages.resume_stage(spark, small_dir, 2, models, ["density"], str(tmp_path / "a")).collect()}
+    assert set(got) == set(models)
+    first = [m for m, r in got.items() if r["start_no"] == 1]
+    assert len(first) >= 2 and all(got[m]["attempts"] == 1 and got[m]["message"] is None for m in first)
+    assert got["no_such_model"]["start_no"] == 2 and got["no_such_model"]["message"] and got["no_such_model"]["validation_rmse"] is None
+    whole = stages.run_holdout_stage(spark, small_dir, ["dummy_mean"], ["density"], str(tmp_path / "b"), "another-table").first()
+    assert got["dummy_mean"]["validation_rmse"] == pytest.approx(whole["validation_rmse"], rel=1e-12)
+    assert not spark.sparkContext.statusTracker().getActiveJobsIds()
+    new_notes()
+
+
+def test_result_rows_name_the_data_they_are_from(spark, small_dir, tmp_path):
+    from leakproof.plans.quality import run_manifest
+
+    stages.run_holdout_stage(spark, small_dir, ["dummy_mean"], ["density"], str(tmp_path))
+    row, manifest = spark.read.parquet(f"{tmp_path}/*/*/store/*").first(), run_manifest(spark, small_dir).first()
+    assert (row["dataset_hash"], row["split_hash"]) == (str(manifest["dataset_hash"]), str(manifest["split_hash"]))
+    assert row["model_registry_version"] == manifest["model_registry_version"]
+
+
+def test_a_failing_task_stops_the_others(spark):
+    import time
+
+    from leakproof.plans.side_by_side import SideBySide
+
+    def one(n):
+        if n == 0:
+            time.sleep(2)
+            raise ValueError("made up for the test")
+        spark.range(8).repartition(4).mapInPandas(lambda batches: (time.sleep(60) or b for b in batches), "id long").count()
+
+    start = time.time()
+    with pytest.raises(ValueError):
+        SideBySide(spark, "test").run(one, [(0,), (1,)])
+    assert time.time() - start < 40 and not spark.sparkContext.statusTracker().getActiveJobsIds()
+
+
+def test_diagnostics_of_fits(spark, small_dir, tmp_path):
+    got = {r["model"]: r for r in stages.fit_diagnostics(spark, small_dir, ["ridge", "lasso", "bayesian_ridge", "selfies_transformer"], ["density"], str(tmp_path)).collect()}
+    assert got["ridge"]["n_iter"] is None and got["ridge"]["convergence_reached"] and got["ridge"]["convergence_warnings"] == ""
+    assert got["selfies_transformer"]["message"] and got["selfies_transformer"]["convergence_reached"] is None
+    losses = spark.read.parquet(f"{tmp_path}/losses/*")
+    for model in ("lasso", "bayesian_ridge"):
+        trace = [r["loss"] for r in losses.filter(F.col("model") == model).orderBy("iteration").collect()]
+        assert len(trace) == got[model]["n_iter"] > 0 and (got[model]["convergence_reached"] or got[model]["convergence_warnings"])
+        assert trace[-1] <= trace[0]
+
+
+def test_ensembles_may_hold_ensembles(vectors, tmp_path):
+    st = catalog.fit_stats(vectors, "density")
+    inner = custom.combined([custom.ridge_exact(vectors, "density", st, "features"), catalog.dummy_mean(vectors, "density", st)], "(__member0 + __member1) / 2")
+    outer = PipelineModel([custom.combined([catalog.dummy_mean(vectors, "density", st), inner, custom.gradient_boosting(vectors, "density", st, rounds=3)], "__member1 * 2 - __member0 + 0 * __member2")])
+    outer.write().save(str(tmp_path / "m"))
+    ridge = custom.ridge_exact(vectors, "density", st, "features")
+    scores = lambda m: [r[1] for r in m.transform(vectors).select("material_id", "prediction").orderBy("material_id").collect()]
+    assert scores(outer) == pytest.approx(scores(ridge)) == scores(PipelineModel.load(str(tmp_path / "m")))
