@@ -86,15 +86,38 @@ def encode_items(items: DataFrame, encoder: Encoder = bracket_grammar_encoder) -
     return distinct.select("item", codec(F.col("item")).alias("c")).select("item", "c.*")
 
 
-def encode_collection(lists: DataFrame, encoder: Encoder = bracket_grammar_encoder) -> DataFrame:
+def stored_encodings(prepared: DataFrame) -> DataFrame:
+    """What a prepared table knows about its structure strings: (item, status, encoded, error), one row per string.
+
+    The strings of a row that didn't fail stand in the order of its encodings.  Rows where the two
+    don't match in number tell nothing.  Of several results for a string a success is taken, the
+    smallest encoding; ``status`` is ``relaxed`` only where all of a row's strings were.
+    """
+    sides = []
+    for side in ("node", "linker"):
+        failures, encoded, relaxed = F.col(f"{side}_failures"), F.col(f"{side}_selfies_list"), F.col(f"{side}_relaxed_count")
+        good = F.filter(f"{side}_smiles_list", lambda item: ~F.coalesce(F.array_contains(F.transform(failures, lambda f: f["smiles"]), item), F.lit(False)))
+        status = F.when((relaxed > 0) & (relaxed == F.size(good)), "relaxed").otherwise("strict")
+        known = F.when(F.size(good) == F.size(encoded), F.zip_with(good, encoded, lambda item, code: F.struct(
+            item.alias("item"), F.struct(F.lit(0).alias("failed"), code.alias("encoded"), status.alias("status"), F.lit(None).cast("string").alias("error")).alias("result"))))
+        failed = F.transform(failures, lambda f: F.struct(f["smiles"].alias("item"), F.struct(
+            F.lit(1).alias("failed"), F.lit(None).cast("string").alias("encoded"), F.lit("failed").alias("status"), f["error"].alias("error")).alias("result")))
+        sides += [F.coalesce(known, F.array()), F.coalesce(failed, F.array())]
+    each = prepared.select(F.explode(F.concat(*sides)).alias("x")).select("x.*").filter(F.col("item").isNotNull())
+    return each.groupBy("item").agg(F.min("result").alias("result")).select("item", "result.status", "result.encoded", "result.error")
+
+
+def encode_collection(lists: DataFrame, encoder: Encoder = bracket_grammar_encoder, codes: DataFrame | None = None) -> DataFrame:
     """Per row (material_id, side, items): encodings, tokens with separators, counts, failures.
 
     ``lists`` has columns material_id, side and items (array<string>, possibly
     empty).  Output: material_id, side, selfies_list, tokens, relaxed_count,
-    failed_count, failures.
+    failed_count, failures.  ``codes``, as ``encode_items`` gives them, are used
+    instead of encoding the items again.
     """
     exploded = lists.select("material_id", "side", F.posexplode_outer("items").alias("pos", "item"))
-    codes = encode_items(exploded.filter(F.col("item").isNotNull()), encoder)
+    if codes is None:
+        codes = encode_items(exploded.filter(F.col("item").isNotNull()), encoder)
     joined = exploded.join(codes, "item", "left")
     ok = F.col("status").isin("strict", "relaxed")
     per_item = F.struct(F.col("pos"), ok.alias("ok"), F.col("encoded"), F.col("item"), F.col("error"))

@@ -10,6 +10,7 @@ from leakproof.functions.text import parse_list_literal as parse_list
 from leakproof.operators import imputation as I
 from leakproof.operators import profiling as P
 from leakproof.operators import tokens as TK
+from leakproof.operators.encoding import Encoder, bracket_grammar_encoder, encode_items, stored_encodings
 from leakproof.operators.encoding import encode_collection as encode_lists
 from leakproof.session import fresh_path
 from leakproof.sources.jsonl import PREPARED_SCHEMA, roundtrip_report, write_jsonl
@@ -136,21 +137,76 @@ def _comparable(df: DataFrame) -> DataFrame:
     return df.groupBy("material_id").agg(F.min(values).alias("row"), (~F.min(values).eqNullSafe(F.max(values))).alias("conflict"))
 
 
-def plan_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What to do about each material, after a new export, so that only what changed is encoded again."""
-    raw = read_raw(spark, data_dir)
+def _refresh_plan(raw: DataFrame, prepared: DataFrame) -> DataFrame:
+    """material_id, action, changed_columns, and the ``new`` values of the compared columns."""
     newest = raw.groupBy("material_id").agg(F.max("exported_at").alias("exported_at"))
     raw = raw.join(newest, ["material_id", "exported_at"]).select(
         "material_id", parse_list(F.col("info_smiles_nodes")).alias("node_smiles_list"), parse_list(F.col("info_smiles_linkers")).alias("linker_smiles_list"),
         F.col("info_symmetry_pointgroup").alias("point_group"), F.col("info_topology").alias("topology"),
         F.col("info_density").alias("density"), F.col("info_pld").alias("pld"), F.col("info_lcd").alias("lcd"))
     new = _comparable(raw).select("material_id", F.col("row").alias("new"), F.col("conflict").alias("new_conflict"))
-    old = _comparable(load(spark, data_dir, MATERIAL_PREPARED)).select("material_id", F.col("row").alias("old"), F.col("conflict").alias("old_conflict"))
+    old = _comparable(prepared).select("material_id", F.col("row").alias("old"), F.col("conflict").alias("old_conflict"))
     both = new.join(old, "material_id", "full_outer")
     changed = F.filter(F.array(*[F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in COMPARED]), lambda c: c.isNotNull())
     no_list = (F.size("new.node_smiles_list") == 0) | (F.size("new.linker_smiles_list") == 0)
     action = F.when(F.coalesce("new_conflict", F.lit(False)) | F.coalesce("old_conflict", F.lit(False)), "conflict") \
         .when(F.col("old").isNull() & no_list, "unusable").when(F.col("old").isNull(), "add").when(F.col("new").isNull() | no_list, "remove") \
         .when(F.arrays_overlap(changed, F.array(*map(F.lit, COMPARED[:2]))), "encode").when(F.size(changed) > 0, "update").otherwise("keep")
-    return both.select("material_id", action.alias("action"), changed.alias("changed")).select(
-        "material_id", "action", F.when(F.col("action").isin("encode", "update"), F.col("changed")).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+    return both.select("material_id", action.alias("action"), changed.alias("changed"), "new").select(
+        "material_id", "action", F.when(F.col("action").isin("encode", "update"), F.col("changed")).otherwise(F.array().cast("array<string>")).alias("changed_columns"), "new")
+
+
+def plan_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to do about each material, after a new export, so that only what changed is encoded again."""
+    return _refresh_plan(read_raw(spark, data_dir), load(spark, data_dir, MATERIAL_PREPARED)).drop("new")
+
+
+def refresh_materials(spark: SparkSession, data_dir: str, out: str | None = None, encodings: str | None = None,
+                      encoder: Encoder = bracket_grammar_encoder) -> DataFrame:
+    """The prepared table after a new export, as ``plan_refresh`` plans it; only new structure strings are encoded.
+
+    Below ``out`` (by default a new folder) go the new prepared table (``table``), the materials that left
+    it with the reason (``left_out``), the strings encoded now (``new_encodings``) and all that are known
+    (``encodings``).  Give the last folder as ``encodings`` to the next run, and it won't encode again what
+    the table no longer holds.
+    """
+    return refreshed(read_raw(spark, data_dir), load(spark, data_dir, MATERIAL_PREPARED), out or fresh_path(spark, "refresh_materials"), encodings, encoder)
+
+
+def refreshed(raw: DataFrame, prepared: DataFrame, out: str, encodings: str | None = None, encoder: Encoder = bracket_grammar_encoder) -> DataFrame:
+    spark, columns = raw.sparkSession, PREPARED_SCHEMA.fieldNames()
+    _refresh_plan(raw, prepared).write.parquet(f"{out}/plan")
+    plan = spark.read.parquet(f"{out}/plan")
+    stays = F.col("action").isin("add", "encode", "update", "keep")
+    plan.filter(~stays).select("material_id", "action").write.parquet(f"{out}/left_out")
+    is_new = lambda c: (F.col("action") == "add") | F.array_contains("changed_columns", c)
+
+    # The strings to encode, and what is already known about them.
+    sides = [F.when(is_new(f"{side}_smiles_list"), F.struct(F.lit(side).alias("side"), F.col(f"new.{side}_smiles_list").alias("items"))) for side in ("node", "linker")]
+    lists = plan.filter(stays).select("material_id", F.explode(F.array_compact(F.array(*sides))).alias("s")).select("material_id", "s.*")
+    known = stored_encodings(prepared)
+    if encodings is not None:
+        earlier = spark.read.schema(known.schema).parquet(encodings)
+        known = known.unionByName(earlier.join(known, "item", "left_anti").dropDuplicates(["item"]))
+    items = lists.select(F.explode("items").alias("item")).distinct()
+    encode_items(items.join(known, "item", "left_anti"), encoder).write.parquet(f"{out}/new_encodings")
+    known.unionByName(spark.read.schema(known.schema).parquet(f"{out}/new_encodings")).write.parquet(f"{out}/encodings")
+    done = encode_lists(lists, codes=spark.read.schema(known.schema).parquet(f"{out}/encodings"))
+
+    old = prepared.groupBy("material_id").agg(F.min(F.struct(*columns)).alias("old"))
+    rows = plan.filter(stays).join(old, "material_id", "left")
+    for side in ("node", "linker"):
+        rows = rows.join(done.filter(F.col("side") == side).select("material_id", F.struct(
+            F.col("selfies_list").alias(f"{side}_selfies_list"), F.col("tokens").alias(f"{side}_tokens"), F.array_join("tokens", " ").alias(f"{side}_token_text"),
+            F.col("relaxed_count").alias(f"{side}_relaxed_count"), F.col("failed_count").alias(f"{side}_failed_count"),
+            F.col("failures").alias(f"{side}_failures")).alias(side)), "material_id", "left")
+    current = {c: F.when(is_new(c), F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")) for c in COMPARED}
+    encoded = lambda side, c: F.when(F.col(side).isNotNull(), F.col(f"{side}.{c}")).otherwise(F.col(f"old.{c}"))
+    current |= {c: encoded(c.split("_")[0], c) for c in columns if c.startswith(("node_", "linker_")) and c not in COMPARED}
+    for c, sentinel in (("point_group", MISSING_POINT_GROUP), ("topology", MISSING_TOPOLOGY)):
+        current[c] = F.when(is_missing_text(current[c]), sentinel).otherwise(current[c])
+    current |= {c: F.when(~F.isnan(current[c]), current[c]) for c in COMPARED[4:]}
+    current["topology_missing"] = F.when(is_new("topology"), (current["topology"] == MISSING_TOPOLOGY).cast("int")).otherwise(F.col("old.topology_missing"))
+    current["selfies_encoding_ok"] = (F.size(current["node_tokens"]) > 0) & (F.size(current["linker_tokens"]) > 0)
+    rows.select("action", "material_id", *[current[c].alias(c) for c in columns if c != "material_id"]).write.parquet(f"{out}/table")
+    return spark.read.parquet(f"{out}/table").select("material_id", "action", "node_smiles_list", "linker_smiles_list", "node_tokens", "linker_tokens", *COMPARED[2:])
