@@ -1,20 +1,17 @@
-"""The feature pipeline for model fitting, made only of built-in, persistable Spark ML stages.
+"""The feature pipeline for model fitting, made of stages that Spark ML can save.
 
 Per fitting set (a split or a fold) the pipeline is fitted once and shared by
 every target and model:
 
-* node/linker text: whitespace tokens (case kept) + bigrams -> term counts
-  over terms in at least ``min_df`` fitting documents (``CountVectorizer``) ->
-  multiplied by ``ln((1+n)/(1+df)) + 1`` (Spark's ``IDF`` gives the log part,
-  ``ElementwiseProduct`` adds the one) -> L2 row norm (``Normalizer``);
+* node/linker text: TF-IDF vectors of whitespace tokens (case kept) and their
+  bigrams in at least ``min_df`` fitting documents (``models.terms``);
 * point_group/topology: code-point ordered indices with an unseen bucket that
   the one-hot encoder drops, so unseen categories are all zeros;
 * topology_missing as a number; everything assembled into ``features``.
 
 An optional population scaler (divide by the fitting rows' population
 standard deviation, 1 where it is 0; centre first for dense models) follows.
-Because only built-in stages are used, a fitted ``PipelineModel`` saves and
-loads with the model at its end.
+A fitted ``PipelineModel`` saves and loads with the model at its end.
 """
 
 from __future__ import annotations
@@ -22,13 +19,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (
-    CountVectorizer,
     ElementwiseProduct,
-    IDF,
-    NGram,
-    Normalizer,
     OneHotEncoder,
-    RegexTokenizer,
     SQLTransformer,
     StandardScaler,
     StringIndexer,
@@ -39,38 +31,15 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leakproof.models.terms import fit_terms
+
 TEXT_SIDES = {"node": "node_text", "linker": "linker_text"}
 CATEGORICALS = ["point_group", "topology"]
 
-# The longest vector there is, so that only the document-frequency floor trims the vocabulary.
-VOCAB_LIMIT = 2**31 - 1
-
-
-def _text_stages(side: str, col: str) -> list:
-    return [
-        RegexTokenizer(inputCol=col, outputCol=f"__{side}_w", pattern=r"\s+", gaps=True, toLowercase=False,
-                       minTokenLength=1),
-        NGram(n=2, inputCol=f"__{side}_w", outputCol=f"__{side}_bi"),
-        SQLTransformer(statement=f"SELECT *, concat(__{side}_w, __{side}_bi) AS __{side}_terms FROM __THIS__"),
-    ]
-
 
 def fit_feature_pipeline(fit_rows: DataFrame, min_df: int = 2) -> PipelineModel:
     """Fit the feature stages on ``fit_rows`` only; returns a PipelineModel producing ``features``."""
-    stages = []
-    df = fit_rows
-    for side, col in TEXT_SIDES.items():
-        pre = _text_stages(side, col)
-        for st in pre:
-            df = st.transform(df)
-        cv = CountVectorizer(inputCol=f"__{side}_terms", outputCol=f"__{side}_tf", minDF=float(min_df),
-                             vocabSize=VOCAB_LIMIT).fit(df)
-        df = cv.transform(df)
-        idf = IDF(inputCol=f"__{side}_tf", outputCol=f"__{side}_idf", minDocFreq=0).fit(df)
-        scale = Vectors.dense(idf.idf.toArray() + 1.0) if len(cv.vocabulary) else Vectors.dense([])
-        ep = ElementwiseProduct(scalingVec=scale, inputCol=f"__{side}_tf", outputCol=f"__{side}_raw")
-        norm = Normalizer(p=2.0, inputCol=f"__{side}_raw", outputCol=f"{side}_tfidf")
-        stages += pre + [cv, ep, norm]
+    stages = [fit_terms(fit_rows, text, f"{side}_tfidf", min_df) for side, text in TEXT_SIDES.items()]
     indexer = StringIndexer(inputCols=CATEGORICALS, outputCols=[f"__{c}_idx" for c in CATEGORICALS],
                             stringOrderType="alphabetAsc", handleInvalid="keep").fit(fit_rows)
     encoder = OneHotEncoder(inputCols=[f"__{c}_idx" for c in CATEGORICALS], outputCols=[f"{c}_onehot" for c in CATEGORICALS],

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,22 +117,19 @@ def category_vocab(train: DataFrame, column: str, start: int) -> DataFrame:
         "value", (F.col("__r") + start - 1).cast("int").alias("index"))
 
 
-def token_ids(tokens: Column, vocab: DataFrame) -> Column:
-    """The vocabulary's id of each token in a list, ``UNK_ID`` for others.
+def with_token_ids(rows: DataFrame, tokens: str, vocab: DataFrame, length: int) -> DataFrame:
+    """Adds ``__ids``: the vocabulary's id of each of a list's first ``length`` tokens, ``UNK_ID`` for others.
 
-    A vocabulary is as large as the embedding table of the model it serves, so
-    every task can hold it; Arrow looks whole batches up in a hash table.
+    Each distinct list is looked up once, by a join of its tokens with the vocabulary, which may
+    be of any size.
     """
-    known = pa.array([r["token"] for r in vocab.select("token", "token_id").orderBy("token_id").collect()], pa.string())
-
-    @F.arrow_udf("array<int>")
-    def find(lists: pa.Array) -> pa.Array:
-        ids = pc.fill_null(pc.index_in(lists.flatten(), value_set=known), UNK_ID)
-        sizes = pc.fill_null(lists.value_lengths(), 0)
-        offsets = pa.concat_arrays([pa.array([0], pa.int32()), pc.cumulative_sum(sizes)])
-        return pa.ListArray.from_arrays(offsets, ids, mask=lists.is_null())
-
-    return find(tokens)
+    keyed = rows.withColumn("__list", F.slice(tokens, 1, length)).withColumn("__key", F.sha2(F.to_json("__list"), 256))
+    lists = keyed.filter(F.size("__list") > 0).groupBy("__key").agg(F.first("__list").alias("list"))
+    known = vocab.select("token", "token_id")
+    ids = lists.select("__key", F.posexplode("list").alias("at", "token")).join(known, "token", "left").groupBy("__key").agg(
+        F.sort_array(F.collect_list(F.struct("at", F.coalesce("token_id", F.lit(UNK_ID)).alias("id"))))["id"].alias("__ids"))
+    none = F.when(F.size("__list") == 0, F.array().cast("array<int>"))
+    return keyed.join(ids, "__key", "left").withColumn("__ids", F.coalesce("__ids", none)).drop("__key", "__list")
 
 
 def pad_ids(ids: Column, length: int) -> Column:
@@ -149,7 +144,7 @@ def numericalize_and_pad(rows: DataFrame, vocab: DataFrame, lengths: dict[str, i
     out = rows
     for side, col in SIDES.items():
         ids = F.col("__ids")
-        out = out.withColumn("__ids", token_ids(F.col(col), vocab)).withColumn(f"{side}_ids", pad_ids(ids, lengths[side])) \
+        out = with_token_ids(out, col, vocab, lengths[side]).withColumn(f"{side}_ids", pad_ids(ids, lengths[side])) \
             .withColumn(f"{side}_mask", pad_mask(ids, lengths[side])).drop("__ids")
     return out
 
