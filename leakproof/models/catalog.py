@@ -8,9 +8,6 @@ sample std, which several parameter conversions need.
 
 Linear least-squares models are solved exactly from one distributed Gram
 pass (``custom.ols``, ``ridge_exact``, ``lasso_exact``, ``elastic_net_exact``).
-Spark ML's objective scales one penalty differently:
-
-* poisson ``alpha``: ``regParam = alpha``-scaled to the GLM's 1/n loss.
 
 Tree models map to MLlib trees; MLlib caps depth at 30 and has no random
 split thresholds, so the randomised trees use random feature subsets only.
@@ -25,7 +22,6 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
-    GeneralizedLinearRegression,
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame
@@ -76,9 +72,7 @@ class NegativeTargetError(ValueError):
 def poisson(train, label, st, features="scaled", alpha=1.0):
     if st.min < 0:
         raise NegativeTargetError(f"poisson model needs non-negative {label}; minimum is {st.min}")
-    glm = GeneralizedLinearRegression(featuresCol=features, labelCol=label, family="poisson", link="log",
-                                      regParam=alpha / max(st.mean, 1e-12), maxIter=100, tol=1e-8)
-    return glm.fit(train)
+    return custom.poisson_newton(train, label, st, features, alpha)
 
 
 def _tree(features, label, depth, leaf=1, seed=SEED):
@@ -148,8 +142,8 @@ def catboost_preset(train, label, st, features="features"):
 
 
 def voting(train, label, st, features="scaled"):
-    members = [custom.ridge_exact(train, label, st, features), random_forest(train, label, st, features, trees=60),
-               boosting_member(train, label, st, features)]
+    members = linalg.together(lambda: custom.ridge_exact(train, label, st, features), lambda: random_forest(train, label, st, features, trees=60),
+                              lambda: boosting_member(train, label, st, features))
     linalg.not_iterative()
     return custom.combined(members, "(__member0 + __member1 + __member2) / 3")
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leakproof.functions.ranking import hashed_rank
-from leakproof.models.linalg import LinearScorer, centred_gram, gradient_sum, iterated, largest_eigenvalue, lbfgs, not_converged, not_iterative, notes, solve_shifted
+from leakproof.models.linalg import LinearScorer, centred_gram, gradient_sum, iterated, largest_eigenvalue, lbfgs, not_converged, not_iterative, notes, solve_shifted, together
 from leakproof.session import cut_lineage
 
 SEED = 42
@@ -506,23 +506,22 @@ def stacking(train, label, st, features="scaled", folds=3, alpha=1.0):
 
     def members(df):
         s = C.fit_stats(df, label)
-        return [ridge_exact(df, label, s, features), C.extra_trees(df, label, s, features, trees=40),
-                C.boosting_member(df, label, s, features)]
+        return [lambda: ridge_exact(df, label, s, features), lambda: C.extra_trees(df, label, s, features, trees=40),
+                lambda: C.boosting_member(df, label, s, features)]
 
-    assigned = train.join(kfold_assign(train.select("material_id"), folds), "material_id")
+    assigned = cut_lineage(train.join(kfold_assign(train.select("material_id"), folds), "material_id"))
+    parts = [assigned.filter(F.col("fold") != f) for f in range(1, folds + 1)]
+    fitted = together(*members(train), *[fit for part in parts for fit in members(part)])
     oof = None
     for f in range(1, folds + 1):
-        fit_part = assigned.filter(F.col("fold") != f)
-        held = assigned.filter(F.col("fold") == f)
-        scored, cols = add_member_predictions(held, members(fit_part))
+        scored, cols = add_member_predictions(assigned.filter(F.col("fold") == f), fitted[3 * f:3 * f + 3])
         part = scored.select(label, *cols)
         oof = part if oof is None else oof.unionByName(part)
     meta = VectorAssembler(inputCols=cols, outputCol="__meta").transform(oof)
     blend = ridge_exact(meta, label, st, "__meta", alpha)
     w, b = blend.getOrDefault(blend.weights), blend.getOrDefault(blend.intercept)
-    fitted = members(train)
     not_iterative()
-    return combined(fitted, " + ".join([f"{float(b)!r}D", *(f"{float(x)!r}D * __member{i}" for i, x in enumerate(w))]))
+    return combined(fitted[:3], " + ".join([f"{float(b)!r}D", *(f"{float(x)!r}D * __member{i}" for i, x in enumerate(w))]))
 
 
 # ---------------------------------------------------- exact linear solvers
@@ -636,6 +635,63 @@ def huber_exact(train, label, st, features="scaled", alpha=1e-4, epsilon=1.35):
     return LinearScorer(params[:-2], params[-2], features)
 
 
+def poisson_newton(train, label, st, features="scaled", alpha=1.0, max_iter=100, tol=1e-7) -> PipelineModel:
+    """exp(b + x.w) that minimises the mean of exp(b + x.w) - y (b + x.w) plus alpha / 2 |w|^2.
+
+    Newton steps whose systems are solved by conjugate gradients: each of their iterations is one pass
+    over the rows, and no matrix of features is formed, so their number isn't limited.
+    """
+    data = train.select(vector_to_array(F.col(features)).alias("__x"), F.col(label).cast("double").alias("__y")).persist()
+    penalty = np.append(np.full(_n_features(train, features), alpha), 0.0)
+
+    def value(X, y, params):
+        eta = X @ params[:-1] + params[-1]
+        off = np.exp(eta) - y
+        return float((np.exp(eta) - y * eta).sum()), np.append(X.T @ off, off.sum())
+
+    def fun(params):
+        loss, gradient = gradient_sum(data, len(params) - 1, value, params)
+        return loss / st.n + 0.5 * float(penalty @ params**2), gradient / st.n + penalty * params
+
+    def curved(params, v):
+        def product(X, y, v):
+            bent = np.exp(X @ params[:-1] + params[-1]) * (X @ v[:-1] + v[-1])
+            return 0.0, np.append(X.T @ bent, bent.sum())
+        return gradient_sum(data, len(v) - 1, product, v)[1] / st.n + penalty * v
+
+    x, losses = np.append(np.zeros(len(penalty) - 1), np.log(max(st.mean, 1e-12))), []
+    f, g = fun(x)
+    for _ in range(max_iter):
+        size = float(np.linalg.norm(g))
+        if size <= tol:
+            break
+        # The closer to the minimum, the more exactly the step is solved for.
+        step, left = np.zeros_like(x), -g
+        d, rr = left.copy(), size * size
+        for _ in range(len(x)):
+            hd = curved(x, d)
+            a = rr / float(d @ hd)
+            step, left = step + a * d, left - a * hd
+            rr, before = float(left @ left), rr
+            if rr <= (min(0.1, size) * size) ** 2:
+                break
+            d = left + rr / before * d
+        length = 1.0
+        while True:
+            new_f, new_g = fun(x + length * step)
+            if new_f <= f + 1e-4 * length * float(g @ step) + 1e-14 * abs(f) or length < 1e-10:
+                break
+            length /= 2
+        x, f, g = x + length * step, new_f, new_g
+        losses.append(f)
+    else:
+        not_converged(f"Newton's method stopped after {max_iter} iterations")
+    iterated(losses)
+    data.unpersist()
+    return PipelineModel([LinearScorer(x[:-1], x[-1], features, "__log_mean"),
+                          SQLTransformer(statement="SELECT * EXCEPT (__log_mean), exp(__log_mean) AS prediction FROM __THIS__")])
+
+
 # ------------------------------------------------------------------------ MLP
 
 # One hidden layer of 100 ReLU units, squared loss, L2 penalty 1e-4 on the

@@ -14,10 +14,13 @@ from __future__ import annotations
 
 import json
 import threading
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -119,6 +122,22 @@ def not_iterative() -> None:
     notes().losses, notes().n_iter = [], None
 
 
+AT_ONCE = 3    # fits of one ensemble at a time, as each has buffers of its own
+
+
+def together(*fits: Callable[[], Transformer]) -> list[Transformer]:
+    """Runs independent fits at the same time, as parts of the running one: under its job tags, with its warnings."""
+    def one(fit: Callable[[], Transformer]) -> tuple[Transformer, list[str]]:
+        told = new_notes()
+        return fit(), told.warnings
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        done = [f.result() for f in [pool.submit(inheritable_thread_target(one), fit) for fit in fits]]
+    for _, warnings in done:
+        notes().warnings.extend(warnings)
+    return [model for model, _ in done]
+
+
 @dataclass
 class Gram:
     n: int

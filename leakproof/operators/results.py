@@ -70,9 +70,9 @@ def leaderboard(kfold_current: DataFrame, holdout_current: DataFrame) -> DataFra
     cv = kfold_current.select("target", "model", "cv_validation_rmse_mean", "cv_validation_r2_mean",
                               "cv_validation_rmse_std", "cv_validation_normalized_rmse_mean")
     ho = holdout_current.select("target", "model", "validation_rmse", "validation_r2")
-    # One row that says whether there are holdout results at all; without any there is no board.
-    held = ho.agg(F.count(F.lit(1)).alias("__held"))
-    j = cv.join(ho, ["target", "model"], "left").join(F.broadcast(held), F.col("__held") > 0).drop("__held")
+    # At most one row for each target and model of the fixed catalog; without any holdout results there is no board.
+    both = cv.withColumn("__cv", F.lit(True)).join(ho.withColumn("__held", F.lit(True)), ["target", "model"], "full_outer")
+    j = both.withColumn("__held", F.max("__held").over(Window.partitionBy())).filter("__cv and __held").drop("__cv", "__held")
     w = Window.partitionBy("target").orderBy(
         F.col("cv_validation_rmse_mean").asc_nulls_last(), F.col("cv_validation_r2_mean").desc_nulls_last(),
         F.col("validation_rmse").asc_nulls_last(), F.col("cv_validation_rmse_std").asc_nulls_last(),

@@ -114,3 +114,22 @@ def test_mlp_fits_a_nonlinear_target(spark):
     mean = sum(r["y"] for r in got) / len(got)
     std = math.sqrt(sum((r["y"] - mean) ** 2 for r in got) / len(got))
     assert rmse < 0.1 * std
+
+
+@pytest.mark.parametrize("p", [4, 10_000])
+def test_poisson_reaches_the_minimum_with_any_number_of_features(spark, p):
+    from pyspark.ml.linalg import Vectors
+
+    from leakproof.models import custom
+    from leakproof.models.catalog import fit_stats
+
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(50, p)) / math.sqrt(p)
+    y = rng.poisson(np.exp(0.5 + X[:, 0] * 0.8 * math.sqrt(p))).astype(float)
+    df = spark.createDataFrame([(Vectors.dense(x.tolist()), float(t)) for x, t in zip(X, y)], ["f", "y"])
+    model = custom.poisson_newton(df, "y", fit_stats(df, "y"), "f", alpha=0.1)
+    w, b = np.array(model.stages[0].getOrDefault("weights")), model.stages[0].getOrDefault("intercept")
+    off = np.exp(X @ w + b) - y
+    assert np.abs(X.T @ off / 50 + 0.1 * w).max() < 1e-6 and abs(off.mean()) < 1e-6
+    got = [r["prediction"] for r in model.transform(df).collect()]
+    assert np.allclose(got, np.exp(X @ w + b))
