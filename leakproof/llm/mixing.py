@@ -26,8 +26,7 @@ from leakproof.llm.storage import written
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 BLOCK_WORDS = 1
-SHARD_WORDS = 1 << 16
-MOST_SHARDS = 4096
+SHARD_WORDS = 1 << 16    # words of a shard; of a source with more than the square of it, the root of its size
 
 
 def word_count(text: Column) -> Column:
@@ -89,10 +88,11 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
     whole, and ``spans`` lists what is taken besides, as first word (from 0) and number of words.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    draw = F.xxhash64("doc_id", F.lit(seed))
+    # Rows without an id are told apart by their texts.
+    draw = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
     sizes = written(docs.select("source", draw.alias("draw"), word_count(F.col("text")).alias("size")), "document-sizes")
     targets = written(source_targets(sizes, weights, share, most_copies), "source-targets") \
-        .withColumn("shards", F.least(F.lit(MOST_SHARDS), F.ceil(F.col("source_size") / SHARD_WORDS), F.col("n_docs")).cast("bigint")) \
+        .withColumn("shards", F.least(F.ceil(F.col("source_size") / F.greatest(F.lit(float(SHARD_WORDS)), F.sqrt("source_size"))), F.col("n_docs")).cast("bigint")) \
         .withColumn("shards", F.greatest(F.lit(1), "shards"))
 
     blocks = targets.withColumn("all", F.lit(0)).withColumn(
@@ -104,12 +104,12 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
     quotas = written(apportion(shards, ["rank"], "shard_size", "source_blocks", ["shard"]), "shard-quotas") \
         .select("rank", "shard", "shard_size", F.least(F.col("quota") * block_words, F.col("shard_size") * most_copies).alias("quota"))
 
-    dealt = docs.select(row, F.col("source").alias("source"), "doc_id", draw.alias("draw"), word_count(F.col("text")).alias("size"))
+    dealt = docs.select(row, F.col("source").alias("source"), "doc_id", draw.alias("draw"), word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("tie"))
     dealt = dealt.join(targets, dealt["source"].eqNullSafe(targets["source"])) \
-        .select("row", "doc_id", "draw", "size", "rank", "source_size", "target", shard)
+        .select("row", "doc_id", "draw", "size", "tie", "rank", "source_size", "target", shard)
     placed = dealt.join(quotas, ["rank", "shard"])
     # The order within a shard is the draw's; what comes before a document is a running sum.
-    line = Window.partitionBy("rank", "shard").orderBy("draw", "size")
+    line = Window.partitionBy("rank", "shard").orderBy("draw", "size", "tie")
     placed = placed.withColumn("begin", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
     rounds = F.when(F.col("shard_size") > 0, F.floor(F.col("quota") / F.col("shard_size"))).otherwise(0).cast("bigint")
     # The quota starts at a block drawn for the shard.

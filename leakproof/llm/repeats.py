@@ -13,9 +13,9 @@ by ``CELLS`` alone.  A second pass groups the windows that may repeat by 128 bit
 hashes, exactly, and finds the first document of each.  A fuller sketch lets more windows through to
 that step; it never loses one.
 
-Defined results: a null text has no words; documents without an id come after all others; rows that
-repeat an id count as one document, so neither loses words to the other; an empty table gives an
-empty result.  Other columns are never looked at, whatever their names.
+Defined results: a null text has no words; documents without an id come after all others, in an order
+that their texts decide; rows that repeat an id count as one document, so neither loses words to the
+other; an empty table gives an empty result.  Other columns are never looked at, whatever their names.
 """
 
 from __future__ import annotations
@@ -29,17 +29,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leakproof.llm.ordering import placed
 from leakproof.llm.words import Texts, Words, mix, runs, slices, whole_runs, words
 
 WINDOW = 20
 ANCHOR = 10
 # Cells of each of the sketch's two rows: 16 MB a row as bits.  About 8 cells for each anchor keep nearly all
-# windows that occur once out of the second pass.
+# windows that occur once out of the second pass; give larger corpora a larger ``cells``, as memory allows.
 CELLS = 1 << 27
 _PART = 1 << 20       # cells that one task merges
 _BLOCK = 1 << 16      # cells whose numbers fit into two bytes
 _FLUSH = 1 << 22      # anchors held before a task writes its sketch so far
-_NO_ID = 2**63 - 1
+_NO_ID = 1 << 62      # rows without an id are numbered from here
 
 
 def _smallest(x: np.ndarray, n: int) -> np.ndarray:
@@ -186,7 +187,10 @@ def remove_repeats(docs: DataFrame, cells: int = CELLS) -> DataFrame:
 
     ``cells`` is a power of two, at most 2**32.
     """
-    docs = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("doc"))
+    # Rows of equal text may take each other's places, as their results are the same taken together.
+    unknown = placed(docs.filter("doc_id is null").select("doc_id", "text", F.xxhash64("text").alias("order"), F.monotonically_increasing_id().alias("row")), "order", "row")
+    docs = docs.filter("doc_id is not null").select("doc_id", "text", F.col("doc_id").cast("bigint").alias("doc")) \
+        .unionByName(unknown.select("doc_id", "text", (F.col("place") + _NO_ID).alias("doc")))
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, cells))
     firsts = docs.select("doc", "text").mapInArrow(lambda batches: _windows(batches, sketch, cells), "a bigint, b bigint, doc bigint") \
         .groupBy("a", "b").agg(F.min("doc").alias("doc")) \

@@ -1,7 +1,7 @@
 """Toxicity scores by weak supervision.
 
 1. Terms.  Whole words and word beginnings that toxic training rows use far more often than others.
-   Beginnings also catch inflected and compound forms.
+   Beginnings also catch inflected and compound forms.  The ``MOST_TERMS`` with the strongest evidence count.
 2. Voters.  Terms of one length are dealt into ``SPLITS`` lists.  Each list of whole words is a lexicon
    voter, each list of beginnings a pattern voter; it votes "toxic" on a text that has any of its terms.
 3. Label model.  Whether a row is toxic is taken as unknown, and expectation maximisation finds how

@@ -143,6 +143,16 @@ def test_repeated_passages_match_brute_force(docs, texts):
         assert sorted(map(tuple, repeats.remove_repeats(docs, cells).collect())) == want
 
 
+def test_passages_of_rows_without_an_id(spark):
+    passage = " ".join(f"w{i}" for i in range(30))
+    rows = [(None, f"{passage} own{i}") for i in range(200)] + [(None, passage)] * 3 + [(None, None)]
+    got = repeats.remove_repeats(make_docs(spark, rows), cells=1 << 20).collect()
+    # The passage stays once, in whichever row comes first.
+    assert len(got) == len(rows) and sorted(r["n_removed"] for r in got) == [0, 0] + [30] * 202
+    again = repeats.remove_repeats(make_docs(spark, rows[::-1]).repartition(7), cells=1 << 20).collect()
+    assert sorted(r["text"] for r in got) == sorted(r["text"] for r in again)
+
+
 def test_empty_tables(no_docs):
     assert exact_dedup.exact_duplicates(no_docs).count() == 0
     assert exact_dedup.drop_exact_duplicates(no_docs).count() == 0

@@ -102,6 +102,13 @@ def test_mix_is_reproducible_and_its_texts_have_the_words_taken(sources):
     assert {i: n for i, n in plan(sources) if n} == dict(words)
 
 
+def test_mix_of_rows_without_an_id_or_with_a_repeated_one(spark):
+    rows = [(None if i % 2 else 7, f"{'w ' * 400}{i}", "s") for i in range(600)]
+    runs = [mixing.mixed(make_docs(spark, some).repartition(n), weights=(1,), share=0.5) for some, n in ((rows, 3), (rows[::-1], 5))]
+    first, second = (sorted(r["text"] for r in run.collect()) for run in runs)
+    assert first == second and sum(size(t) for t in first) == pytest.approx(600 * 401 / 2, rel=0.01)
+
+
 def test_apportionment_gives_the_highest_quotients(spark):
     claims = [("x", i, c) for i, c in enumerate([5300, 2400, 2300, 1, 0])] + [("y", i, c) for i, c in enumerate([10, 10, 10])]
     seats = {"x": 37, "y": 4}
