@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leakproof.functions.ranking import fold_of_rank, hashed_rank
+from leakproof.operators.benchmark import SPLIT_LABELS
 
 # Learning-curve fractions of the train rows.
 LEARNING_FRACTIONS = [0.10, 0.25, 0.50, 0.75, 1.00]
@@ -108,3 +109,22 @@ def split_reuse(prepared: DataFrame, splits: DataFrame) -> DataFrame:
         F.when(F.col("__n") == 1, F.col("__label")).alias("split"),
         F.coalesce(F.col("__n") > 1, F.lit(False)).alias("conflict"),
     )
+
+
+def extend_splits(rows: DataFrame, splits: DataFrame, seed: int = 42) -> DataFrame:
+    """A split for each of ``rows``: material_id, split, is_new, and the different ``labels`` its id had.
+
+    A material with one stored label keeps it.  Each other one goes where most labelled materials with
+    the same inputs are, or, if there are none, where a hash of its inputs puts it.  So new materials
+    with equal inputs stay together, and neither row order nor other new ones matter.
+    """
+    labels = splits.filter(F.col("split").isin(SPLIT_LABELS)).groupBy("material_id").agg(F.array_sort(F.collect_set("split")).alias("labels"))
+    known = rows.select("material_id", "input_signature").join(labels, "material_id", "left") \
+        .withColumn("kept", F.when(F.size("labels") == 1, F.col("labels")[0]))
+    votes = known.filter("kept is not null").groupBy("input_signature").agg(*[F.count_if(F.col("kept") == s).alias(s) for s in SPLIT_LABELS])
+    most = F.greatest(*SPLIT_LABELS)
+    shared = F.coalesce(*[F.when(F.col(s) == most, F.lit(s)) for s in SPLIT_LABELS])
+    draw = F.conv(F.substring(F.sha2(F.concat("input_signature", F.lit(f":{seed}")), 256), 1, 8), 16, 10).cast("double") / 2.0**32
+    drawn = F.when(draw < 0.70, "train").when(draw < 0.85, "validation").otherwise("test")
+    return known.join(votes, "input_signature", "left").select(
+        "material_id", F.coalesce("kept", shared, drawn).alias("split"), F.col("kept").isNull().alias("is_new"), "labels")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leakproof.operators import splits as S
 from leakproof.plans.quality import benchmark_rows, prepared, splits
+from leakproof.session import fresh_path
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +48,16 @@ def pool_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame
 def split_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored split attached to each prepared row."""
     return S.split_reuse(prepared(spark, data_dir), splits(spark, data_dir))
+
+
+def extend_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A split for every material that the stored file doesn't cover, written as a new split file.
+
+    Materials that had two different labels are written beside it, with both.
+    """
+    out = fresh_path(spark, "extend_splits")
+    S.extend_splits(benchmark_rows(spark, data_dir), splits(spark, data_dir)).write.parquet(f"{out}/assigned")
+    assigned = spark.read.parquet(f"{out}/assigned")
+    assigned.filter(F.size("labels") > 1).select("material_id", "labels").write.parquet(f"{out}/two_labels")
+    assigned.select("material_id", "split").write.parquet(f"{out}/split_assignments")
+    return assigned.drop("labels")

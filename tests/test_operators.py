@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 import statistics
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from leakproof.functions.topk import smallest_k, sorted_rank
 from leakproof.operators import attribution as A
 from leakproof.operators import metrics as M
 from leakproof.operators import splits as S
+from leakproof.operators.validation import check_token_values
 
 
 def test_exact_percentiles_match_numpy(spark):
@@ -88,6 +91,34 @@ def test_split_sizes_and_determinism(spark):
     assert counts == {"train": 1001 - n_temp, "validation": n_temp - n_test, "test": n_test}
 
 
+def test_extended_splits_match_brute_force(spark):
+    # Made-up rows: signatures shared by labelled and new materials, two labels for one id, labels that don't count.
+    rng = random.Random(4)
+    inputs = {f"m{i:03d}": f"sig{rng.randrange(60)}" for i in range(300)}
+    labels = [(m, rng.choice(["train", "train", "validation", "test", "Train", " test", None])) for m in inputs for _ in range(rng.choice([0, 1, 1, 1, 2]))] + [("gone", "test")]
+    known = {m: {s for i, s in labels if i == m and s in ("train", "validation", "test")} for m in inputs}
+    votes = defaultdict(Counter)
+    for m, found in known.items():
+        if len(found) == 1:
+            votes[inputs[m]].update(found)
+    want = {}
+    for m, signature in inputs.items():
+        u = int(hashlib.sha256(f"{signature}:42".encode()).hexdigest()[:8], 16) / 2**32
+        drawn = "train" if u < 0.7 else "validation" if u < 0.85 else "test"
+        most = max(("train", "validation", "test"), key=lambda s: votes[signature][s]) if votes[signature] else drawn
+        want[m] = (min(known[m]), False) if len(known[m]) == 1 else (most, True)
+    rows = spark.createDataFrame(list(inputs.items()), "material_id string, input_signature string")
+    got = S.extend_splits(rows, spark.createDataFrame(labels, "material_id string, split string"))
+    assert {r["material_id"]: (r["split"], r["is_new"]) for r in got.collect()} == want and {new for _, new in want.values()} == {True, False}
+    again = S.extend_splits(rows, got.select("material_id", "split")).collect()
+    assert {r["material_id"]: (r["split"], r["is_new"]) for r in again} == {m: (s, False) for m, (s, _) in want.items()}
+
+
+def test_token_items_of_white_space_and_a_null_word_are_bad(spark):
+    df = spark.createDataFrame([("a", ["[C]", "\t", "nan\n", " None\u00a0", "[N] "], None)], "material_id string, node_tokens array<string>, linker_tokens array<string>")
+    assert check_token_values(df).collect()[0]["bad_items"] == ["\t", "nan\n", " None\u00a0"]
+
+
 def test_kfold_sizes(spark):
     rows = spark.createDataFrame([(f"m{i}",) for i in range(23)], "material_id string")
     folds = [r["fold"] for r in S.kfold_assign(rows, k=5).collect()]
