@@ -27,7 +27,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leakproof.models import custom, linalg
+from leakproof.models import custom, linalg, online
 
 SEED = 42
 MAX_TREE_DEPTH = 30  # MLlib's limit
@@ -161,8 +161,8 @@ CATALOG: dict[str, ModelSpec] = {
     "elastic_net": ModelSpec("elastic_net", "plain", custom.elastic_net_exact),
     "bayesian_ridge": ModelSpec("bayesian_ridge", "centre", custom.bayesian_ridge),
     "huber_regressor": ModelSpec("huber_regressor", "centre", custom.huber_exact),
-    "sgd_regressor": ModelSpec("sgd_regressor", "plain", custom.sgd_regressor),
-    "passive_aggressive_regressor": ModelSpec("passive_aggressive_regressor", "plain", custom.passive_aggressive),
+    "sgd_regressor": ModelSpec("sgd_regressor", "plain", online.sgd_regressor),
+    "passive_aggressive_regressor": ModelSpec("passive_aggressive_regressor", "plain", online.passive_aggressive),
     "kneighbors_regressor": ModelSpec("kneighbors_regressor", "plain", custom.knn),
     "linear_svr": ModelSpec("linear_svr", "plain", custom.linear_svr),
     "mlp_regressor": ModelSpec("mlp_regressor", "plain", custom.mlp),

@@ -4,8 +4,6 @@
   distributed covariance pass, then p x p algebra on the driver.
 * Gradient models (linear SVR, kernel SVR's linear part): full-batch
   L-BFGS whose loss and gradient are summed on the executors.
-* Online models (SGD, passive-aggressive): every partition runs a pass from
-  the current weights, the weights are averaged (parameter mixing), repeat.
 * k-NN: exact, blocked: query blocks meet reference blocks, each task keeps
   only its k best candidates per query, candidates are merged per query.
 * Gradient boosting with one step for all trees: MLlib trees on residuals.
@@ -228,99 +226,6 @@ def kernel_svr(train, label, st, features="scaled", components=512, C=1.0, epsil
     return PipelineModel([kf, LinearScorer(w, b, "__kf")])
 
 
-# -------------------------------------------------------------- online models
-
-def _online_epochs(train, features, label, step_fn, loss_fn, max_epochs, tol, seed=SEED):
-    """Parameter mixing: each partition runs one pass from the shared weights; weights are averaged."""
-    data = train.select(vector_to_array(F.col(features)).alias("__x"), F.col(label).cast("double").alias("__y"))
-    p = _n_features(train, features)
-    params = np.zeros(p + 1)
-    best, losses = np.inf, []
-    stall = 0
-    steps = 0    # updates that the step size has shrunk by, over all passes
-    for epoch in range(max_epochs):
-        current = params.copy()
-
-        def run(it, current=current, epoch=epoch, t0=steps):
-            prm = current.copy()
-            loss, count = 0.0, 0
-            rng = np.random.default_rng(seed + epoch)
-            for pdf in it:
-                if len(pdf) == 0:
-                    continue
-                X = np.vstack(pdf["__x"].to_numpy())
-                y = pdf["__y"].to_numpy()
-                for i in rng.permutation(len(y)):
-                    loss += loss_fn(X[i], y[i], prm)
-                    prm = step_fn(X[i], y[i], prm, t0 + count + 1)
-                    count += 1
-            yield pd.DataFrame({"w": [prm.tolist()], "n": [count], "loss": [loss]})
-
-        parts = data.mapInPandas(run, "w array<double>, n long, loss double").collect()
-        weights = np.array([r["n"] for r in parts], dtype=float)
-        if weights.sum() == 0:
-            break
-        steps += int(weights.max())
-        params = np.average(np.array([r["w"] for r in parts]), axis=0, weights=weights)
-        total = float(sum(r["loss"] for r in parts)) / weights.sum()
-        if not np.all(np.isfinite(params)):
-            raise FloatingPointError("weights diverged")
-        losses.append(total)
-        if total > best - tol:
-            stall += 1
-            if stall >= 5:
-                break
-        else:
-            stall = 0
-        best = min(best, total)
-    else:
-        not_converged(f"stopped after {max_epochs} passes over the rows")
-    iterated(losses)
-    return params
-
-
-def sgd_regressor(train, label, st, features="scaled", alpha=1e-4, l1_ratio=0.15, eta0=0.01, power_t=0.25,
-                  max_epochs=2000, tol=1e-3):
-    """Squared loss with an elastic-net penalty, inverse-scaling learning rate."""
-    def step(x, y, prm, t):
-        eta = eta0 / t ** power_t
-        w, b = prm[:-1], prm[-1]
-        r = x @ w + b - y
-        grad_w = r * x + alpha * ((1 - l1_ratio) * w + l1_ratio * np.sign(w))
-        out = prm.copy()
-        out[:-1] = w - eta * grad_w
-        out[-1] = b - eta * r
-        return out
-
-    def loss(x, y, prm):
-        r = x @ prm[:-1] + prm[-1] - y
-        return 0.5 * r * r
-
-    params = _online_epochs(train, features, label, step, loss, max_epochs, tol)
-    return LinearScorer(params[:-1], params[-1], features)
-
-
-def passive_aggressive(train, label, st, features="scaled", C=1.0, epsilon=0.1, max_epochs=1000, tol=1e-3):
-    """PA-I updates on the epsilon-insensitive loss."""
-    def step(x, y, prm, t):
-        w, b = prm[:-1], prm[-1]
-        r = y - (x @ w + b)
-        lo = max(0.0, abs(r) - epsilon)
-        if lo == 0.0:
-            return prm
-        tau = min(C, lo / (x @ x + 1.0))
-        out = prm.copy()
-        out[:-1] = w + np.sign(r) * tau * x
-        out[-1] = b + np.sign(r) * tau
-        return out
-
-    def loss(x, y, prm):
-        return max(0.0, abs(y - (x @ prm[:-1] + prm[-1])) - epsilon)
-
-    params = _online_epochs(train, features, label, step, loss, max_epochs, tol)
-    return LinearScorer(params[:-1], params[-1], features)
-
-
 # ----------------------------------------------------------------------- k-NN
 
 class _KNNWriter(MLWriter):
