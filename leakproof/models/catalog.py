@@ -27,7 +27,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leakproof.models import custom, linalg, online
+from leakproof.models import custom, linalg, nearest, online
 
 SEED = 42
 MAX_TREE_DEPTH = 30  # MLlib's limit
@@ -163,7 +163,7 @@ CATALOG: dict[str, ModelSpec] = {
     "huber_regressor": ModelSpec("huber_regressor", "centre", custom.huber_exact),
     "sgd_regressor": ModelSpec("sgd_regressor", "plain", online.sgd_regressor),
     "passive_aggressive_regressor": ModelSpec("passive_aggressive_regressor", "plain", online.passive_aggressive),
-    "kneighbors_regressor": ModelSpec("kneighbors_regressor", "plain", custom.knn),
+    "kneighbors_regressor": ModelSpec("kneighbors_regressor", "plain", nearest.knn),
     "linear_svr": ModelSpec("linear_svr", "plain", custom.linear_svr),
     "mlp_regressor": ModelSpec("mlp_regressor", "plain", custom.mlp),
     "selfies_transformer": ModelSpec("selfies_transformer", None, sequence_model),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leakproof.functions.text import parse_list_literal
 from leakproof.functions.topk import sorted_rank
-from leakproof.models import catalog, custom, linalg
+from leakproof.models import catalog, custom, linalg, nearest
 from leakproof.operators import features, results, tokens
 from leakproof.plans import stages
 
@@ -70,7 +70,7 @@ def vectors(spark):
     lambda df, st: custom.nystroem_ridge(df, "density", st, "features", components=20),
     lambda df, st: custom.mlp(df, "density", st, "features", hidden=3, max_iter=3),
     lambda df, st: custom.combined([custom.ridge_exact(df, "density", st, "features"), catalog.dummy_mean(df, "density", st)], "(__member0 + __member1) / 2"),
-    lambda df, st: custom.knn(df, "density", st, "features"),
+    lambda df, st: nearest.knn(df, "density", st, "features"),
 ], ids=["boosting", "adaboost", "stepped_boosting", "kernel", "mlp", "combined", "knn"])
 def test_models_predict_the_same_after_reloading(vectors, tmp_path, fit):
     model = PipelineModel([fit(vectors, catalog.fit_stats(vectors, "density"))])
@@ -97,7 +97,7 @@ def test_neighbours_at_distance_zero_and_repeated_ids(spark):
     df = spark.createDataFrame(fit, "material_id string, x array<double>, density double").select("material_id", array_to_vector("x").alias("features"), "density")
     ask = spark.createDataFrame([("q", [0.1, 0.7, 0.3]), ("q", [5.0, 1.0, 1.0])], "material_id string, x array<double>") \
         .select("material_id", array_to_vector("x").alias("features"))
-    got = sorted(r["prediction"] for r in custom.BlockedKNN(df, "features", "density", 7, block_rows=4).transform(ask).collect())
+    got = sorted(r["prediction"] for r in nearest.knn(df, "density", None, "features", 7, block_rows=4).transform(ask).collect())
     assert got == [3.0, 100.0]
 
 
