@@ -14,6 +14,7 @@ as needed.  Strings that look like special tokens are ordinary text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,15 @@ from leakproof.llm.tokens import ByteTokenizer
 
 def _tokenise(batches: Iterator[pa.RecordBatch], ranks: bytes, end_id: int) -> Iterator[pa.RecordBatch]:
     tokenizer, part, at = ByteTokenizer(ranks), TaskContext.get().partitionId(), 0
+    dtype = np.uint16 if tokenizer.n_vocab <= 65536 else np.uint32
     for batch in batches:
         # A few hundred texts at a time, so that ids of long documents don't pile up.
         for i in range(0, batch.num_rows, 256):
             rows = batch.slice(i, 256)
-            ids = [np.append(tokenizer.encode(text or ""), end_id).astype(np.uint16 if tokenizer.n_vocab <= 65536 else np.uint32)
-                   for text in rows.column(1).to_pylist()]
+            # A mix of sources holds the copies of a document one after the other; they are encoded once.
+            ids = []
+            for text, copies in groupby(text or "" for text in rows.column(1).to_pylist()):
+                ids += [np.append(tokenizer.encode(text), end_id).astype(dtype)] * len(list(copies))
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), pa.array([x.tobytes() for x in ids], pa.binary()), pa.array(sizes),

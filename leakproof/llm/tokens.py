@@ -8,7 +8,9 @@ import re
 import numpy as np
 
 # How byte-level BPE vocabularies of this family split a text before merging.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+# Without any special token, tiktoken looks for an empty one at each character, which takes a third of its time.
+UNUSED = "\0unused\0"
 # The pattern's look-ahead takes a step back for each white-space character, so longer runs are cut out first.
 LONG_RUN = 100_000
 _LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_RUN)
@@ -24,9 +26,10 @@ class ByteTokenizer:
         import tiktoken
 
         self.tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self._words = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=self.tokens, special_tokens={})
-        self._spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=self.tokens, special_tokens={})
-        self.n_vocab = self._words.n_vocab
+        self.n_vocab = max(self.tokens.values()) + 1
+        self._words, self._spaces = (
+            tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=self.tokens, special_tokens={UNUSED: self.n_vocab})
+            for name, pattern in (("words", PATTERN), ("spaces", r"\s+")))
 
     def encode(self, text: str) -> np.ndarray:
         parts, at = [], 0

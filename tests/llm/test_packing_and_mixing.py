@@ -33,6 +33,28 @@ def test_pieces_put_together_are_the_tokenised_documents(docs, texts):
     assert sorted(got) == want
 
 
+def test_copies_in_a_row_are_encoded_once_and_packed_each(monkeypatch):
+    from types import SimpleNamespace
+
+    import pyarrow as pa
+
+    encoded = []
+
+    class Counting(packing.ByteTokenizer):
+        def encode(self, text):
+            encoded.append(text)
+            return super().encode(text)
+
+    monkeypatch.setattr(packing, "ByteTokenizer", Counting)
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    rows = pa.record_batch([pa.array([1, 1, 2, 3]), pa.array(["one two", "one two", None, "one two"])], names=["doc_id", "text"])
+    with open(ranks_path(), "rb") as f:
+        out = list(packing._tokenise(iter([rows]), f.read(), 1))[0].to_pydict()
+    assert encoded == ["one two", "", "one two"]
+    assert out["doc_id"] == [1, 1, 2, 3] and out["doc_tokens"] == [3, 3, 1, 3] and out["at"] == [0, 3, 6, 7]
+    assert out["ids"][0] == out["ids"][1] == out["ids"][3]
+
+
 @pytest.mark.parametrize("n_words, size", [(70, 128), (3, 4)])
 def test_last_sequence_is_padded_unless_a_power_of_two(spark, n_words, size):
     docs = make_docs(spark, [(1, " ".join(["the"] * n_words))])
