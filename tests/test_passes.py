@@ -43,6 +43,13 @@ def test_centred_sparse_rows_stay_small(spark):
     assert sizes[0] == 400
 
 
+def test_gram_matrix_is_that_of_centred_rows(spark, made_up):
+    X, y = made_up
+    g = linalg.centred_gram(rows_like(spark, X, y, "mixed"), "f", "y")
+    Xc, yc = X - X.mean(0), y - y.mean()
+    assert g.n == 90 and np.allclose(g.xtx, Xc.T @ Xc) and np.allclose(g.xty, Xc.T @ yc) and np.isclose(g.yty, yc @ yc)
+
+
 def test_notes_of_a_fit_within_a_task_come_back(spark, made_up):
     notes = linalg.new_notes()
     custom._fit_linear(rows_like(spark, *made_up, "sparse"), "f", "y", custom._eps_insensitive(0.0, 1.0), 1.0, max_iter=2)
