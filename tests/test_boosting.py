@@ -54,7 +54,27 @@ def test_boosting_takes_the_best_splits(rows, monkeypatch, way):
     assert _predicted(model, df) == pytest.approx(want)
 
 
-@pytest.mark.parametrize("name", ["gradient_boosting"])
+@pytest.mark.parametrize("way", ["one task", "several tasks"])
+def test_reweighted_trees_vote_by_median(rows, monkeypatch, way):
+    X, y, df = rows
+    if way == "several tasks":
+        monkeypatch.setattr(boosting, "ONE_TASK_BYTES", 8000)
+    w, trees, votes = np.ones(len(y)), [], []
+    for _ in range(7):
+        trees.append(_grown(X, y, w, 3))
+        e = np.abs(trees[-1] - y)
+        loss = (w @ e) / e.max() / w.sum()
+        beta = loss / (1 - loss)
+        votes.append(0.5 * np.log(1 / beta))
+        w = w * beta ** ((1 - e / e.max()) * 0.5)
+    order = np.argsort(trees, axis=0)
+    at = np.argmax(np.cumsum(np.array(votes)[order], axis=0) >= sum(votes) / 2, axis=0)
+    want = np.array(trees)[order[at, np.arange(len(y))], np.arange(len(y))]
+    model = custom.adaboost(df, "y", None, rounds=7, learning_rate=0.5)
+    assert _predicted(model, df) == pytest.approx(want)
+
+
+@pytest.mark.parametrize("name", ["gradient_boosting", "adaboost"])
 def test_small_tables_take_few_jobs(spark, rows, name):
     _, y, df = rows
     sc = spark.sparkContext
