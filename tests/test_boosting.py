@@ -74,7 +74,7 @@ def test_reweighted_trees_vote_by_median(rows, monkeypatch, way):
     assert _predicted(model, df) == pytest.approx(want)
 
 
-@pytest.mark.parametrize("name", ["gradient_boosting", "adaboost", "hist_gradient_boosting", "xgb_regressor", "lgbm_regressor"])
+@pytest.mark.parametrize("name", ["gradient_boosting", "adaboost", "hist_gradient_boosting", "xgb_regressor", "lgbm_regressor", "catboost_regressor"])
 def test_small_tables_take_few_jobs(spark, rows, name):
     _, y, df = rows
     sc = spark.sparkContext
