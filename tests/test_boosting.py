@@ -52,6 +52,9 @@ def test_boosting_takes_the_best_splits(rows, monkeypatch, way):
         want += 0.3 * _grown(X, y - want, np.ones(len(y)), 3)
     model = custom.gradient_boosting(df, "y", catalog.fit_stats(df, "y"), rounds=7, step=0.3)
     assert _predicted(model, df) == pytest.approx(want)
+    errors = boosting.errors_by_round(model, df, "y")
+    assert len(errors) == 7 and errors[-1] == pytest.approx(np.sqrt(np.mean((want - y) ** 2)))
+    assert errors[2] == pytest.approx(np.sqrt(np.mean((_predicted(model.first(3), df) - y) ** 2)))
 
 
 @pytest.mark.parametrize("way", ["one task", "several tasks"])
