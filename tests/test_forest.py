@@ -53,7 +53,7 @@ def test_a_tree_takes_the_best_splits(rows, monkeypatch, way, depth):
 
 
 @pytest.mark.parametrize("way", ["one task", "several tasks"])
-@pytest.mark.parametrize("name", ["random_forest", "extra_trees", "bagging"])
+@pytest.mark.parametrize("name", ["random_forest", "extra_trees", "bagging", "extra_tree"])
 def test_forests_fit_in_few_jobs_and_can_be_saved(spark, rows, monkeypatch, tmp_path, name, way):
     _, y, df = rows
     if way == "several tasks":
