@@ -5,9 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from leakproof.models import boosting, catalog
 from leakproof.models.forest import ForestScorer, Growth, forest
+from leakproof.models.pipeline import fit_population_scaler
 
 
 def _error(X, y, depth, leaf):
@@ -69,3 +71,15 @@ def test_forests_fit_in_few_jobs_and_can_be_saved(spark, rows, monkeypatch, tmp_
     assert np.sqrt(np.mean((got - y) ** 2)) < (0.6 if name == "extra_tree" else 0.35) * y.std()
     model.save(str(tmp_path / "model"))
     assert np.array_equal(_predicted(ForestScorer.load(str(tmp_path / "model")), df), got)
+
+
+@pytest.mark.parametrize("name", ["voting_regressor"])
+def test_trees_of_combined_models_take_the_features_before_scaling(rows, monkeypatch, name):
+    _, y, df = rows
+    seen = []
+    monkeypatch.setattr(boosting, "packed_rows", lambda train, features, *rest, packed=boosting.packed_rows: seen.append(features) or packed(train, features, *rest))
+    scaler = fit_population_scaler(df, center=True)
+    scaled = scaler.transform(df).withColumn("material_id", F.col("id").cast("string"))
+    model = catalog.fit(name, scaled, "y")
+    assert set(seen) == {"features"}
+    assert np.sqrt(np.mean((_predicted(model, scaled) - y) ** 2)) < 0.5 * y.std()
