@@ -73,7 +73,7 @@ def test_forests_fit_in_few_jobs_and_can_be_saved(spark, rows, monkeypatch, tmp_
     assert np.array_equal(_predicted(ForestScorer.load(str(tmp_path / "model")), df), got)
 
 
-@pytest.mark.parametrize("name", ["voting_regressor"])
+@pytest.mark.parametrize("name", ["voting_regressor", "stacking_regressor"])
 def test_trees_of_combined_models_take_the_features_before_scaling(rows, monkeypatch, name):
     _, y, df = rows
     seen = []
