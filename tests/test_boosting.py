@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -92,3 +94,17 @@ def test_rows_without_a_target_are_refused(spark):
     df = spark.createDataFrame([(Vectors.dense([1.0]), 1.0), (Vectors.dense([2.0]), float("nan"))], ["features", "y"])
     with pytest.raises(Exception, match="not finite"):
         boosting.boosted_trees(df, "y", 1.0, "features", 1, 0.1, 1)
+
+
+def test_joined_blocks_draw_and_split_like_single_ones(rows):
+    _, _, df = rows
+    bins, _, packed, _ = boosting.packed_rows(df, "features", "y", 32)
+    blocks = [pickle.loads(b) for b in packed.collect()]
+    joined = boosting.whole(blocks)
+    assert len(blocks) > 1 and (np.diff(joined.bin) >= 0).all()
+    draw = np.random.Generator.random
+    assert joined.drawn(draw, 7).tolist() == [x for b in blocks for x in b.drawn(draw, 7)]
+    plain = lambda rows, known: rows
+    one, several = (boosting.Passes(held, bins, None, plain, []).tree(3, 7, 0.9) for held in ([joined], blocks))
+    assert all(np.array_equal(a, b) for a, b in zip(one.levels, several.levels))
+    assert one.values == pytest.approx(several.values)
