@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from leakproof.models import boosting, catalog
-from leakproof.models.forest import ForestScorer, Growth, forest
+from leakproof.models import forest as module
+from leakproof.models.forest import ForestScorer, Growth, RowEntries, forest, grown_whole
 from leakproof.models.pipeline import fit_population_scaler
 
 
@@ -83,3 +86,19 @@ def test_trees_of_combined_models_take_the_features_before_scaling(rows, monkeyp
     model = catalog.fit(name, scaled, "y")
     assert set(seen) == {"features"}
     assert np.sqrt(np.mean((_predicted(model, scaled) - y) ** 2)) < 0.5 * y.std()
+
+
+def test_sums_kept_for_large_nodes_give_the_same_trees(rows, monkeypatch):
+    _, _, df = rows
+    bins, _, packed, _ = boosting.packed_rows(df, "features", "y", 32)
+    held = boosting.whole(map(pickle.loads, packed.collect()))
+    entries = RowEntries(held)
+    # Larger leaves leave no two splits that are equally good.
+    for growth in (Growth(3, leaf=10), Growth(30, leaf=12), Growth(24, leaf=12, bootstrap=False)):
+        trees = []
+        for large in (1 << 30, 40):
+            monkeypatch.setattr(module, "LARGE", large)
+            trees.append(grown_whole(held, entries, bins, growth, 3))
+        assert len(trees[0].at) > 10
+        assert trees[1].at.tolist() == trees[0].at.tolist()
+        assert trees[1].values == pytest.approx(trees[0].values)
